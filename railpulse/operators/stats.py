@@ -199,9 +199,9 @@ def station_delay_profile(delays: DataFrame, stations: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("is_peak_hour"), F.col("d"))).alias("peak_mean"),
         F.avg(F.when(~F.col("is_peak_hour"), F.col("d"))).alias("offpeak_mean"),
     )
-    med = exact_percentiles(base, "d", [0.5], ["station_id"]).withColumnRenamed("p0", "median_delay")
-    names = stations.select(F.col("id").alias("station_id"), "name").dropDuplicates(["station_id"])
-    out = agg.join(med, "station_id", "left").join(names, "station_id", "left")
+    med = exact_percentiles(base, "d", [0.5], ["station_id"]).select(F.col("station_id").alias("_mid"), F.col("p0").alias("median_delay"))
+    names = stations.groupBy(F.col("id").alias("_nid")).agg(F.min("name").alias("name"))
+    out = agg.join(med, agg["station_id"].eqNullSafe(med["_mid"]), "left").join(names, F.col("station_id") == F.col("_nid"), "left")
     return out.select("station_id", "name", "rows", "mean_delay", "median_delay", "max_delay", "peak_mean", "offpeak_mean")
 
 

@@ -103,7 +103,7 @@ def delay_violations(delays: DataFrame, stations: DataFrame) -> DataFrame:
         "orphan_station": F.col("station_id").isNotNull() & F.col("_sid").isNull(),
         "source_width": F.coalesce(F.length("source") > 20, F.lit(False)),
     }
-    return j.drop("_sid").withColumn("violations", _violations(checks))
+    return j.withColumn("violations", _violations(checks)).drop("_sid")
 
 
 def station_violations(stations: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def station_violations(stations: DataFrame) -> DataFrame:
         "name_repeated": F.col("name").isNotNull() & (F.col("_nn") > 1),
         "eva_repeated": F.col("eva").isNotNull() & (F.col("_ne") > 1),
     }
-    return s.drop("_nn", "_ne").withColumn("violations", _violations(checks))
+    return s.withColumn("violations", _violations(checks)).drop("_nn", "_ne")
 
 
 def validate_delay_store(delays: DataFrame, stations: DataFrame) -> DataFrame:

@@ -44,3 +44,35 @@ def split_dataset(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFra
 def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features and label of the training set."""
     return ops.engineer_features(merge_observations(spark, base_dir))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+READ_OBSERVATIONS_SQL = r"""
+SELECT snapshot,
+       try_strptime(nullif(regexp_extract(snapshot, '^training_data_(\d{8}_\d{6})$', 1), ''), '%Y%m%d_%H%M%S') AS snapshot_time,
+       CASE WHEN distance_km::VARCHAR ILIKE '%nan%' THEN NULL ELSE distance_km END AS distance_km, time_of_day, day_of_week,
+       is_peak_hour, is_cologne_bottleneck, CASE WHEN delay_minutes::VARCHAR ILIKE '%nan%' THEN NULL ELSE delay_minutes END AS delay_minutes,
+       source, "timestamp"
+FROM observations
+"""
+
+MERGE_OBSERVATIONS_SQL = """
+SELECT DISTINCT CASE WHEN distance_km::VARCHAR ILIKE '%nan%' THEN NULL ELSE distance_km END AS distance_km, time_of_day, day_of_week,
+       is_peak_hour, is_cologne_bottleneck, CASE WHEN delay_minutes::VARCHAR ILIKE '%nan%' THEN NULL ELSE delay_minutes END AS delay_minutes,
+       source, "timestamp"
+FROM observations
+"""
+
+ENGINEER_FEATURES_SQL = (
+    "WITH m AS ("
+    + MERGE_OBSERVATIONS_SQL
+    + """)
+SELECT distance_km, time_of_day, day_of_week, is_peak_hour, is_cologne_bottleneck,
+       2.0 * is_cologne_bottleneck AS cologne_effect, 1.5 * is_peak_hour AS peak_effect,
+       exp(-(distance_km * distance_km) / 5000.0) AS distance_decay,
+       (2.0 * is_cologne_bottleneck) * (1.5 * is_peak_hour) AS cologne_peak_interaction,
+       2.0 * is_cologne_bottleneck AS cologne_kernel, delay_minutes AS label
+FROM m
+"""
+)

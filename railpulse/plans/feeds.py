@@ -161,3 +161,29 @@ def live_departure_board(spark: SparkSession, base_dir: str, stations=None, limi
         F.lit("synthetic").alias("source"),
     )
     return real.unionByName(synth)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+UNKNOWN_STATION_REPORT_SQL = """
+SELECT station, count(DISTINCT payload_id)::BIGINT AS payloads, min(polled_at) AS first_polled, max(polled_at) AS last_polled
+FROM departure_payloads p
+WHERE NOT EXISTS (SELECT 1 FROM stations s WHERE s.name = p.station)
+GROUP BY station
+"""
+
+FEED_HEALTH_SQL = """
+WITH r AS (SELECT DISTINCT payload_id, session_id, provider, polled_at, status FROM departure_payloads),
+s AS (
+  SELECT *, (status = 200)::INT AS ok,
+         CASE WHEN status = 200 THEN 0 WHEN status = 429 AND provider IN ('v6', 'iris') THEN 0 ELSE 1 END AS fail
+  FROM r
+), i AS (
+  SELECT *, sum(ok) OVER (PARTITION BY session_id, provider ORDER BY polled_at, payload_id ROWS UNBOUNDED PRECEDING) AS island FROM s
+), k AS (
+  SELECT *, (sum(fail) OVER (PARTITION BY session_id, provider, island ORDER BY polled_at, payload_id ROWS UNBOUNDED PRECEDING))::INT AS streak FROM i
+)
+SELECT payload_id, session_id, provider, polled_at, status, streak,
+       bool_or(streak >= 3) OVER (PARTITION BY session_id, provider ORDER BY polled_at, payload_id ROWS UNBOUNDED PRECEDING) AS disabled
+FROM k
+"""

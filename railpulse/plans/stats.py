@@ -64,3 +64,110 @@ def top_delays_per_station(spark: SparkSession, base_dir: str, k: int = 5) -> Da
 def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based delay percentiles per station."""
     return ops.approx_delay_quantiles(read_table(spark, base_dir, "real_delays"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+ANALYZE_DELAY_STATISTICS_SQL = """
+WITH o AS (
+  SELECT CASE WHEN delay_minutes::VARCHAR ILIKE '%nan%' THEN NULL ELSE delay_minutes END AS d,
+         is_peak_hour AS peak, is_cologne_bottleneck AS neck
+  FROM observations
+), a AS (
+  SELECT count(*)::BIGINT AS rows, avg(d) AS mean_delay, median(d) AS median_delay,
+         max(d) AS max_delay, min(d) AS min_delay,
+         avg(d) FILTER (WHERE peak = 1) AS peak_mean, avg(d) FILTER (WHERE peak = 0) AS offpeak_mean,
+         avg(d) FILTER (WHERE neck = 1) AS bottleneck_mean, avg(d) FILTER (WHERE neck = 0) AS clear_mean,
+         avg(d) FILTER (WHERE peak = 1 AND neck = 1) AS both_mean,
+         avg(d) FILTER (WHERE peak = 0 AND neck = 0) AS neither_mean
+  FROM o
+)
+SELECT rows, mean_delay, median_delay, max_delay, min_delay, peak_mean, offpeak_mean,
+       CASE WHEN offpeak_mean = 0 THEN NULL ELSE peak_mean / offpeak_mean END AS peak_ratio,
+       bottleneck_mean, clear_mean,
+       CASE WHEN clear_mean = 0 THEN NULL ELSE bottleneck_mean / clear_mean END AS bottleneck_ratio,
+       both_mean, neither_mean,
+       CASE WHEN neither_mean = 0 THEN NULL ELSE both_mean / neither_mean END AS combined_ratio
+FROM a
+"""
+
+DESCRIBE_OBSERVATIONS_SQL = """
+WITH v AS (
+  SELECT 'distance_km' AS column_name, CASE WHEN distance_km::VARCHAR ILIKE '%nan%' THEN NULL ELSE distance_km END AS value FROM observations
+  UNION ALL SELECT 'time_of_day', time_of_day::DOUBLE FROM observations
+  UNION ALL SELECT 'day_of_week', day_of_week::DOUBLE FROM observations
+  UNION ALL SELECT 'is_peak_hour', is_peak_hour::DOUBLE FROM observations
+  UNION ALL SELECT 'is_cologne_bottleneck', is_cologne_bottleneck::DOUBLE FROM observations
+  UNION ALL SELECT 'delay_minutes', CASE WHEN delay_minutes::VARCHAR ILIKE '%nan%' THEN NULL ELSE delay_minutes END FROM observations
+)
+SELECT column_name, (SELECT count(*) FROM observations)::BIGINT AS total_rows, count(value)::BIGINT AS count,
+       avg(value) AS mean, CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM v GROUP BY column_name
+"""
+
+SOURCE_MIX_SQL = """
+SELECT source, count(*)::BIGINT AS rows, count(*) / (SELECT count(*) FROM observations) AS share
+FROM observations GROUP BY source
+"""
+
+IMPACT_CUBE_SQL = """
+SELECT is_peak_hour, is_cologne_bottleneck, all_peak, all_bottleneck, rows, mean_delay, max_delay FROM (
+  SELECT is_peak_hour, is_cologne_bottleneck,
+         grouping(is_peak_hour) = 1 AS all_peak, grouping(is_cologne_bottleneck) = 1 AS all_bottleneck,
+         count(*)::BIGINT AS rows, avg(delay_minutes::DOUBLE) AS mean_delay, max(delay_minutes::DOUBLE) AS max_delay
+  FROM real_delays WHERE delay_minutes IS NOT NULL
+  GROUP BY CUBE (is_peak_hour, is_cologne_bottleneck)
+) WHERE (all_peak OR is_peak_hour IS NOT NULL) AND (all_bottleneck OR is_cologne_bottleneck IS NOT NULL)
+"""
+
+PUNCTUALITY_KPIS_SQL = """
+WITH h AS (
+  SELECT time_of_day, avg(delay_minutes::DOUBLE) AS m FROM real_delays
+  WHERE delay_minutes IS NOT NULL AND time_of_day BETWEEN 0 AND 23 GROUP BY time_of_day
+), w AS (
+  SELECT coalesce(list(time_of_day ORDER BY m DESC, time_of_day)[1:3], []::INT[]) AS worst_hours FROM h
+)
+SELECT count(*)::BIGINT AS trains,
+       100.0 * count(*) FILTER (WHERE delay_minutes <= 5) / nullif(count(delay_minutes), 0) AS on_time_pct,
+       avg(delay_minutes::DOUBLE) AS mean_delay,
+       CASE WHEN sum(delay_minutes::DOUBLE) = 0 THEN NULL
+            ELSE coalesce(sum(delay_minutes::DOUBLE) FILTER (WHERE is_cologne_bottleneck), 0) / sum(delay_minutes::DOUBLE) END AS bottleneck_share,
+       (SELECT worst_hours FROM w) AS worst_hours
+FROM real_delays
+"""
+
+DELAY_HISTORY_SQL = """
+SELECT station_id, time_bucket(INTERVAL 15 MINUTE, api_timestamp) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, api_timestamp) + INTERVAL 15 MINUTE AS window_end,
+       count(*)::BIGINT AS rows, avg(delay_minutes::DOUBLE) AS mean_delay, max(delay_minutes::DOUBLE) AS max_delay
+FROM real_delays WHERE api_timestamp IS NOT NULL AND delay_minutes IS NOT NULL
+GROUP BY ALL
+"""
+
+STATION_DELAY_PROFILE_SQL = """
+WITH s AS (SELECT id, min(name) AS name FROM stations GROUP BY id)
+SELECT d.station_id, s.name, count(*)::BIGINT AS rows, avg(delay_minutes::DOUBLE) AS mean_delay,
+       median(delay_minutes::DOUBLE) AS median_delay, max(delay_minutes::DOUBLE) AS max_delay,
+       avg(delay_minutes::DOUBLE) FILTER (WHERE is_peak_hour) AS peak_mean,
+       avg(delay_minutes::DOUBLE) FILTER (WHERE NOT is_peak_hour) AS offpeak_mean
+FROM real_delays d LEFT JOIN s ON d.station_id = s.id
+GROUP BY d.station_id, s.name
+"""
+
+HOURLY_DELAY_PROFILE_SQL = """
+SELECT day_of_week, time_of_day, count(*)::BIGINT AS rows, avg(delay_minutes::DOUBLE) AS mean_delay,
+       count(*) FILTER (WHERE delay_minutes > 5) / count(*) AS share_over_5
+FROM real_delays
+WHERE delay_minutes IS NOT NULL AND time_of_day BETWEEN 0 AND 23 AND day_of_week BETWEEN 0 AND 6
+GROUP BY day_of_week, time_of_day
+"""
+
+TOP_DELAYS_PER_STATION_SQL = """
+SELECT station_id, rank, id, delay_minutes, api_timestamp FROM (
+  SELECT station_id, row_number() OVER (PARTITION BY station_id ORDER BY delay_minutes DESC, id)::INT AS rank,
+         id, delay_minutes::DOUBLE AS delay_minutes, api_timestamp
+  FROM real_delays WHERE delay_minutes IS NOT NULL
+) WHERE rank <= 5
+"""

@@ -31,3 +31,59 @@ def ordered_history(spark: SparkSession, base_dir: str, limit: int | None = None
 def read_delay_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored delays in the training observation schema."""
     return ops.read_delay_table(read_table(spark, base_dir, "real_delays"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+DEDUPE_DELAY_STORE_SQL = """
+SELECT min(id) AS id, station_id, distance_km, time_of_day, day_of_week, is_peak_hour, is_cologne_bottleneck,
+       delay_minutes, source, api_timestamp, arg_min(created_at, id) AS created_at, count(*)::BIGINT AS copies
+FROM real_delays
+GROUP BY station_id, distance_km, time_of_day, day_of_week, is_peak_hour, is_cologne_bottleneck,
+         delay_minutes, source, api_timestamp
+"""
+
+LATE_DELAY_ROWS_SQL = """
+SELECT id, station_id, api_timestamp, created_at,
+       ((epoch_us(created_at) - epoch_us(api_timestamp)) // 1000000)::BIGINT AS lateness_seconds
+FROM real_delays
+WHERE api_timestamp IS NOT NULL AND epoch_us(created_at) - epoch_us(api_timestamp) > 600000000
+"""
+
+ORDERED_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY api_timestamp ASC NULLS LAST, id)::BIGINT AS position,
+       id, station_id, delay_minutes, source, api_timestamp, created_at
+FROM real_delays
+"""
+
+READ_DELAY_TABLE_SQL = """
+SELECT id, station_id, distance_km::DOUBLE AS distance_km, time_of_day, day_of_week,
+       is_peak_hour::INT AS is_peak_hour, is_cologne_bottleneck::INT AS is_cologne_bottleneck,
+       delay_minutes::DOUBLE AS delay_minutes, coalesce(source, 'real') AS source, api_timestamp AS timestamp
+FROM real_delays
+"""
+
+VALIDATE_DELAY_STORE_SQL = """
+WITH d AS (
+  SELECT 'real_delays' AS table_name, r.id AS row_id,
+         list_sort(list_filter([
+           CASE WHEN r.time_of_day NOT BETWEEN 0 AND 23 THEN 'hour_range' END,
+           CASE WHEN r.day_of_week NOT BETWEEN 0 AND 6 THEN 'weekday_range' END,
+           CASE WHEN r.station_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stations s WHERE s.id = r.station_id) THEN 'orphan_station' END,
+           CASE WHEN length(r.source) > 20 THEN 'source_width' END], lambda x: x IS NOT NULL)) AS violations
+  FROM real_delays r
+), s AS (
+  SELECT 'stations' AS table_name, id AS row_id,
+         list_sort(list_filter([
+           CASE WHEN name IS NULL OR name = '' THEN 'name_missing' END,
+           CASE WHEN length(name) > 100 THEN 'name_width' END,
+           CASE WHEN length(eva) > 10 THEN 'eva_width' END,
+           CASE WHEN length(ds100) > 5 THEN 'ds100_width' END,
+           CASE WHEN name IS NOT NULL AND count(*) OVER (PARTITION BY name) > 1 THEN 'name_repeated' END,
+           CASE WHEN eva IS NOT NULL AND count(*) OVER (PARTITION BY eva) > 1 THEN 'eva_repeated' END], lambda x: x IS NOT NULL)) AS violations
+  FROM stations
+)
+SELECT * FROM d WHERE len(violations) > 0
+UNION ALL
+SELECT * FROM s WHERE len(violations) > 0
+"""
