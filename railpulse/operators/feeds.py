@@ -101,11 +101,15 @@ def fuse_readings(readings: DataFrame, weights: dict | None = None, other: float
     hour and weekday of the earliest poll time used. Delays are not clamped.
     """
     w = provider_weight("provider", weights, other)
+    # One reading per provider and round, so the array is bounded by the provider count; summing
+    # it in provider order makes the result independent of partitioning.
     agg = readings.groupBy("station", "poll_id").agg(
-        F.sum(w * F.col("reading")).alias("wsum"),
-        F.sum(w).alias("weight"),
+        F.array_sort(F.collect_list(F.struct(F.col("provider"), w.alias("w"), F.col("reading").cast("double").alias("x")))).alias("r"),
         F.min("polled_at").alias("poll_time"),
     )
+    wsum = F.aggregate("r", F.lit(0.0), lambda acc, e: acc + e["w"] * e["x"])
+    weight = F.aggregate("r", F.lit(0.0), lambda acc, e: acc + e["w"])
+    agg = agg.withColumn("wsum", wsum).withColumn("weight", weight)
     delay = F.when(F.col("weight") == 0, F.lit(0.0)).otherwise(F.col("wsum") / F.col("weight"))
     hour = F.hour("poll_time").cast("int")
     return agg.select(
