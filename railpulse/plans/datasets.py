@@ -30,10 +30,36 @@ def augment_training_set(spark: SparkSession, base_dir: str, n: int | None = Non
     return ops.augment_training_set(merge_observations(spark, base_dir), n, seed)
 
 
-def collect_training_snapshot(spark: SparkSession, base_dir: str, n_samples: int = 1000, real_ratio: float = 0.3, seed: int = 42) -> DataFrame:
-    """One training snapshot: a quota of fused real rows plus synthetic rows."""
+def collect_training_snapshot(
+    spark: SparkSession,
+    base_dir: str,
+    n_samples: int = 1000,
+    real_ratio: float = 0.3,
+    seed: int = 42,
+    out_dir: str | None = None,
+    collected_at=None,
+) -> DataFrame:
+    """One training snapshot: a quota of fused real rows plus synthetic rows.
+
+    The snapshot is written under its collection time (``training_data_YYYYMMDD_HHMMSS``,
+    by default the latest poll time it uses) and replaces the current training table.
+    """
+    import os
+
+    from pyspark.sql import functions as F
+
+    from railpulse.session import scratch_path
+    from railpulse.sources.sinks import write_table
+
     fused = feed_ops.fused_observations(read_table(spark, base_dir, "departure_payloads"))
-    return ops.training_snapshot(fused, n_samples, real_ratio, seed)
+    snap = ops.training_snapshot(fused, n_samples, real_ratio, seed)
+    root = out_dir or scratch_path(spark, "training")
+    when = collected_at or snap.agg(F.max("poll_time")).first()[0]
+    name = "training_data_" + (when.strftime("%Y%m%d_%H%M%S") if when is not None else "00000000_000000")
+    path = write_table(snap, os.path.join(root, "snapshots", f"snapshot={name}"))
+    written = spark.read.parquet(path)
+    write_table(written, os.path.join(root, "current"))
+    return written
 
 
 def split_dataset(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:

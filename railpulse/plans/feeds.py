@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,21 @@ def ingest(spark: SparkSession, base_dir: str):
     return obs.select(*STORED_COLUMNS), rejects
 
 
-def ingest_departure_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed departure responses as stored delay observations (rejects go to :func:`ingest`)."""
-    return ingest(spark, base_dir)[0]
+def ingest_departure_feeds(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Landed departure responses as stored delay observations.
+
+    The rows are appended to the stored delay table under ``store_dir`` (flags as booleans,
+    keyed by payload and position so a rerun appends nothing twice) and the rejects, bodies
+    that do not parse and departures of unknown stations, go to its quarantine folder.
+    """
+    from railpulse.session import scratch_path
+    from railpulse.sources.sinks import append_new_rows, stored_delay_rows, write_table
+
+    obs, rejects = ingest(spark, base_dir)
+    root = store_dir or scratch_path(spark, "delay_store")
+    append_new_rows(stored_delay_rows(obs), os.path.join(root, "real_delays"), ["payload_id", "pos"])
+    write_table(rejects, os.path.join(root, "quarantine"))
+    return obs
 
 
 def unknown_station_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,9 +8,27 @@ from railpulse.operators import store as ops
 from railpulse.sources.tables import read_table
 
 
-def validate_delay_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stored delay and station row that breaks a table constraint, with its rules."""
-    return ops.validate_delay_store(read_table(spark, base_dir, "real_delays"), read_table(spark, base_dir, "stations"))
+def validate_delay_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored delay and station row that breaks a table constraint, with its rules.
+
+    Writes the per-rule violation counts, and splits the stored delays into ``valid`` and
+    ``quarantine`` tables under ``out_dir``.
+    """
+    import os
+
+    from pyspark.sql import functions as F
+
+    from railpulse.session import scratch_path
+    from railpulse.sources.sinks import write_table
+
+    delays, stations = read_table(spark, base_dir, "real_delays"), read_table(spark, base_dir, "stations")
+    result = ops.validate_delay_store(delays, stations)
+    root = out_dir or scratch_path(spark, "validation")
+    checked = ops.delay_violations(delays, stations)
+    write_table(ops.violation_counts(result), os.path.join(root, "rule_counts"))
+    write_table(checked.filter(F.size("violations") > 0), os.path.join(root, "quarantine"))
+    write_table(checked.filter(F.size("violations") == 0).drop("violations"), os.path.join(root, "valid"))
+    return result
 
 
 def dedupe_delay_store(spark: SparkSession, base_dir: str) -> DataFrame:
