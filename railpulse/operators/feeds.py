@@ -174,14 +174,25 @@ def normalize_departures(kept: DataFrame, stations: DataFrame, routes: DataFrame
     return obs, unknown
 
 
-def feed_health(payloads: DataFrame, threshold: int = 3) -> DataFrame:
+def feed_health(payloads: DataFrame, threshold: int = 3, chunk: str = "1 hour") -> DataFrame:
     """Consecutive-failure streak and disabled flag per request, within (session_id, provider).
 
     Status 200 resets the streak; 429 is neutral for v6 and iris but a failure for vbb; any
-    other status adds one. Gaps and islands: the running count of successes numbers the
-    islands, the running count of failures inside an island is the streak, and the running
-    maximum of ``streak >= threshold`` is the disabled flag.
+    other status adds one. The streak is a reset-scan, computed as a two-level prefix scan so
+    that one long session never lands in a single task:
+
+    1. Requests are cut into time chunks. Within each (session, provider, chunk) the running
+       count of successes numbers the islands and the running count of failures inside an
+       island is the local streak.
+    2. Each chunk is summarised (had a success, failures before its first success, streak at
+       its end, highest streak after its first success). A window over these few summary rows
+       per session carries the streak into every chunk and whether the threshold was reached
+       in an earlier chunk.
+    3. A request's streak is its local streak plus the carried streak while it is still before
+       its chunk's first success; ``disabled`` holds from the first streak at the threshold on.
     """
+    chunk_s = interval_micros(chunk) // 1_000_000
+    key = ["session_id", "provider"]
     reqs = payloads.select("payload_id", "session_id", "provider", "polled_at", "status").dropDuplicates(["payload_id"])
     success = (F.col("status") == 200).cast("int")
     failure = (
@@ -189,16 +200,41 @@ def feed_health(payloads: DataFrame, threshold: int = 3) -> DataFrame:
         .when((F.col("status") == 429) & F.col("provider").isin("v6", "iris"), 0)
         .otherwise(1)
     )
-    order = Window.partitionBy("session_id", "provider").orderBy("polled_at", "payload_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step = reqs.withColumn("ok", success).withColumn("fail", failure).withColumn("island", F.sum("ok").over(running))
-    island = Window.partitionBy("session_id", "provider", "island").orderBy("polled_at", "payload_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("polled_at"))
+    order = ["polled_at", "payload_id"]
+    running = Window.partitionBy(*key, "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = (
+        reqs.withColumn("chunk", F.floor(epoch / F.lit(chunk_s)).cast("bigint"))
+        .withColumn("ok", success)
+        .withColumn("fail", failure)
+        .withColumn("island", F.sum("ok").over(running))
     )
-    streak = step.withColumn("streak", F.sum("fail").over(island).cast("int"))
-    return streak.withColumn("disabled", F.max((F.col("streak") >= threshold)).over(running)).select(
-        "payload_id", "session_id", "provider", "polled_at", "status", "streak", "disabled"
+    in_island = Window.partitionBy(*key, "chunk", "island").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = step.withColumn("local", F.sum("fail").over(in_island).cast("int"))
+
+    summary = local.groupBy(*key, "chunk").agg(
+        (F.max("ok") == 1).alias("has_s"),
+        F.coalesce(F.max(F.when(F.col("island") == 0, F.col("local"))), F.lit(0)).alias("f0"),
+        F.max_by("local", F.struct(*order)).alias("tail"),
+        F.coalesce(F.max(F.when(F.col("island") > 0, F.col("local"))), F.lit(0)).alias("max_after"),
     )
+    by_chunk = Window.partitionBy(*key).orderBy("chunk")
+    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("grp", F.sum(F.col("has_s").cast("int")).over(upto))
+    in_grp = Window.partitionBy(*key, "grp").orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    contrib = F.when(F.col("has_s"), F.col("tail")).otherwise(F.col("f0"))
+    summary = summary.withColumn("end", F.sum(contrib).over(in_grp))
+    summary = summary.withColumn("carry", F.coalesce(F.lag("end").over(by_chunk), F.lit(0)).cast("int"))
+    reached = (F.col("carry") + F.col("f0") >= threshold) | (F.col("max_after") >= threshold)
+    summary = summary.withColumn(
+        "disabled_before", F.coalesce(F.max(reached).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    ).select(*key, "chunk", "carry", "disabled_before")
+
+    rows = local.join(summary, [*key, "chunk"], "inner")
+    streak = (F.col("local") + F.when(F.col("island") == 0, F.col("carry")).otherwise(F.lit(0))).cast("int")
+    rows = rows.withColumn("streak", streak)
+    disabled = F.col("disabled_before") | F.max(F.col("streak") >= threshold).over(running)
+    return rows.withColumn("disabled", disabled).select("payload_id", "session_id", "provider", "polled_at", "status", "streak", "disabled")
 
 
 def station_coverage(payloads: DataFrame, kept_departures: DataFrame) -> DataFrame:

@@ -74,3 +74,10 @@ def assert_same(df, con, sql, rel=1e-9, abs_=1e-9):
     for i, (a, b) in enumerate(zip(got, exp)):
         for c, x, y in zip(gcols, a, b):
             assert _close(x, y, rel, abs_), f"row {i} column {c}: {x!r} != {y!r}\n spark={a}\n duckdb={b}"
+
+
+def same_rows(a, b) -> bool:
+    """Multiset equality of two small frames with the same columns (collected and sorted)."""
+    ra = sorted((tuple(_norm(v) for v in r) for r in a.collect()), key=_key)
+    rb = sorted((tuple(_norm(v) for v in r) for r in b.select(*a.columns).collect()), key=_key)
+    return ra == rb

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators import datasets as ds
 from railpulse.operators.ranking import global_positions, top_k_per_group
+from tests.compare import same_rows
 
 OBS = "distance_km double, time_of_day int, day_of_week int, is_peak_hour int, is_cologne_bottleneck int, delay_minutes double, source string, timestamp timestamp_ntz"
 
@@ -21,14 +22,13 @@ def test_split_ignores_partitioning(sf001, spark):
     base = ds.merge_observations(spark.read.parquet(f"{sf001}/observations.parquet"))
     a = ds.split_dataset(base, 42)
     b = ds.split_dataset(base.repartition(13).orderBy(F.rand(7)), 42)
-    diff = a.exceptAll(b).count() + b.exceptAll(a).count()
-    assert diff == 0
+    assert same_rows(a, b)
     shares = {r.split: r.n for r in a.groupBy("split").agg(F.count("*").alias("n")).collect()}
     n = sum(shares.values())
     assert n >= 10_000
     for name, want in (("train", 0.70), ("validation", 0.15), ("test", 0.15)):
         assert abs(shares[name] / n - want) < 0.01
-    assert ds.split_dataset(base, 43).exceptAll(a).count() > 0
+    assert not same_rows(ds.split_dataset(base, 43), a)
 
 
 def test_synthetic_rows_follow_the_law(spark):
@@ -48,7 +48,7 @@ def test_synthetic_rows_follow_the_law(spark):
     assert abs(r.mean - 3 * 1.075 * 1.1) / (3 * 1.075 * 1.1) < 0.03
     assert 10 <= r.dmin and r.dmax <= 100 and r.delay_min >= 0 and r.hmax == 23 and r.wmax == 6
     again = ds.synthetic_observations(spark, 40_000, seed=42).repartition(5)
-    assert syn.exceptAll(again).count() == 0
+    assert same_rows(syn, again)
 
 
 def test_augment_tops_up_to_n(spark):
@@ -71,7 +71,7 @@ def test_global_positions_match_row_number(spark):
     order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
     got = global_positions(df, order, partitions=7)
     want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    assert got.select("id", "position").exceptAll(want.select("id", "position")).count() == 0
+    assert same_rows(got.select("id", "position"), want.select("id", "position"))
 
 
 def test_top_k_with_hot_group(spark):
@@ -81,4 +81,4 @@ def test_top_k_with_hot_group(spark):
     order = [F.col("v").desc(), F.col("id").asc()]
     got = top_k_per_group(df, ["g"], order, 5, salt_col="id")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int")).filter("rank <= 5")
-    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+    assert same_rows(got, want.select(*got.columns))

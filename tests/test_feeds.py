@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators import feeds as ops
 from railpulse.sources import payloads as parse
+from tests.compare import same_rows
 from tests.test_payloads import SCHEMA, T0
 
 MIN = dt.timedelta(minutes=1)
@@ -118,3 +119,24 @@ def test_ingest_matches_brute_force(spark):
     assert got == want
     assert [r.station for r in unknown.collect()] == ["Nowhere"]
     assert F is not None
+
+
+def single_window_feed_health(payloads):
+    """Direct re-statement with one window per (session, provider), for comparison."""
+    from pyspark.sql import Window
+
+    reqs = payloads.select("payload_id", "session_id", "provider", "polled_at", "status").dropDuplicates(["payload_id"])
+    fail = F.when(F.col("status") == 200, 0).when((F.col("status") == 429) & F.col("provider").isin("v6", "iris"), 0).otherwise(1)
+    w = Window.partitionBy("session_id", "provider").orderBy("polled_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
+    s = reqs.withColumn("f", fail).withColumn("isl", F.sum((F.col("status") == 200).cast("int")).over(w))
+    wi = Window.partitionBy("session_id", "provider", "isl").orderBy("polled_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
+    s = s.withColumn("streak", F.sum("f").over(wi).cast("int"))
+    return s.withColumn("disabled", F.max(F.col("streak") >= 3).over(w)).select("payload_id", "session_id", "provider", "polled_at", "status", "streak", "disabled")
+
+
+def test_chunked_feed_health_equals_single_window(spark, sf001):
+    p = spark.read.parquet(f"{sf001}/departure_payloads.parquet")
+    want = single_window_feed_health(p)
+    for chunk in ("1 minute", "7 minutes", "1 hour", "1 day"):
+        got = ops.feed_health(p, chunk=chunk)
+        assert same_rows(got, want), chunk
