@@ -201,3 +201,70 @@ SELECT payload_id, session_id, provider, polled_at, status, streak,
        bool_or(streak >= 3) OVER (PARTITION BY session_id, provider ORDER BY polled_at, payload_id ROWS UNBOUNDED PRECEDING) AS disabled
 FROM k
 """
+
+PARSE_DEPARTURE_PAYLOADS_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT payload_id, provider, station, poll_id, polled_at, regexp_replace(body, '^\s+', '') AS b
+  FROM departure_payloads WHERE status = 200 AND provider IN ('v6', 'vbb')
+), j AS (
+  SELECT *, CASE WHEN left(b, 1) = '{' AND json_valid(b) THEN json_extract(b, '$.departures')
+                 WHEN left(b, 1) = '[' AND json_valid(b) THEN b::JSON END AS arr
+  FROM p
+), e AS (
+  SELECT payload_id, provider, station, poll_id, polled_at, arr, unnest(range(json_array_length(arr)::BIGINT)) AS pos
+  FROM j WHERE json_type(arr) = 'ARRAY'
+), d AS (SELECT *, json_extract(arr, '$[' || pos || ']') AS dep FROM e)
+SELECT payload_id, provider, station, poll_id, polled_at, pos::INT AS pos,
+       CASE WHEN json_type(dep, '$.delay') IN ('BIGINT', 'UBIGINT') THEN json_extract(dep, '$.delay')::BIGINT END AS delay,
+       CASE WHEN json_type(dep, '$.delayInMinutes') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(dep, '$.delayInMinutes')::DOUBLE END AS delay_in_minutes,
+       json_extract_string(dep, '$.when') AS when_text,
+       json_extract_string(dep, '$.direction') AS direction,
+       json_extract_string(dep, '$.line.name') AS line
+FROM d
+"""
+
+DEPARTURE_FAILOVER_SQL = (
+    "WITH dp AS ("
+    + PARSE_DEPARTURE_PAYLOADS_SQL
+    + """), v6 AS (SELECT DISTINCT station, poll_id FROM dp WHERE provider = 'v6')
+SELECT payload_id, provider, station, poll_id, pos, delay, delay_in_minutes, when_text, direction FROM dp
+WHERE provider = 'v6'
+   OR (provider = 'vbb' AND NOT EXISTS (SELECT 1 FROM v6 WHERE v6.station = dp.station AND v6.poll_id = dp.poll_id))
+"""
+)
+
+INGEST_DEPARTURE_FEEDS_SQL = (
+    "WITH k AS ("
+    + DEPARTURE_FAILOVER_SQL.replace("SELECT payload_id, provider, station, poll_id, pos, delay,", "SELECT payload_id, provider, station, poll_id, polled_at, pos, delay,")
+    + r"""), n AS (
+  SELECT k.*,
+         greatest(0.0, coalesce(floor(delay / 60)::DOUBLE, delay_in_minutes, 0.0)) AS delay_minutes,
+         CASE WHEN when_text IS NULL OR when_text = '' THEN 0
+              WHEN regexp_matches(when_text, '^\d{4}-\d{2}-\d{2}$') THEN 0
+              WHEN regexp_matches(when_text, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$')
+                   THEN substr(when_text, 12, 2)::INT
+              ELSE 12 END AS time_of_day,
+         (isodow(polled_at) - 1)::INT AS day_of_week,
+         (contains(lower(coalesce(direction, '')), 'köln') OR contains(lower(coalesce(direction, '')), 'cologne'))::INT AS is_cologne_bottleneck
+  FROM k
+), s AS (SELECT name, min(id) AS station_id FROM stations WHERE name IS NOT NULL GROUP BY name),
+r AS (SELECT DISTINCT from_station, to_city, distance_km FROM routes)
+SELECT n.payload_id, n.pos, s.station_id, coalesce(r.distance_km, 50.0)::DOUBLE AS distance_km, n.time_of_day, n.day_of_week,
+       (n.time_of_day BETWEEN 7 AND 9 OR n.time_of_day BETWEEN 16 AND 18)::INT AS is_peak_hour,
+       n.is_cologne_bottleneck, n.delay_minutes, 'real' AS source, n.polled_at AS api_timestamp
+FROM n JOIN s ON s.name = n.station
+LEFT JOIN r ON r.from_station = n.station AND r.to_city = lower(n.direction)
+"""
+)
+
+STATION_COVERAGE_SQL = (
+    "WITH k AS ("
+    + DEPARTURE_FAILOVER_SQL
+    + """), polls AS (SELECT station, count(DISTINCT poll_id) AS polls FROM departure_payloads GROUP BY station),
+served AS (SELECT station, count(DISTINCT poll_id) AS served FROM k GROUP BY station),
+failed AS (SELECT station, count(DISTINCT payload_id) AS failed FROM departure_payloads WHERE status <> 200 GROUP BY station)
+SELECT p.station, p.polls::BIGINT AS polls, coalesce(s.served, 0)::BIGINT AS served,
+       coalesce(s.served, 0) / p.polls AS coverage, coalesce(f.failed, 0)::BIGINT AS failed_requests
+FROM polls p LEFT JOIN served s ON s.station = p.station LEFT JOIN failed f ON f.station = p.station
+"""
+)
