@@ -27,6 +27,7 @@ from railpulse.operators.common import broadcast_checked, interval_micros, micro
 from railpulse.sources.payloads import (
     departure_body_malformed,
     extract_xml_delay,
+    first_timetable_delay,
     parse_departure_body,
     parse_timetable_body,
     timetable_malformed,
@@ -36,13 +37,15 @@ from railpulse.sources.payloads import (
 def departure_failover(departures: DataFrame, primary: str = PRIMARY_PROVIDER, backup: str = BACKUP_PROVIDER) -> DataFrame:
     """Per (station, poll_id) all primary departures if there are any, else all backup departures.
 
-    Expressed as ``primary UNION (backup ANTI JOIN primary keys)``: only the distinct primary
-    keys are shuffled against the backup rows, and the hot station is spread over its polls.
+    A window over (station, poll_id) flags rounds with a primary departure; parsed departures
+    arrive hash-partitioned on those keys, so the window adds no shuffle, and the busiest
+    station is spread over its many rounds.
     """
-    prim = departures.filter(F.col("provider") == primary)
-    back = departures.filter(F.col("provider") == backup)
-    served = prim.select("station", "poll_id").distinct()
-    return prim.unionByName(back.join(served, ["station", "poll_id"], "left_anti"))
+    rnd = Window.partitionBy("station", "poll_id")
+    has_primary = F.max((F.col("provider") == primary).cast("int")).over(rnd) == 1
+    flagged = departures.filter(F.col("provider").isin(primary, backup)).withColumn("_p", has_primary)
+    keep = F.when(F.col("_p"), F.col("provider") == primary).otherwise(F.col("provider") == backup)
+    return flagged.filter(keep).drop("_p")
 
 
 def provider_weight(provider_col: str = "provider", weights: dict | None = None, other: float = OTHER_PROVIDER_WEIGHT):
@@ -61,37 +64,26 @@ def provider_readings(payloads: DataFrame) -> DataFrame:
     timetable arrival with a delay. When several payloads exist for the key, the smallest
     ``payload_id`` is used, and a null reading there means no reading at all.
     """
-    ok = payloads.filter(F.col("status") == 200)
-    json_first = ok.filter(F.col("provider") != "iris").select(
-        "station",
-        "poll_id",
-        "provider",
-        "payload_id",
-        "polled_at",
-        floor_minutes(F.try_element_at(parse_departure_body("body")["departures"], F.lit(1))["delay"]).alias("reading"),
-    )
-    xml = ok.filter(F.col("provider") == "iris").select(
-        "station",
-        "poll_id",
-        "provider",
-        "payload_id",
-        "polled_at",
-        _iris_reading().alias("reading"),
-    )
-    chosen = (
-        json_first.unionByName(xml)
-        .groupBy("station", "poll_id", "provider")
-        .agg(F.min_by(F.struct("reading", "polled_at"), "payload_id").alias("r"))
-    )
-    return chosen.select("station", "poll_id", "provider", F.col("r.polled_at").alias("polled_at"), F.col("r.reading").alias("reading")).filter(
-        F.col("reading").isNotNull()
+    return choose_readings(payload_readings(payloads))
+
+
+def payload_readings(payloads: DataFrame) -> DataFrame:
+    """Per status-200 payload its reading, null when it has none (a narrow, per-row step)."""
+    reading = F.when(F.col("provider") == "iris", first_timetable_delay(parse_timetable_body("body"))).otherwise(
+        floor_minutes(F.try_element_at(parse_departure_body("body")["departures"], F.lit(1))["delay"])
     )
+    return payloads.filter(F.col("status") == 200).select("station", "poll_id", "provider", "payload_id", "polled_at", reading.alias("reading"))
 
 
-def _iris_reading():
-    from railpulse.sources.payloads import first_timetable_delay
+def choose_readings(per_payload: DataFrame) -> DataFrame:
+    """The smallest payload_id's reading per (station, poll_id, provider); rounds without one are dropped.
 
-    return first_timetable_delay(parse_timetable_body("body"))
+    Landed copies share payload_id and values, so the smallest payload_id picks one payload.
+    """
+    chosen = per_payload.groupBy("station", "poll_id", "provider").agg(
+        F.min_by("reading", "payload_id").alias("reading"), F.min_by("polled_at", "payload_id").alias("polled_at")
+    )
+    return chosen.select("station", "poll_id", "provider", "polled_at", "reading").filter(F.col("reading").isNotNull())
 
 
 def fuse_readings(readings: DataFrame, weights: dict | None = None, other: float = OTHER_PROVIDER_WEIGHT) -> DataFrame:

@@ -108,7 +108,9 @@ def parse_departure_payloads(payloads: DataFrame, providers=("v6", "vbb")) -> Da
             F.col("col.line.name").alias("line"),
         )
     )
-    return parsed.dropDuplicates(["payload_id", "pos"])
+    # Landed copies are identical rows, so a full-row distinct (a hash aggregate) removes them.
+    # Partitioning by (station, poll_id) first lets the failover window reuse this shuffle.
+    return parsed.repartition("station", "poll_id").distinct()
 
 
 def departure_rejects(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
