@@ -1,14 +1,13 @@
 """Delay statistics over training observations and the stored delay table.
 
-Exact medians and quartiles use Spark's ``percentile`` with a frequency column over a
-``(group, value) -> count`` pre-aggregation: the raw rows are combined map-side and each
-group then holds one entry per distinct value, which for the stored ``DECIMAL(6,2)`` delays
-is bounded by the type's domain. Approximate quantiles use ``percentile_approx`` sketches.
+Exact medians and quartiles bracket each target rank with a ``percentile_approx`` sketch and
+rank only the rows inside the bracket (:func:`exact_percentiles`), so memory stays bounded for
+any group size. Approximate quantiles use the sketches alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.config import ON_TIME_MINUTES
@@ -21,15 +20,79 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.when(a.isNull() | b.isNull() | (b == 0), F.lit(None).cast("double")).otherwise(a / b)
 
 
-def exact_percentiles(df: DataFrame, value: str, quantiles, group_cols=(), prefix: str = "p") -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, quantiles, group_cols=(), prefix: str = "p", accuracy: int = 100_000) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group (position ``q * (n - 1)``).
 
+    Memory stays bounded however large or skewed a group is:
+
+    1. One aggregate gives each group's count and a ``percentile_approx`` sketch, whose rank
+       error is at most ``n / accuracy``; sketch values three error widths either side of each
+       quantile bracket the two order statistics that the interpolation needs. A group of at
+       most ``accuracy`` rows is small enough to use whole as its bracket.
+    2. A second pass counts the rows below each bracket and keeps only the rows inside it
+       (about ``6 n / accuracy`` per quantile).
+    3. Those few rows are ranked per group and quantile; adding the count below gives their
+       exact positions, and the two values around ``q * (n - 1)`` are interpolated.
+
     Returns the group columns plus one column per quantile named ``f"{prefix}{i}"``.
     """
     g = list(group_cols)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_freq"))
-    aggs = [F.percentile(F.col(value), float(q), F.col("_freq")).alias(f"{prefix}{i}") for i, q in enumerate(quantiles)]
-    return counts.groupBy(*g).agg(*aggs)
+    qs = [float(q) for q in quantiles]
+    eps = 3.0 / accuracy
+    probes = [max(0.0, q - eps) for q in qs] + [min(1.0, q + eps) for q in qs]
+    v = df.filter(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
+    sketch = v.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_b"))
+    k = len(qs)
+    bounds = sketch.select(
+        *g,
+        "_n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"),
+                        F.lit(q).alias("q"),
+                        F.when(F.col("_n") <= accuracy, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias("lo"),
+                        F.when(F.col("_n") <= accuracy, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias("hi"),
+                    )
+                    for i, q in enumerate(qs)
+                ]
+            )
+        ).alias("b"),
+    ).select(*g, "_n", "b.*")
+    # One row per group and quantile: small next to the data, so it is joined to every row.
+    tagged = _join_null_safe(v, bounds, g) if g else v.crossJoin(bounds)
+    below = tagged.groupBy(*g, "i").agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
+    inside = tagged.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    w = Window.partitionBy(*g, "i").orderBy("_v")
+    ranked = _join_null_safe(inside.withColumn("_k", F.row_number().over(w)), below, [*g, "i"])
+    pos = F.col("q") * (F.col("_n") - 1)
+    ranked = ranked.withColumn("_rank", F.col("_below") + F.col("_k") - 1).withColumn("_pos", pos)
+    lo_rank, hi_rank = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
+    picked = ranked.filter((F.col("_rank") == lo_rank) | (F.col("_rank") == hi_rank)).groupBy(*g, "i").agg(
+        F.max(F.when(F.col("_rank") == lo_rank, F.col("_v"))).alias("_v0"),
+        F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("_v1"),
+        F.first("_pos").alias("_pos"),
+    )
+    frac = F.col("_pos") - F.floor(F.col("_pos"))
+    value_at = F.when(frac == 0, F.col("_v0")).otherwise(F.col("_v0") + frac * (F.col("_v1") - F.col("_v0")))
+    per = picked.select(*g, "i", value_at.alias("_x"))
+    if not g:
+        per = per.withColumn("_all", F.lit(1))
+    wide = per.groupBy(*(g or ["_all"])).pivot("i", list(range(k))).agg(F.first("_x"))
+    out = wide.select(*g, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(k)])
+    groups = v.select(*g).distinct() if g else None
+    return _join_null_safe(groups, out, g, "left") if g else out
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other (grouping treats nulls as equal)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for c in keys:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
 def analyze_delay_statistics(observations: DataFrame) -> DataFrame:
