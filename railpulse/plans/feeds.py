@@ -73,12 +73,22 @@ def fused_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.fused_observations(_payloads(spark, base_dir)).select(*FUSED_COLUMNS)
 
 
-def ingest(spark: SparkSession, base_dir: str):
-    """Parse, fail over, normalise and attach stations; returns ``(stored_rows, rejects)``."""
-    payloads = _payloads(spark, base_dir)
-    kept = ops.departure_failover(parse.parse_departure_payloads(payloads))
+def ingest(spark: SparkSession, base_dir: str, materialize: bool = False):
+    """Parse, fail over, normalise and attach stations; returns ``(stored_rows, rejects)``.
+
+    With ``materialize`` the parsed payloads are checkpointed first, so that the stored rows,
+    the unparseable bodies and the unknown stations all come from one scan and one parse of
+    the landed table.
+    """
+    from railpulse.session import checkpoint_root
+
+    parsed = parse.parse_payload_bodies(_payloads(spark, base_dir))
+    if materialize:
+        checkpoint_root(spark)
+        parsed = parsed.checkpoint(eager=True)
+    kept = ops.departure_failover(parse.explode_departures(parsed))
     obs, unknown = ops.normalize_departures(kept, read_table(spark, base_dir, "stations"), read_table(spark, base_dir, "routes"))
-    bad_bodies = parse.departure_rejects(payloads).select("payload_id", F.lit(None).cast("int").alias("pos"), "station", "poll_id", "polled_at", "reason")
+    bad_bodies = parse.body_rejects(parsed).select("payload_id", F.lit(None).cast("int").alias("pos"), "station", "poll_id", "polled_at", "reason")
     rejects = bad_bodies.unionByName(unknown)
     return obs.select(*STORED_COLUMNS), rejects
 
@@ -93,7 +103,7 @@ def ingest_departure_feeds(spark: SparkSession, base_dir: str, store_dir: str |
     from railpulse.session import scratch_path
     from railpulse.sources.sinks import append_new_rows, stored_delay_rows, write_table
 
-    obs, rejects = ingest(spark, base_dir)
+    obs, rejects = ingest(spark, base_dir, materialize=True)
     root = store_dir or scratch_path(spark, "delay_store")
     append_new_rows(stored_delay_rows(obs), os.path.join(root, "real_delays"), ["payload_id", "pos"])
     write_table(rejects, os.path.join(root, "quarantine"))

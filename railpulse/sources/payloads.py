@@ -84,47 +84,56 @@ def parse_station_list(body: str | Column = "body") -> Column:
 # Table-level parsers
 
 
-def parse_departure_payloads(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
-    """One row per departure of status-200 JSON departure bodies.
+def parse_payload_bodies(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
+    """One row per status-200 JSON departure payload with its parsed body ``p`` (raw body dropped)."""
+    return payloads.filter((F.col("status") == 200) & F.col("provider").isin(*providers)).select(
+        "payload_id", "provider", "station", "poll_id", "polled_at", parse_departure_body("body").alias("p")
+    )
+
+
+def explode_departures(parsed: DataFrame) -> DataFrame:
+    """Departure rows of parsed payloads, landed copies removed, hash-partitioned by round.
 
     Columns: payload_id, provider, station, poll_id, polled_at, pos (0-based), delay (seconds),
-    delay_in_minutes, when_text, direction, line. Landed copies of a payload count once.
+    delay_in_minutes, when_text, direction, line.
     """
-    parsed = (
-        payloads.filter((F.col("status") == 200) & F.col("provider").isin(*providers))
-        .select("payload_id", "provider", "station", "poll_id", "polled_at", parse_departure_body("body").alias("p"))
-        .select("payload_id", "provider", "station", "poll_id", "polled_at", F.posexplode(F.col("p.departures")))
-        .select(
-            "payload_id",
-            "provider",
-            "station",
-            "poll_id",
-            "polled_at",
-            F.col("pos").cast("int").alias("pos"),
-            F.col("col.delay").alias("delay"),
-            F.col("col.delayInMinutes").alias("delay_in_minutes"),
-            F.col("col.when").alias("when_text"),
-            F.col("col.direction").alias("direction"),
-            F.col("col.line.name").alias("line"),
-        )
+    rows = parsed.select("payload_id", "provider", "station", "poll_id", "polled_at", F.posexplode(F.col("p.departures"))).select(
+        "payload_id",
+        "provider",
+        "station",
+        "poll_id",
+        "polled_at",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("col.delay").alias("delay"),
+        F.col("col.delayInMinutes").alias("delay_in_minutes"),
+        F.col("col.when").alias("when_text"),
+        F.col("col.direction").alias("direction"),
+        F.col("col.line.name").alias("line"),
     )
     # Landed copies are identical rows, so a full-row distinct (a hash aggregate) removes them.
     # Partitioning by (station, poll_id) first lets the failover window reuse this shuffle.
-    return parsed.repartition("station", "poll_id").distinct()
+    return rows.repartition("station", "poll_id").distinct()
 
 
-def departure_rejects(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
-    """Status-200 departure payloads whose body cannot be parsed, one row per payload_id."""
+def body_rejects(parsed: DataFrame) -> DataFrame:
+    """Parsed payloads whose body is not usable JSON, one row per payload_id."""
     return (
-        payloads.filter((F.col("status") == 200) & F.col("provider").isin(*providers))
-        .select("payload_id", "provider", "station", "poll_id", "polled_at", "body", parse_departure_body("body").alias("p"))
-        .filter(departure_body_malformed(F.col("p")))
-        .drop("p")
-        .withColumn("reason", F.lit("unparseable_body"))
+        parsed.filter(departure_body_malformed(F.col("p")))
+        .select("payload_id", "provider", "station", "poll_id", "polled_at", F.lit("unparseable_body").alias("reason"))
         .dropDuplicates(["payload_id"])
     )
 
 
+def parse_departure_payloads(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
+    """One row per departure of status-200 JSON departure bodies (see :func:`explode_departures`)."""
+    return explode_departures(parse_payload_bodies(payloads, providers))
+
+
+def departure_rejects(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
+    """Status-200 departure payloads whose body cannot be parsed, one row per payload_id."""
+    return body_rejects(parse_payload_bodies(payloads, providers))
+
+
 def extract_xml_delay(payloads: DataFrame) -> DataFrame:
     """One row per distinct status-200 IRIS payload with its first timetable delay in minutes."""
     return (

@@ -27,3 +27,14 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read exported CSV files with a header under an explicit schema (no inference)."""
+    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+
+
+def matrix_to_long(matrix: DataFrame, row_col: str, row_name: str = "row", col_name: str = "column", value_name: str = "value") -> DataFrame:
+    """A row-labelled matrix (one column per label) in long form ``(row, column, value)``."""
+    value_cols = [c for c in matrix.columns if c != row_col]
+    return matrix.unpivot([row_col], value_cols, col_name, value_name).withColumnRenamed(row_col, row_name)
