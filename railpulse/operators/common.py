@@ -42,3 +42,18 @@ def interval_micros(text: str) -> int:
     unit = unit.lower().rstrip("s")
     factor = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}[unit]
     return int(float(qty) * factor)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    Body parsing is CPU-bound per row; a landed table stored as one large row group would
+    otherwise parse in a single task. Inputs that already span the cluster, and streaming
+    frames, are returned unchanged, so large scans pay no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

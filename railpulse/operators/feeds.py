@@ -23,7 +23,7 @@ from railpulse.config import (
     WATERMARK,
 )
 from railpulse.functions import bottleneck_flag, departure_delay_minutes, floor_minutes, hour_as_written, peak_flag, weekday_monday0
-from railpulse.operators.common import broadcast_checked, interval_micros, micros_between
+from railpulse.operators.common import broadcast_checked, interval_micros, micros_between, spread_for_parsing
 from railpulse.sources.payloads import (
     departure_body_malformed,
     extract_xml_delay,
@@ -72,7 +72,8 @@ def payload_readings(payloads: DataFrame) -> DataFrame:
     reading = F.when(F.col("provider") == "iris", first_timetable_delay(parse_timetable_body("body"))).otherwise(
         floor_minutes(F.try_element_at(parse_departure_body("body")["departures"], F.lit(1))["delay"])
     )
-    return payloads.filter(F.col("status") == 200).select("station", "poll_id", "provider", "payload_id", "polled_at", reading.alias("reading"))
+    ok = spread_for_parsing(payloads.filter(F.col("status") == 200))
+    return ok.select("station", "poll_id", "provider", "payload_id", "polled_at", reading.alias("reading"))
 
 
 def choose_readings(per_payload: DataFrame) -> DataFrame:
@@ -273,7 +274,7 @@ def payload_quality_report(payloads: DataFrame, late_after: str = "10 minutes")
         F.coalesce(F.size(json_p["departures"]), F.lit(0)) == 0
     )
     late = micros_between("polled_at", "landed_at") > F.lit(interval_micros(late_after))
-    flags = payloads.select(
+    flags = spread_for_parsing(payloads).select(
         "payload_id",
         "provider",
         "status",

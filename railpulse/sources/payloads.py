@@ -86,9 +86,10 @@ def parse_station_list(body: str | Column = "body") -> Column:
 
 def parse_payload_bodies(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
     """One row per status-200 JSON departure payload with its parsed body ``p`` (raw body dropped)."""
-    return payloads.filter((F.col("status") == 200) & F.col("provider").isin(*providers)).select(
-        "payload_id", "provider", "station", "poll_id", "polled_at", parse_departure_body("body").alias("p")
-    )
+    from railpulse.operators.common import spread_for_parsing
+
+    ok = spread_for_parsing(payloads.filter((F.col("status") == 200) & F.col("provider").isin(*providers)))
+    return ok.select("payload_id", "provider", "station", "poll_id", "polled_at", parse_departure_body("body").alias("p"))
 
 
 def explode_departures(parsed: DataFrame) -> DataFrame:
@@ -136,8 +137,10 @@ def departure_rejects(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame
 
 def extract_xml_delay(payloads: DataFrame) -> DataFrame:
     """One row per distinct status-200 IRIS payload with its first timetable delay in minutes."""
+    from railpulse.operators.common import spread_for_parsing
+
     return (
-        payloads.filter((F.col("status") == 200) & (F.col("provider") == "iris"))
+        spread_for_parsing(payloads.filter((F.col("status") == 200) & (F.col("provider") == "iris")))
         .select("payload_id", "station", "poll_id", first_timetable_delay(parse_timetable_body("body")).alias("delay_minutes"))
         .dropDuplicates(["payload_id"])
     )
