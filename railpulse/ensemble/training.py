@@ -39,13 +39,14 @@ def prepare_training_frame(training: DataFrame, seed: int = 42) -> DataFrame:
         cond = term if cond is None else cond & term
     rows = feats.filter(cond).select(*need, "split")
     n = rows.count()
-    # Tree learners run several small jobs per round; about a million rows per partition keeps
-    # each round's tasks busy without paying scheduling overhead for near-empty partitions.
-    parts = max(1, min(n // ROWS_PER_TRAINING_PARTITION + 1, rows.sparkSession.sparkContext.defaultParallelism * 4))
+    # Tree learners run several small jobs per round: tiny partitions pay scheduling overhead
+    # every round, while too few leave cores idle once split finding dominates. Measured on
+    # 9k and 90k training rows, about ten thousand rows per partition balances the two.
+    parts = max(1, min(n // ROWS_PER_TRAINING_PARTITION, rows.sparkSession.sparkContext.defaultParallelism))
     return rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+ROWS_PER_TRAINING_PARTITION = 10_000
 
 
 def fit_members(train: DataFrame, names=MEMBER_NAMES, seed: int = 42, parallel: bool = True) -> dict:
