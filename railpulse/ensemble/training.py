@@ -37,13 +37,16 @@ def prepare_training_frame(training: DataFrame, seed: int = 42) -> DataFrame:
     for c in need:
         term = F.col(c).isNotNull()
         cond = term if cond is None else cond & term
-    rows = feats.filter(cond).select(*need, "split")
+    rows = feats.filter(cond).select(*need, "split").persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     # Tree learners run several small jobs per round: tiny partitions pay scheduling overhead
     # every round, while too few leave cores idle once split finding dominates. Measured on
     # 9k and 90k training rows, about ten thousand rows per partition balances the two.
     parts = max(1, min(n // ROWS_PER_TRAINING_PARTITION, rows.sparkSession.sparkContext.defaultParallelism))
-    return rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    out = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    rows.unpersist()
+    return out
 
 
 ROWS_PER_TRAINING_PARTITION = 10_000
