@@ -11,8 +11,9 @@ from railpulse.sources.tables import read_table
 def validate_delay_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored delay and station row that breaks a table constraint, with its rules.
 
-    Writes the per-rule violation counts, and splits the stored delays into ``valid`` and
-    ``quarantine`` tables under ``out_dir``.
+    The stored delays are checked in one pass and written once, split by validity into
+    ``delays/valid=true`` and the quarantine ``delays/valid=false``; the per-rule violation
+    counts go to ``rule_counts``. The result reads the (small) quarantine back.
     """
     import os
 
@@ -22,12 +23,16 @@ def validate_delay_store(spark: SparkSession, base_dir: str, out_dir: str | None
     from railpulse.sources.sinks import write_table
 
     delays, stations = read_table(spark, base_dir, "real_delays"), read_table(spark, base_dir, "stations")
-    result = ops.validate_delay_store(delays, stations)
     root = out_dir or scratch_path(spark, "validation")
-    checked = ops.delay_violations(delays, stations)
+    checked = ops.delay_violations(delays, stations).withColumn("valid", F.size("violations") == 0)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(os.path.join(root, "delays"))
+    bad = spark.read.parquet(os.path.join(root, "delays")).filter(~F.col("valid").cast("boolean"))
+    delay_rows = bad.select(F.lit("real_delays").alias("table_name"), F.col("id").alias("row_id"), "violations")
+    station_rows = ops.station_violations(stations).filter(F.size("violations") > 0).select(
+        F.lit("stations").alias("table_name"), F.col("id").alias("row_id"), "violations"
+    )
+    result = delay_rows.unionByName(station_rows)
     write_table(ops.violation_counts(result), os.path.join(root, "rule_counts"))
-    write_table(checked.filter(F.size("violations") > 0), os.path.join(root, "quarantine"))
-    write_table(checked.filter(F.size("violations") == 0).drop("violations"), os.path.join(root, "valid"))
     return result
 
 

@@ -34,8 +34,9 @@ def test_validation_and_versions(spark, sf0001, tmp_path):
     res = store.validate_delay_store(spark, sf0001, out_dir=root)
     counts = spark.read.parquet(os.path.join(root, "rule_counts"))
     assert counts.groupBy().sum("rows").first()[0] >= res.count()
-    valid = spark.read.parquet(os.path.join(root, "valid")).count()
-    bad = spark.read.parquet(os.path.join(root, "quarantine")).count()
+    split = spark.read.parquet(os.path.join(root, "delays"))
+    valid = split.filter("CAST(valid AS BOOLEAN)").count()
+    bad = split.filter("NOT CAST(valid AS BOOLEAN)").count()
     assert valid + bad == spark.read.parquet(os.path.join(sf0001, "real_delays.parquet")).count()
     dim = stations.upsert_station_dimension(spark, sf0001, out_dir=root)
     assert dim.count() >= spark.read.parquet(os.path.join(sf0001, "stations.parquet")).count()
