@@ -13,12 +13,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from railpulse.streaming.common import PAYLOAD_SCHEMA, read_landing, read_sink, run_to_end, write_batch
 
 HEALTH_SCHEMA = "session_id bigint, provider string, requests bigint, streak int, disabled boolean"
-_STATE = "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>"
+_STATE = (
+    "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>, "
+    "folded bigint, folded_streak int, folded_disabled boolean"
+)
 
 
-def replay_streak(provider: str, statuses, threshold: int = 3):
-    """Final streak and disabled flag of one provider's ordered request statuses."""
-    streak, disabled = 0, False
+def replay_streak(provider: str, statuses, threshold: int = 3, streak: int = 0, disabled: bool = False):
+    """Streak and disabled flag after one provider's ordered request statuses, from a start state."""
     for st in statuses:
         if st == 200:
             streak = 0
@@ -31,31 +33,69 @@ def replay_streak(provider: str, statuses, threshold: int = 3):
     return streak, disabled
 
 
-def stream_feed_health(spark: SparkSession, landing_dir: str, out_dir: str, files_per_trigger: int | None = 1, threshold: int = 3) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    files_per_trigger: int | None = 1,
+    threshold: int = 3,
+    max_lateness: str | None = None,
+) -> DataFrame:
     """Streak and disabled state per (session, provider), whatever the arrival order.
 
-    Requests may land days late and none is dropped, so the state keeps each session's
-    requests (time, id, status) in order and replays them when a batch brings new ones; a
-    session's request log is small next to its payload bodies. Each batch upserts the changed
-    keys; the sink is read as the latest row per key.
+    Requests may land late and none is dropped, so the state keeps each session's requests
+    (time, id, status) in request order and replays them when a batch brings new ones. With
+    ``max_lateness`` (a promise that no request lands later than that after a newer one), the
+    requests older than the watermark minus that bound are folded into a carried (count,
+    streak, disabled) summary and leave the state, which then stays bounded for sessions of
+    any length. Each batch upserts the changed keys; the sink is read as the latest row per key.
     """
+    from railpulse.operators.common import interval_micros
+
     sink = os.path.join(out_dir, "health")
+    horizon_ms = interval_micros(max_lateness) // 1000 if max_lateness else None
     reqs = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger).select(
-        "session_id", "provider", "payload_id", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("polled_at")).alias("polled_us"), "status"
+        "session_id",
+        "provider",
+        "payload_id",
+        "polled_at",
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("polled_at")).alias("polled_us"),
+        "status",
     )
+    if horizon_ms is not None:
+        reqs = reqs.withColumn("_event", F.col("polled_at").cast("timestamp")).withWatermark("_event", max_lateness)
+    reqs = reqs.drop("polled_at")
 
     def fn(key, pdfs, state: GroupState):
         session_id, provider = key
         if state.exists:
-            t, ids, sts = state.get
+            t, ids, sts, folded, f_streak, f_disabled = state.get
             cur = pd.DataFrame({"polled_us": list(t), "payload_id": list(ids), "status": list(sts)})
         else:
             cur = pd.DataFrame({"polled_us": [], "payload_id": [], "status": []})
+            folded, f_streak, f_disabled = 0, 0, False
         parts = [cur] + [p[["polled_us", "payload_id", "status"]] for p in pdfs]
         allr = pd.concat(parts, ignore_index=True).drop_duplicates(subset=["payload_id"]).sort_values(["polled_us", "payload_id"])
-        state.update((allr["polled_us"].astype(np.int64).tolist(), allr["payload_id"].astype(np.int64).tolist(), allr["status"].astype(np.int32).tolist()))
-        streak, disabled = replay_streak(provider, allr["status"].tolist(), threshold)
-        yield pd.DataFrame({"session_id": [session_id], "provider": [provider], "requests": [len(allr)], "streak": [streak], "disabled": [disabled]})
+        streak, disabled = replay_streak(provider, allr["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
+        requests = int(folded) + len(allr)
+        if horizon_ms is not None and state.getCurrentWatermarkMs() > 0:
+            cut_us = (state.getCurrentWatermarkMs() - horizon_ms) * 1000
+            old = allr[allr["polled_us"] < cut_us]
+            if len(old):
+                f_streak, f_disabled = replay_streak(provider, old["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
+                folded = int(folded) + len(old)
+                allr = allr[allr["polled_us"] >= cut_us]
+        state.update(
+            (
+                allr["polled_us"].astype(np.int64).tolist(),
+                allr["payload_id"].astype(np.int64).tolist(),
+                allr["status"].astype(np.int32).tolist(),
+                int(folded),
+                int(f_streak),
+                bool(f_disabled),
+            )
+        )
+        yield pd.DataFrame({"session_id": [session_id], "provider": [provider], "requests": [requests], "streak": [streak], "disabled": [disabled]})
 
     out = reqs.groupBy("session_id", "provider").applyInPandasWithState(fn, HEALTH_SCHEMA, _STATE, "update", GroupStateTimeout.NoTimeout)
     q = (

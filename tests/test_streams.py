@@ -52,3 +52,22 @@ def test_feed_health_out_of_order_arrival(spark, tmp_path):
     assert got[(8, "v6")] == (4, 3, True)
     assert max(r.streak for r in batch if r.session_id == 7) == 3
     assert os.path.isdir(str(tmp_path / "out" / "checkpoint"))
+
+
+def test_feed_health_folding_matches_batch(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    payloads = spark.read.parquet(os.path.join(sf001, "departure_payloads.parquet"))
+    landing = str(tmp_path / "landing")
+    ordered = payloads.withColumn("_slice", F.ntile(6).over(Window.orderBy("landed_at", "payload_id"))).persist()
+    for i in range(1, 7):
+        ordered.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(landing)
+    bounded = {(r.session_id, r.provider): (r.requests, r.streak, r.disabled) for r in stream_feed_health(spark, landing, str(tmp_path / "a"), max_lateness="3 days").collect()}
+    rows = feed_health(payloads).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: (r.polled_at, r.payload_id)):
+        k = (r.session_id, r.provider)
+        n, _, dis = last.get(k, (0, 0, False))
+        last[k] = (n + 1, r.streak, dis or r.disabled)
+    assert bounded == last
