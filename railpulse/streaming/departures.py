@@ -46,6 +46,7 @@ def stream_departures(
     watermark: str = WATERMARK,
     files_per_trigger: int | None = 1,
     drain: bool = True,
+    ensemble=None,
 ) -> DataFrame:
     """Run the ingest stream over everything landed so far and return the stored rows.
 
@@ -53,6 +54,8 @@ def stream_departures(
     the quarantine ``rejects/``. Rerunning resumes from the checkpoint; each batch's files are
     replaced on retry, and rows of rounds already stored are never appended again. With
     ``drain`` the rounds still open at the end of the input are completed from the landed files.
+    With an ``ensemble`` (a :class:`railpulse.ensemble.DelayEnsemble`) every stored departure is
+    also scored in the same micro-batch and written to ``scored/``.
     """
     sink, rounds_dir, rejects_dir = (os.path.join(out_dir, n) for n in ("delays", "rounds", "rejects"))
     stations = stations.cache()
@@ -66,9 +69,13 @@ def stream_departures(
         done = read_sink(spark, rounds_dir, ROUNDS_SCHEMA)
         fresh = batch.join(done, ["station", "poll_id"], "left_anti").persist()
         obs, unknown = _complete_rounds(fresh, stations, routes)
+        obs = obs.persist()
         write_batch(obs, sink, batch_id)
+        if ensemble is not None:
+            write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), batch_id)
         write_batch(unknown, rejects_dir, batch_id)
         write_batch(fresh.select("station", "poll_id").distinct(), rounds_dir, batch_id)
+        obs.unpersist()
         fresh.unpersist()
 
     q = (
@@ -87,11 +94,23 @@ def stream_departures(
     run_to_end(q)
     run_to_end(rq)
     if drain:
-        drain_departures(spark, landing_dir, stations, routes, out_dir, watermark)
+        drain_departures(spark, landing_dir, stations, routes, out_dir, watermark, ensemble)
     return read_sink(spark, sink, STORED_SCHEMA)
 
 
-def drain_departures(spark: SparkSession, landing_dir: str, stations, routes, out_dir: str, watermark: str = WATERMARK) -> None:
+def score_departures(ensemble, stored: DataFrame) -> DataFrame:
+    """Forecast delay of each stored departure from its own features, with its recommended action."""
+    from railpulse.operators.datasets import engineer_features
+    from railpulse.operators.journeys import recommend_action
+
+    feats = engineer_features(stored.drop("delay_minutes").withColumnRenamed("api_timestamp", "_ts"))
+    scored = ensemble.transform(feats)
+    return scored.select(
+        "payload_id", "pos", "station_id", F.col("_ts").alias("api_timestamp"), "forecast", recommend_action(F.col("forecast")).alias("action")
+    )
+
+
+def drain_departures(spark: SparkSession, landing_dir: str, stations, routes, out_dir: str, watermark: str = WATERMARK, ensemble=None) -> None:
     """Complete the rounds that are still open when the landed input ends."""
     sink, rounds_dir, rejects_dir = (os.path.join(out_dir, n) for n in ("delays", "rounds", "rejects"))
     payloads = _on_time(spark.read.schema(PAYLOAD_SCHEMA).parquet(landing_dir), watermark)
@@ -104,6 +123,8 @@ def drain_departures(spark: SparkSession, landing_dir: str, stations, routes, ou
         return
     obs, unknown = _complete_rounds(todo, stations, routes)
     write_batch(obs, sink, 10**12)
+    if ensemble is not None:
+        write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), 10**12)
     write_batch(unknown, rejects_dir, 10**12)
     write_batch(todo.select("station", "poll_id").distinct(), rounds_dir, 10**12)
     todo.unpersist()

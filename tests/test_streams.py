@@ -71,3 +71,30 @@ def test_feed_health_folding_matches_batch(spark, sf001, tmp_path):
         n, _, dis = last.get(k, (0, 0, False))
         last[k] = (n + 1, r.streak, dis or r.disabled)
     assert bounded == last
+
+
+def test_stream_scores_departures(spark, tmp_path):
+    from railpulse.ensemble.members import member_pipeline, ridge_reg_param
+    from railpulse.ensemble.model import DelayEnsemble
+    from railpulse.operators import datasets as ds
+    from railpulse.streaming.departures import stream_departures
+
+    train_rows = [(float(d), h, 1, int(7 <= h <= 9), n, 2.0 + 0.05 * d + 3 * n, "real_fused", None) for d in range(10, 100, 9) for h in range(0, 24, 6) for n in (0, 1)]
+    schema = "distance_km double, time_of_day int, day_of_week int, is_peak_hour int, is_cologne_bottleneck int, delay_minutes double, source string, timestamp timestamp_ntz"
+    data = ds.engineer_features(spark.createDataFrame(train_rows, schema))
+    ens = DelayEnsemble({"gaussian": member_pipeline("gaussian", 42, ridge_reg_param(data)).fit(data)}, {"gaussian": 1.0})
+    # Departure bodies are made up for the test.
+    payloads = [
+        (1, 1, 1, "v6", "A Hbf", T0, T0, 200, '{"departures":[{"delay":120,"when":"2026-03-10T08:05:00","direction":"Köln"}]}'),
+        (2, 1, 1, "vbb", "A Hbf", T0, T0, 200, '[{"delay":60}]'),
+        (3, 1, 2, "vbb", "A Hbf", T0 + 3600 * S, T0 + 3600 * S, 200, '[{"delay":300,"when":"2026-03-10T17:00:00+01:00","direction":"x"}]'),
+    ]
+    landing = str(tmp_path / "landing")
+    land(spark, payloads, PAYLOAD_SCHEMA, landing, 2)
+    stations = spark.createDataFrame([(1, "A Hbf")], "id bigint, name string")
+    routes = spark.createDataFrame([], "from_station string, to_city string, distance_km double")
+    out = str(tmp_path / "out")
+    stored = stream_departures(spark, landing, stations, routes, out, ensemble=ens)
+    assert sorted((r.payload_id, r.pos) for r in stored.collect()) == [(1, 0), (3, 0)]
+    scored = spark.read.parquet(os.path.join(out, "scored")).collect()
+    assert sorted(r.payload_id for r in scored) == [1, 3] and all(r.forecast > 0 and r.action for r in scored)
