@@ -57,7 +57,9 @@ def observation_schema_frame(df: DataFrame) -> DataFrame:
 def read_observations(observations: DataFrame) -> DataFrame:
     """Training snapshots in the full schema plus ``snapshot`` and its parsed ``snapshot_time``."""
     stamp = F.regexp_extract("snapshot", r"^training_data_(\d{8}_\d{6})$", 1)
-    when = F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss"))).cast("timestamp_ntz")
+    part = lambda a, b: F.substring(stamp, a, b).cast("int")
+    # Built from its digits, so the naive time does not pass through the session time zone.
+    when = F.when(stamp != "", F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2)))
     return observations.select("snapshot", when.alias("snapshot_time"), *_full_cols(observations))
 
 

@@ -15,7 +15,7 @@ from railpulse.streaming.common import CACHE_SCHEMA, read_landing, read_sink, ru
 
 VALUE_SCHEMA = "key string, value string, set_ts timestamp_ntz, set_seq bigint"
 _OUT = "key string, value string, set_us bigint, set_seq bigint, seen_us bigint"
-_STATE = "value string, set_us bigint, set_seq bigint"
+_STATE = "value string, set_us bigint, set_seq bigint, set_ms bigint"
 
 
 def stream_fresh_values(spark: SparkSession, landing_dir: str, out_dir: str, ttl: str = CACHE_TTL, files_per_trigger: int | None = 1) -> DataFrame:
@@ -42,13 +42,13 @@ def stream_fresh_values(spark: SparkSession, landing_dir: str, out_dir: str, ttl
             sets = pdf[pdf["op"] == "set"].sort_values(["ts_us", "seq"])
             if len(sets):
                 last = sets.iloc[-1]
-                cand = (last["value"], int(last["ts_us"]), int(last["seq"]))
+                cand = (last["value"], int(last["ts_us"]), int(last["seq"]), int(last["_event_ms"]))
                 if best is None or (cand[1], cand[2]) > (best[1], best[2]):
                     best = cand
         if best is None:
             yield pd.DataFrame({"key": [k], "value": [None], "set_us": [None], "set_seq": [None], "seen_us": [seen]})
             return
-        expiry_ms = best[1] // 1000 + ttl_us // 1000 + 1
+        expiry_ms = best[3] + ttl_us // 1000 + 1
         if expiry_ms <= state.getCurrentWatermarkMs():
             if state.exists:
                 state.remove()
@@ -60,6 +60,7 @@ def stream_fresh_values(spark: SparkSession, landing_dir: str, out_dir: str, ttl
     out = (
         ops.withColumn("_event", F.col("ts").cast("timestamp"))
         .withWatermark("_event", "0 seconds")
+        .withColumn("_event_ms", F.unix_millis(F.col("_event")))
         .groupBy("key")
         .applyInPandasWithState(fn, _OUT, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )

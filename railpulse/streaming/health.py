@@ -14,7 +14,7 @@ from railpulse.streaming.common import PAYLOAD_SCHEMA, read_landing, read_sink,
 
 HEALTH_SCHEMA = "session_id bigint, provider string, requests bigint, streak int, disabled boolean"
 _STATE = (
-    "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>, "
+    "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>, event_ms array<bigint>, "
     "folded bigint, folded_streak int, folded_disabled boolean"
 )
 
@@ -62,34 +62,37 @@ def stream_feed_health(
         F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("polled_at")).alias("polled_us"),
         "status",
     )
+    reqs = reqs.withColumn("_event", F.col("polled_at").cast("timestamp"))
     if horizon_ms is not None:
-        reqs = reqs.withColumn("_event", F.col("polled_at").cast("timestamp")).withWatermark("_event", max_lateness)
-    reqs = reqs.drop("polled_at")
+        reqs = reqs.withWatermark("_event", max_lateness)
+    # Folding compares with the watermark in its own clock, whatever the session time zone.
+    reqs = reqs.withColumn("event_ms", F.unix_millis(F.col("_event"))).drop("polled_at")
 
     def fn(key, pdfs, state: GroupState):
         session_id, provider = key
         if state.exists:
-            t, ids, sts, folded, f_streak, f_disabled = state.get
-            cur = pd.DataFrame({"polled_us": list(t), "payload_id": list(ids), "status": list(sts)})
+            t, ids, sts, evs, folded, f_streak, f_disabled = state.get
+            cur = pd.DataFrame({"polled_us": list(t), "payload_id": list(ids), "status": list(sts), "event_ms": list(evs)})
         else:
-            cur = pd.DataFrame({"polled_us": [], "payload_id": [], "status": []})
+            cur = pd.DataFrame({"polled_us": [], "payload_id": [], "status": [], "event_ms": []})
             folded, f_streak, f_disabled = 0, 0, False
-        parts = [cur] + [p[["polled_us", "payload_id", "status"]] for p in pdfs]
+        parts = [cur] + [p[["polled_us", "payload_id", "status", "event_ms"]] for p in pdfs]
         allr = pd.concat(parts, ignore_index=True).drop_duplicates(subset=["payload_id"]).sort_values(["polled_us", "payload_id"])
         streak, disabled = replay_streak(provider, allr["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
         requests = int(folded) + len(allr)
         if horizon_ms is not None and state.getCurrentWatermarkMs() > 0:
-            cut_us = (state.getCurrentWatermarkMs() - horizon_ms) * 1000
-            old = allr[allr["polled_us"] < cut_us]
+            cut_ms = state.getCurrentWatermarkMs() - horizon_ms
+            old = allr[allr["event_ms"] < cut_ms]
             if len(old):
                 f_streak, f_disabled = replay_streak(provider, old["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
                 folded = int(folded) + len(old)
-                allr = allr[allr["polled_us"] >= cut_us]
+                allr = allr[allr["event_ms"] >= cut_ms]
         state.update(
             (
                 allr["polled_us"].astype(np.int64).tolist(),
                 allr["payload_id"].astype(np.int64).tolist(),
                 allr["status"].astype(np.int32).tolist(),
+                allr["event_ms"].astype(np.int64).tolist(),
                 int(folded),
                 int(f_streak),
                 bool(f_disabled),
