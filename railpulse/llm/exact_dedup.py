@@ -12,6 +12,10 @@ from railpulse.session import checkpoint_root
 #: 1,024 common texts in a corpus of any size.
 COMMON_SHARE = 1 / 1024
 
+#: Splitters are sampled on so many leading characters and a hash of the whole text, as whole
+#: texts would be too much for Spark's driver; the hash also parts texts that begin alike.
+LEAD = 64
+
 
 def normalised(text: str | Column) -> Column:
     """The text with every run of ASCII white space replaced by one space."""
@@ -34,18 +38,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), normalised(text_col).alias("body"))
-    marks = rows.select(F.xxhash64("body").alias("mark"))
+    rows = rows.withColumn("lead", F.substring("body", 1, LEAD)).withColumn("mark", F.xxhash64("body"))
     n_rows = docs.count()
-    common = [r.mark for r in marks.groupBy("mark").count().where(F.col("count") > n_rows * COMMON_SHARE).where("count > 1").collect()]
+    common = [r.mark for r in rows.groupBy("mark").count().where(F.col("count") > n_rows * COMMON_SHARE).where("count > 1").collect()]
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(ranges)).cast("int")
-    slot = F.when(F.xxhash64("body").isin(common), spread) if common else F.lit(None).cast("int")
-    run = Window.partitionBy("body", "slot")
+    slot = F.when(F.col("mark").isin(common), spread) if common else F.lit(None).cast("int")
+    run = Window.partitionBy("lead", "mark", "slot", "body")
     in_order = run.orderBy(F.col("doc_id").asc_nulls_last())
     runs = (
         rows.withColumn("slot", slot)
-        .repartitionByRange("body", "slot")
+        .repartitionByRange("lead", "mark", "slot")
         .select(
             "doc_id",
             "slot",
