@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.llm import exact_dedup, simhash
+from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, quality, simhash
 from railpulse.sources.tables import read_table
 
 
@@ -17,3 +19,43 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash groups over 3-word shingles, two bits apart at most."""
     docs = read_table(spark, tables_dir, "documents")
     return simhash.near_duplicates(docs, shingle=3, max_distance=2).drop("first")
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the line blocks that an earlier one has, with counts."""
+    return line_dedup.remove_shared_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2)) -> dict[str | None, float]:
+    """Weights for the sources of ``docs`` by repeating a cycle over their names, a missing name last."""
+    names = sorted((r.source for r in docs.select("source").distinct().collect()), key=lambda name: (name is None, name or ""))
+    return {name: cycle[i % len(cycle)] for i, name in enumerate(names)}
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of one and a half times the corpus takes from each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    sized, pieces = mixing.mix_sources(docs, cyclic_weights(docs), share=1.5, most=2.0)
+    return mixing.words_taken(sized, pieces).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training sequences of 4,096 tokens; ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file, end_id=2, window=4096)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from nine tenths of them."""
+    return language_model.language_model_scores(read_table(spark, tables_dir, "documents"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers of the documents labelled good and harmless."""
+    return read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the figures behind the verdict."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality.judged(docs, good_documents(spark, tables_dir)).drop("text")
