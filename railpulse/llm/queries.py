@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, quality, simhash
+from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality, simhash
 from railpulse.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the figures behind the verdict."""
     docs = read_table(spark, tables_dir, "documents")
     return quality.judged(docs, good_documents(spark, tables_dir)).drop("text")
+
+
+def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the documents hold personal data."""
+    return personal_data.personal_data(read_table(spark, tables_dir, "documents"))
