@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ def running_totals(rows: DataFrame, group: str, part: str, order: list[str], val
     )
 
 
-def slices(sequence: list, size: int) -> Iterator[list]:
-    for start in range(0, len(sequence), size):
-        yield sequence[start : start + size]
+def small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has a few MB of text or a single row, for work that needs many times their size."""
+    for batch in batches:
+        sizes = np.array([len(text) for text in byte_texts(batch, column)], np.int64)
+        part = (np.cumsum(sizes) - sizes) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)

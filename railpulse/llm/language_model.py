@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.common import byte_texts, with_row_id
+from railpulse.llm.common import byte_texts, small_batches, with_row_id
 from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired, word_hashes
 from railpulse.session import checkpoint_root
 
@@ -40,7 +40,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         tokens, before, _ = _tokens(byte_texts(batch))
         for kind, keys in ((1, tokens), (2, paired(before, tokens))):
             found, n = np.unique(keys, return_counts=True)
@@ -52,7 +52,7 @@ def _score(model, n_train: int, n_different: int, n_texts: int) -> Callable[[Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, frequent, frequent_n = model.value
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, before, lengths = _tokens(byte_texts(batch))
             starts = np.cumsum(lengths) - lengths
             kind, different = pd.factorize(tokens)

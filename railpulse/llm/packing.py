@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -50,11 +51,15 @@ class WordEncoder:
             if len(self.known) + len(new) > KEPT_WORDS:
                 self.known.clear()
                 new = set(words)
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+            plain = [word for word in new if word.isalpha() and word.islower()]  # needs no preparation
+            self._remember(plain, [[token.id for token in self.tokenizer.model.tokenize(word.decode())] for word in plain])
+            other = list(new.difference(plain))
+            self._remember(other, [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)])
         return b"".join(map(self.known.__getitem__, words))
 
+    def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
+        self.known.update((word, struct.pack(f"<{len(x)}I", *x)) for word, x in zip(words, ids))
+
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> WordEncoder:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality, simhash
+from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality, simhash, substring_dedup
 from railpulse.sources.tables import read_table
 
 
@@ -64,3 +65,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the documents hold personal data."""
     return personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that earlier documents have, and a digest of the rest."""
+    found = substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=50)
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
