@@ -17,9 +17,8 @@ from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired
 #: Stands for a missing identifier: such documents are later than all others.
 LAST = (1 << 63) - 1
 
-#: An anchor is common if it has more than this share of all anchors, so that there are fewer
-#: than 262,144 common ones.
-COMMON_SHARE = 1 / (1 << 18)
+#: The windows of an anchor in more documents than this are dealt out one by one.
+COMMON = 1 << 12
 
 BATCH_BYTES = 4 << 20
 KEY_BYTES = "<u4"
@@ -230,9 +229,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
 
     anchors = rows.select("text").mapInArrow(_anchors(length, buckets), "bucket long, anchors binary")
     shared = anchors.groupBy("bucket").applyInPandas(_shared, "key long, n long").checkpoint()
-    n_shared, n_anchors = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common_level = max(8, int(np.searchsorted(LEVELS, n_anchors * COMMON_SHARE)) + 1)
-    known = spark.sparkContext.broadcast(CountFilter.build(shared, 4 * n_shared))
+    common_level = int(np.searchsorted(LEVELS, COMMON, side="right"))
+    known = spark.sparkContext.broadcast(CountFilter.build(shared, 4 * shared.count()))
 
     segments = rows.select("doc", "text").mapInArrow(_segments(length, buckets, known, common_level, True), "key long, digest long, doc long, segment binary")
     firsts = segments.groupBy("key", "digest").agg(F.min("doc").alias("doc"), F.first("segment").alias("segment"))
