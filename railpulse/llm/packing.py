@@ -21,7 +21,7 @@ from railpulse.llm.common import byte_texts, running_totals, with_row_id
 STEPS = 256
 
 #: Words whose ids a Python worker keeps at most.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 
 #: Pieces of equal length are counted in so many stretches.
 STRETCHES = 256
