@@ -42,8 +42,9 @@ def prepare_training_frame(training: DataFrame, seed: int = 42) -> DataFrame:
     # Tree learners run several small jobs per round: tiny partitions pay scheduling overhead
     # every round, while too few leave cores idle once split finding dominates. Measured on
     # 9k and 90k training rows, about ten thousand rows per partition balances the two.
-    parts = max(1, min(n // ROWS_PER_TRAINING_PARTITION, rows.sparkSession.sparkContext.defaultParallelism))
-    out = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # Count and contents depend on the rows only, so a seed gives the same trees on any cluster.
+    parts = max(1, n // ROWS_PER_TRAINING_PARTITION)
+    out = rows.repartition(parts, *need).persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     rows.unpersist()
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railpulse.config import ROUTE_LABEL_RULES
 from railpulse.operators import experiments as ops
 from railpulse.operators import journeys
 from railpulse.sources.tables import read_table
@@ -33,7 +34,7 @@ def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.run_health(read_table(spark, base_dir, "run_logs"))
 
 
-def route_label_distance(spark: SparkSession, base_dir: str, rules=REGIONAL_ROUTE_RULES) -> DataFrame:
+def route_label_distance(spark: SparkSession, base_dir: str, rules=ROUTE_LABEL_RULES) -> DataFrame:
     """Distance of each labelled forecast request from its route label."""
     return journeys.route_label_distance(read_table(spark, base_dir, "forecast_requests"), rules)
 
@@ -96,12 +97,9 @@ WITH r AS (
   SELECT request_id, route_label,
          CASE WHEN contains(route_label, 'Cologne') AND contains(route_label, 'Düsseldorf') THEN 0
               WHEN contains(route_label, 'Cologne') AND contains(route_label, 'Dortmund') THEN 1
-              WHEN contains(route_label, 'Essen') AND contains(route_label, 'Bochum') THEN 2
-              WHEN contains(route_label, 'Lindmarsch') AND contains(route_label, 'Varnholt') THEN 3
-              WHEN contains(route_label, 'Kesselbrück') AND contains(route_label, 'Ründorf') THEN 4 END AS rule_index
+              WHEN contains(route_label, 'Essen') AND contains(route_label, 'Bochum') THEN 2 END AS rule_index
   FROM forecast_requests WHERE route_label IS NOT NULL
 )
-SELECT request_id, route_label, CASE rule_index WHEN 0 THEN 40.0 WHEN 1 THEN 70.0 WHEN 2 THEN 15.0 WHEN 3 THEN 57.0
-       WHEN 4 THEN 22.0 ELSE 50.0 END::DOUBLE AS distance_km, rule_index::INT AS rule_index
+SELECT request_id, route_label, CASE rule_index WHEN 0 THEN 40.0 WHEN 1 THEN 70.0 WHEN 2 THEN 15.0 ELSE 50.0 END::DOUBLE AS distance_km, rule_index::INT AS rule_index
 FROM r
 """

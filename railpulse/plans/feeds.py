@@ -101,12 +101,12 @@ def ingest_departure_feeds(spark: SparkSession, base_dir: str, store_dir: str |
     that do not parse and departures of unknown stations, go to its quarantine folder.
     """
     from railpulse.session import scratch_path
-    from railpulse.sources.sinks import append_new_rows, stored_delay_rows, write_table
+    from railpulse.sources.sinks import append_new_rows, oversized_delays, stored_delay_rows, write_table
 
     obs, rejects = ingest(spark, base_dir, materialize=True)
     root = store_dir or scratch_path(spark, "delay_store")
     append_new_rows(stored_delay_rows(obs), os.path.join(root, "real_delays"), ["payload_id", "pos"])
-    write_table(rejects, os.path.join(root, "quarantine"))
+    write_table(rejects.unionByName(oversized_delays(obs), allowMissingColumns=True), os.path.join(root, "quarantine"))
     return obs
 
 

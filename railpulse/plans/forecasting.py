@@ -22,6 +22,7 @@ from railpulse.operators import feeds as feed_ops
 from railpulse.operators import journeys
 from railpulse.plans.experiments import REGIONAL_ROUTE_RULES
 from railpulse.session import scratch_path
+from railpulse.sources.paths import child_names, has_rows
 from railpulse.sources.tables import read_table
 
 _TRAINED: dict = {}
@@ -134,7 +135,7 @@ def forecast_journeys(spark: SparkSession, base_dir: str, seed: int = 42) -> Dat
 def score_with_fallback(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Score with the saved forest alone, or the saved ridge member when the forest cannot be loaded."""
     target = model_dir or scratch_path(spark, "models", "delay_ensemble")
-    if model_dir is None or not os.path.exists(os.path.join(target, "weights")):
+    if model_dir is None or not child_names(spark, os.path.join(target, "weights")):
         trained(spark, base_dir, seed).ensemble.save(target)
     try:
         name, model = "rf", load_member(target, "rf")
@@ -168,8 +169,8 @@ def refresh_delay_ensemble(spark: SparkSession, base_dir: str, store_dir: str |
     merged = spark.read.parquet(merged_path)
     result = fit_delay_ensemble(prepare_training_frame(merged, seed), seed)
     versions = os.path.join(root, "models")
-    existing = [d for d in os.listdir(versions)] if os.path.isdir(versions) else []
-    result.ensemble.save(os.path.join(versions, f"v{len(existing) + 1}"))
+    latest = max((int(name[1:]) for name in child_names(spark, versions) if name[1:].isdigit()), default=0)
+    result.ensemble.save(os.path.join(versions, f"v{latest + 1}"))
     n = merged.count()
     return result.comparison.withColumn("train_rows", F.lit(n).cast("bigint"))
 
@@ -194,10 +195,10 @@ def run_experiment_series(
     metrics_path = os.path.join(root, "metrics")
     data = training_set(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     real_samples = data.filter(F.coalesce(F.col("source"), F.lit("")) != "synthetic").count()
-    done = set()
-    if os.path.isdir(metrics_path):
-        done = {r["run"] for r in spark.read.parquet(metrics_path).select("run").collect()}
-    best = {"r2": None, "run": None}
+    recorded = spark.read.parquet(metrics_path).select("run", "ensemble_r2").collect() if has_rows(spark, metrics_path) else []
+    done = {r["run"] for r in recorded}
+    best_so_far = max((r for r in recorded if r["ensemble_r2"] is not None), key=lambda r: (r["ensemble_r2"], -r["run"]), default=None)
+    best = {"r2": best_so_far and best_so_far["ensemble_r2"], "run": best_so_far and best_so_far["run"]}
     lock = threading.Lock()
 
     def one(i: int):

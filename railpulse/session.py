@@ -31,12 +31,14 @@ def local_session(cores: int = 8, app: str = "railpulse", shuffle_partitions: in
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name storage that every executor can reach. When it is
-    unset (local runs and tests) a fresh folder under the system temporary directory is
-    created and registered, so that later calls in the same session agree.
+    On a cluster this setting must name storage that every executor can reach. It is an
+    error to leave it unset there. In local mode a fresh folder under the system temporary
+    directory is then created and registered, so that later calls in the same session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"railpulse-ckpt-{uuid.uuid4().hex[:12]}")
         os.makedirs(root, exist_ok=True)

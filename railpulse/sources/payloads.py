@@ -19,7 +19,7 @@ STATION_HITS_ENVELOPE = f"struct<hits:array<{STATION_HIT}>,_corrupt_record:strin
 TIMETABLE = "struct<s:array<struct<ar:array<struct<_tl:string>>>>,_corrupt_record:string>"
 STATION_LIST = "struct<station:array<struct<_name:string,_eva:string,_ds100:string>>,_corrupt_record:string>"
 
-_CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 
 def trimmed_body(body: str | Column = "body") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railpulse.config import WATERMARK
 from railpulse.operators import feeds as ops
 from railpulse.sources import payloads as parse
-from railpulse.streaming.common import PAYLOAD_SCHEMA, hold_until_complete, open_tail, read_landing, read_sink, run_to_end, write_batch
+from railpulse.streaming.common import OPEN_BATCH, PAYLOAD_SCHEMA, hold_until_complete, read_landing, read_sink, run_to_end, write_batch
 
 STORED_SCHEMA = (
     "payload_id bigint, pos int, station_id bigint, distance_km double, time_of_day int, day_of_week int, "
@@ -86,7 +86,7 @@ def stream_departures(
     )
     rq = (
         bad.select("payload_id", F.lit(None).cast("int").alias("pos"), "station", "poll_id", "polled_at", "reason")
-        .writeStream.foreachBatch(lambda b, i: write_batch(b, os.path.join(rejects_dir, "bodies"), i))
+        .writeStream.foreachBatch(lambda b, i: write_batch(b, rejects_dir, -1 - i))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint", "rejects"))
         .trigger(availableNow=True)
         .start()
@@ -111,22 +111,21 @@ def score_departures(ensemble, stored: DataFrame) -> DataFrame:
 
 
 def drain_departures(spark: SparkSession, landing_dir: str, stations, routes, out_dir: str, watermark: str = WATERMARK, ensemble=None) -> None:
-    """Complete the rounds that are still open when the landed input ends."""
+    """Store the rounds that are still open when the landed input ends, as far as they have come.
+
+    They aren't marked as done: a later run replaces them, and its stream stores them again once
+    they are complete.
+    """
     sink, rounds_dir, rejects_dir = (os.path.join(out_dir, n) for n in ("delays", "rounds", "rejects"))
     payloads = _on_time(spark.read.schema(PAYLOAD_SCHEMA).parquet(landing_dir), watermark)
     departures = parse.parse_departure_payloads(payloads)
-    tail = open_tail(departures, ["station", "poll_id"], "polled_at", watermark)
     done = read_sink(spark, rounds_dir, ROUNDS_SCHEMA)
-    todo = departures.join(tail, ["station", "poll_id"], "left_semi").join(done, ["station", "poll_id"], "left_anti").persist()
-    if todo.isEmpty():
-        todo.unpersist()
-        return
+    todo = departures.join(done, ["station", "poll_id"], "left_anti").persist()
     obs, unknown = _complete_rounds(todo, stations, routes)
-    write_batch(obs, sink, 10**12)
+    write_batch(obs, sink, OPEN_BATCH)
     if ensemble is not None:
-        write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), 10**12)
-    write_batch(unknown, rejects_dir, 10**12)
-    write_batch(todo.select("station", "poll_id").distinct(), rounds_dir, 10**12)
+        write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), OPEN_BATCH)
+    write_batch(unknown, rejects_dir, OPEN_BATCH)
     todo.unpersist()
 
 
@@ -140,7 +139,8 @@ def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, wat
     input ends are completed from the stored rows (the final flush).
     """
     sink = os.path.join(out_dir, "history")
-    stream = spark.readStream.schema(STORED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(delays_dir)
+    stream = spark.readStream.schema(f"{STORED_SCHEMA}, batch_id bigint").option("maxFilesPerTrigger", 1).parquet(delays_dir)
+    stream = stream.filter(F.coalesce("batch_id", F.lit(0)) < OPEN_BATCH)
     agg = (
         stream.filter(F.col("api_timestamp").isNotNull() & F.col("delay_minutes").isNotNull())
         .withColumn("_event", F.col("api_timestamp").cast("timestamp"))
@@ -166,10 +166,9 @@ def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, wat
     run_to_end(q)
     from railpulse.operators.stats import delay_history
 
-    emitted = read_sink(spark, sink, HISTORY_SCHEMA)
-    rest = delay_history(spark.read.schema(STORED_SCHEMA).parquet(delays_dir)).join(
-        emitted.select("station_id", "window_start"), ["station_id", "window_start"], "left_anti"
-    )
-    if not rest.isEmpty():
-        write_batch(rest.select(*[c.split()[0] for c in HISTORY_SCHEMA.split(", ")]), sink, 10**12)
-    return read_sink(spark, sink, HISTORY_SCHEMA)
+    columns = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
+    emitted = read_sink(spark, sink, HISTORY_SCHEMA, with_open=False)
+    now = delay_history(spark.read.schema(STORED_SCHEMA).parquet(delays_dir)).select(*columns)
+    write_batch(now.join(emitted, ["station_id", "window_start", "rows"], "left_anti").select(*columns), sink, OPEN_BATCH)
+    flushed = spark.read.schema(HISTORY_SCHEMA).parquet(os.path.join(sink, f"batch_id={OPEN_BATCH}"))
+    return emitted.join(flushed, ["station_id", "window_start"], "left_anti").select(*columns).unionByName(flushed)
