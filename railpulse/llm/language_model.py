@@ -65,7 +65,8 @@ def _score(model, n_train: int, n_different: int, n_texts: int) -> Callable[[Ite
             history = np.where(before == START, n_texts, np.append(single[kind][:1] * 0, single[kind][:-1]))
             pair_kind, pairs = pd.factorize(paired(before, tokens))
             pair = np.minimum(1, counts.counts(pairs)[pair_kind] / np.maximum(history, 1))
-            chance = PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * ((single + SMOOTHING) / total)[kind]
+            share = np.minimum(1, (single + SMOOTHING) / total)  # a quantised count may exceed the total
+            chance = PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * share[kind]
 
             offsets = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
             yield pa.record_batch(
