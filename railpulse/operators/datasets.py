@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.functions import seeded_exponential, seeded_normal, seeded_uniform
@@ -75,16 +75,29 @@ def _full_cols(df: DataFrame):
     return out
 
 
-def read_snapshot_csvs(spark, path_glob: str) -> DataFrame:
-    """Read observation CSV snapshots of any column drift into the full schema.
+def read_snapshot_csvs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Training snapshots kept as CSV in ``folder/snapshot=<name>/``, and the records that can't be read.
 
-    PERMISSIVE mode with the eight-column schema keeps rows of shorter files (missing trailing
-    columns become null); the file name becomes ``snapshot``.
+    Files differ in their columns by age, so each value is found through the header of its own
+    file, and columns that a file lacks are null. Empty fields are null. A record with text in
+    a number or time column, or beyond the header's last column, or of a file without a header
+    is returned in the second table as its ``snapshot`` and ``fields``.
     """
-    schema = ", ".join(f"{c} {OBSERVATION_TYPES[c]}" for c in OBSERVATION_COLUMNS)
-    df = spark.read.csv(path_glob, schema=schema, header=True, mode="PERMISSIVE")
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.csv)?$", 1)
-    return df.select(name.alias("snapshot"), *OBSERVATION_COLUMNS)
+    places = [f"c{i}" for i in range(len(OBSERVATION_COLUMNS) + 1)]
+    schema = ", ".join(f"{c} string" for c in [*places, "snapshot"])
+    raw = spark.read.csv(folder, schema=schema, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = raw.select("snapshot", F.col("_metadata.file_path").alias("file"), F.array(*[F.nullif(F.col(c), F.lit("")) for c in places]).alias("fields"))
+    is_header = F.array_contains("fields", "distance_km")
+    # One row per file, which the planner broadcasts if it is small.
+    headers = rows.where(is_header).select("file", F.array_compact("fields").alias("header")).dropDuplicates(["file"])
+    records = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file", "left")
+    text = {c: F.get("fields", F.nullif(F.array_position("header", c), F.lit(0)).cast("int") - 1) for c in OBSERVATION_COLUMNS}
+    value = {c: text[c].try_cast(OBSERVATION_TYPES[c]) for c in OBSERVATION_COLUMNS}
+    unread = F.col("header").isNull() | F.exists(F.slice("fields", F.size("header") + 1, len(places)), lambda field: field.isNotNull())
+    for c in OBSERVATION_COLUMNS:
+        unread = unread | (text[c].isNotNull() & value[c].isNull())
+    read = records.where(~unread).select("snapshot", *[value[c].alias(c) for c in OBSERVATION_COLUMNS])
+    return read, records.where(unread).select("snapshot", "fields")
 
 
 def merge_observations(observations: DataFrame) -> DataFrame:

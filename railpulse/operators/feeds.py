@@ -24,6 +24,7 @@ from railpulse.config import (
 )
 from railpulse.functions import bottleneck_flag, departure_delay_minutes, floor_minutes, hour_as_written, peak_flag, weekday_monday0
 from railpulse.operators.common import broadcast_checked, interval_micros, micros_between, spread_for_parsing
+from railpulse.operators.stats import exact_percentiles
 from railpulse.sources.payloads import (
     departure_body_malformed,
     extract_xml_delay,
@@ -70,7 +71,7 @@ def provider_readings(payloads: DataFrame) -> DataFrame:
 def payload_readings(payloads: DataFrame) -> DataFrame:
     """Per status-200 payload its reading, null when it has none (a narrow, per-row step)."""
     reading = F.when(F.col("provider") == "iris", first_timetable_delay(parse_timetable_body("body"))).otherwise(
-        floor_minutes(F.try_element_at(parse_departure_body("body")["departures"], F.lit(1))["delay"])
+        floor_minutes(F.try_element_at(parse_departure_body("body")["body"]["departures"], F.lit(1))["delay"])
     )
     ok = spread_for_parsing(payloads.filter(F.col("status") == 200))
     return ok.select("station", "poll_id", "provider", "payload_id", "polled_at", reading.alias("reading"))
@@ -262,6 +263,24 @@ def unknown_station_report(payloads: DataFrame, stations: DataFrame) -> DataFram
     )
 
 
+def landing_latency(payloads: DataFrame, late_after: str = "10 minutes") -> DataFrame:
+    """Time from poll to landing in seconds per provider and hour of day, to size the streaming watermark.
+
+    ``p50``, ``p90`` and ``p99`` are latencies that occur; ``late_share`` is the share above ``late_after``.
+    """
+    group = ["provider", "polled_hour"]
+    once = payloads.select("payload_id", "provider", "polled_at", "landed_at").dropDuplicates(["payload_id"])
+    latency = once.select("provider", F.hour("polled_at").alias("polled_hour"), micros_between("polled_at", "landed_at").alias("micros"))
+    whole = latency.groupBy(*group).agg(
+        F.count("*").alias("payloads"),
+        (F.max("micros") / 1e6).alias("max_latency"),
+        (F.count_if(F.col("micros") > interval_micros(late_after)) / F.count("*")).alias("late_share"),
+    )
+    shares = exact_percentiles(latency, "micros", [0.5, 0.9, 0.99], group, interpolate=False)
+    percentiles = [(F.col(f"p{i}") / 1e6).alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
+    return whole.join(shares, group).select(*group, "payloads", *percentiles, "max_latency", "late_share")
+
+
 def payload_quality_report(payloads: DataFrame, late_after: str = "10 minutes") -> DataFrame:
     """Volumes, duplicates, empty, unparseable, departure-less and late payloads per (provider, status)."""
     body = F.col("body")
@@ -271,7 +290,7 @@ def payload_quality_report(payloads: DataFrame, late_after: str = "10 minutes")
     is_xml = F.col("provider") == "iris"
     malformed = F.when(is_xml, timetable_malformed(xml_p)).otherwise(departure_body_malformed(json_p))
     no_deps = F.when(is_xml, F.coalesce(F.size(xml_p["s"]), F.lit(0)) == 0).otherwise(
-        F.coalesce(F.size(json_p["departures"]), F.lit(0)) == 0
+        F.coalesce(F.size(json_p["body"]["departures"]), F.lit(0)) == 0
     )
     late = micros_between("polled_at", "landed_at") > F.lit(interval_micros(late_after))
     flags = spread_for_parsing(payloads).select(

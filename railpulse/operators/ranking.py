@@ -1,4 +1,4 @@
-"""Order-based operators that stay distributed: top-k per group and global positions."""
+"""Order-based operators that stay distributed: top-k per group, global positions and running sums."""
 
 from __future__ import annotations
 
@@ -42,3 +42,25 @@ def global_positions(df: DataFrame, order_cols, partitions: int | None = None, p
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_pid", "_off")
     return ordered.join(F.broadcast(offsets), "_pid").withColumn(position_col, (F.col("_off") + local + 1).cast("bigint")).drop("_pid", "_mid", "_off")
+
+
+def running_sums(df: DataFrame, group_cols, order_col: str, values, partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_so_far``: the sum of each value over the group's rows up to and including this one.
+
+    Rows are range-partitioned by group and order, and stored to fix the boundaries. Each
+    stretch of a group is summed on its own and then shifted by the stretches before it, so a
+    group with most of the rows is spread over many tasks. ``order_col`` must be unique within a
+    group, and the group columns must not be null.
+    """
+    from railpulse.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    g = list(group_cols)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *g, order_col).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(*g, "_part").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    shifts = sums.select(*g, "_part", *[F.coalesce(F.sum(f"_{v}").over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    so_far = Window.partitionBy(*g, "_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.select("*", *[F.sum(v).over(so_far).alias(f"{v}_so_far") for v in values]).join(shifts, [*g, "_part"])
+    return summed.withColumns({f"{v}_so_far": F.col(f"{v}_so_far") + F.col(f"_{v}") for v in values}).drop("_part", *[f"_{v}" for v in values])

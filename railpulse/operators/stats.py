@@ -1,8 +1,8 @@
 """Delay statistics over training observations and the stored delay table.
 
 Exact medians and quartiles bracket each target rank with a ``percentile_approx`` sketch and
-rank only the rows inside the bracket (:func:`exact_percentiles`), so memory stays bounded for
-any group size. Approximate quantiles use the sketches alone.
+rank only the distinct values inside the bracket (:func:`exact_percentiles`), so memory stays
+bounded for any group size. Approximate quantiles use the sketches alone.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railpulse.config import ON_TIME_MINUTES
 from railpulse.operators.common import nan_to_null
+from railpulse.operators.ranking import running_sums
 
 NUMERIC_OBSERVATION_COLUMNS = ("distance_km", "time_of_day", "day_of_week", "is_peak_hour", "is_cologne_bottleneck", "delay_minutes")
 
@@ -20,59 +21,56 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.when(a.isNull() | b.isNull() | (b == 0), F.lit(None).cast("double")).otherwise(a / b)
 
 
-def exact_percentiles(df: DataFrame, value: str, quantiles, group_cols=(), prefix: str = "p", accuracy: int = 100_000) -> DataFrame:
-    """Exact interpolated percentiles of ``value`` per group (position ``q * (n - 1)``).
+def exact_percentiles(
+    df: DataFrame, value: str, quantiles, group_cols=(), prefix: str = "p", accuracy: int = 100_000, interpolate: bool = True
+) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated at position ``q * (n - 1)``.
 
-    Memory stays bounded however large or skewed a group is:
+    Without ``interpolate``, the smallest value that at least a share ``q`` of the rows does not exceed.
+    Memory stays bounded however large, skewed or tied a group is:
 
     1. One aggregate gives each group's count and a ``percentile_approx`` sketch, whose rank
        error is at most ``n / accuracy``; sketch values three error widths either side of each
-       quantile bracket the two order statistics that the interpolation needs. A group of at
-       most ``accuracy`` rows is small enough to use whole as its bracket.
-    2. A second pass counts the rows below each bracket and keeps only the rows inside it
-       (about ``6 n / accuracy`` per quantile).
-    3. Those few rows are ranked per group and quantile; adding the count below gives their
-       exact positions, and the two values around ``q * (n - 1)`` are interpolated.
+       quantile bracket the wanted order statistics. A group of at most ``accuracy`` rows is
+       small enough to use whole as its bracket.
+    2. Rows are reduced to distinct values with counts before the shuffle, so ties cost one row.
+    3. Counts below the bracket are summed; only the values inside it are ranked, at most about
+       ``6 n / accuracy`` per quantile.
 
     Returns the group columns plus one column per quantile named ``f"{prefix}{i}"``.
     """
     g = list(group_cols)
     qs = [float(q) for q in quantiles]
+    k = len(qs)
     eps = 3.0 / accuracy
     probes = [max(0.0, q - eps) for q in qs] + [min(1.0, q + eps) for q in qs]
     v = df.filter(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
+    counts = v.groupBy(*g, "_v").agg(F.count("*").alias("_c"))
     sketch = v.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_b"))
-    k = len(qs)
-    bounds = sketch.select(
-        *g,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        F.lit(q).alias("q"),
-                        F.when(F.col("_n") <= accuracy, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias("lo"),
-                        F.when(F.col("_n") <= accuracy, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias("hi"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
-            )
-        ).alias("b"),
-    ).select(*g, "_n", "b.*")
-    # One row per group and quantile: small next to the data, so it is joined to every row.
-    tagged = _join_null_safe(v, bounds, g) if g else v.crossJoin(bounds)
-    below = tagged.groupBy(*g, "i").agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
+    whole = F.col("_n") <= accuracy
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(q).alias("q"),
+            F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias("lo"),
+            F.when(whole, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias("hi"),
+        )
+        for i, q in enumerate(qs)
+    ]
+    bounds = sketch.select(*g, "_n", F.explode(F.array(*brackets)).alias("b")).select(*g, "_n", "b.*")
+    # One row per group and quantile: small next to the data, so it is joined to every value.
+    tagged = _join_null_safe(counts, bounds, g) if g else counts.crossJoin(bounds)
+    below = tagged.groupBy(*g, "i").agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("_below"))
     inside = tagged.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    w = Window.partitionBy(*g, "i").orderBy("_v")
-    ranked = _join_null_safe(inside.withColumn("_k", F.row_number().over(w)), below, [*g, "i"])
-    pos = F.col("q") * (F.col("_n") - 1)
-    ranked = ranked.withColumn("_rank", F.col("_below") + F.col("_k") - 1).withColumn("_pos", pos)
-    lo_rank, hi_rank = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
-    picked = ranked.filter((F.col("_rank") == lo_rank) | (F.col("_rank") == hi_rank)).groupBy(*g, "i").agg(
-        F.max(F.when(F.col("_rank") == lo_rank, F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == hi_rank, F.col("_v"))).alias("_v1"),
-        F.first("_pos").alias("_pos"),
+    w = Window.partitionBy(*g, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _join_null_safe(inside.withColumn("_k", F.sum("_c").over(w)), below, [*g, "i"])
+    # Rounding keeps q * n = 27.000000000000004 from moving to the next value.
+    pos = F.col("q") * (F.col("_n") - 1) if interpolate else F.greatest(F.ceil(F.round(F.col("q") * F.col("_n"), 6)) - 1, F.lit(0)).cast("double")
+    last = F.col("_below") + F.col("_k") - 1
+    ranked = ranked.withColumn("_last", last).withColumn("_first", last - F.col("_c") + 1).withColumn("_pos", pos)
+    low, high = (rank.between(F.col("_first"), F.col("_last")) for rank in (F.floor("_pos"), F.ceil("_pos")))
+    picked = ranked.filter(low | high).groupBy(*g, "i").agg(
+        F.max(F.when(low, F.col("_v"))).alias("_v0"), F.max(F.when(high, F.col("_v"))).alias("_v1"), F.first("_pos").alias("_pos")
     )
     frac = F.col("_pos") - F.floor(F.col("_pos"))
     value_at = F.when(frac == 0, F.col("_v0")).otherwise(F.col("_v0") + frac * (F.col("_v1") - F.col("_v0")))
@@ -80,9 +78,7 @@ def exact_percentiles(df: DataFrame, value: str, quantiles, group_cols=(), prefi
     if not g:
         per = per.withColumn("_all", F.lit(1))
     wide = per.groupBy(*(g or ["_all"])).pivot("i", list(range(k))).agg(F.first("_x"))
-    out = wide.select(*g, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(k)])
-    groups = v.select(*g).distinct() if g else None
-    return _join_null_safe(groups, out, g, "left") if g else out
+    return wide.select(*g, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(k)])
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -287,3 +283,52 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx(d, [0.5, 0.9, 0.99], accuracy).alias("q"),
     )
     return q.select("station_id", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def station_punctuality_trend(delays: DataFrame, stations: DataFrame, on_time_minutes: float = ON_TIME_MINUTES) -> DataFrame:
+    """On-time percentage and mean delay per station and week (from Monday), with the station's trend.
+
+    ``on_time_slope`` is the least-squares slope of the weekly percentage over the week number, in
+    points per week; negative means getting worse. It is null for a station with a single week.
+    """
+    d = F.col("delay_minutes")
+    known = delays.filter(F.col("station_id").isNotNull() & F.col("api_timestamp").isNotNull() & d.isNotNull())
+    weekly = known.groupBy("station_id", F.trunc(F.to_date("api_timestamp"), "week").alias("week_start")).agg(
+        F.count("*").alias("rows"), (100.0 * F.count_if(d <= on_time_minutes) / F.count("*")).alias("on_time_pct"), F.avg(d.cast("double")).alias("mean_delay")
+    )
+    # A station has one row per week here, so its window stays small.
+    station = Window.partitionBy("station_id")
+    week = F.date_diff("week_start", F.lit("1970-01-05").cast("date")) / 7
+    slope = F.regr_slope(F.col("on_time_pct"), week).over(station)
+    trend = F.when(F.count("*").over(station) > 1, F.when(F.abs(slope) < 1e-9, 0.0).otherwise(slope))
+    names = stations.groupBy(F.col("id").alias("station_id")).agg(F.min("name").alias("name"))
+    return weekly.withColumn("on_time_slope", trend).join(names, "station_id", "left").select(
+        "station_id", "week_start", "name", "rows", "on_time_pct", "mean_delay", "on_time_slope"
+    )
+
+
+def synthetic_delay_gap(observations: DataFrame, delays: DataFrame) -> DataFrame:
+    """How far synthetic delays are from stored real ones, per peak and bottleneck flag.
+
+    ``gap`` is the largest difference between the two cumulative distributions: 0 for equal ones, 1
+    for ones that don't overlap, null if a side has no rows. Both sides are reduced to counts per
+    delay value; the running counts are spread over ranges of values, as there are only four groups.
+    """
+    flags = ["is_peak_hour", "is_cologne_bottleneck"]
+
+    def side(rows: DataFrame, synthetic: int) -> DataFrame:
+        return rows.select(*[F.col(c).cast("int").alias(c) for c in flags], F.col("delay_minutes").cast("double").alias("d"), F.lit(synthetic).alias("synthetic"))
+
+    real = delays.filter(F.col("source").isNull() | (F.col("source") == "real"))
+    both = side(observations.filter(F.col("source") == "synthetic"), 1).unionByName(side(real, 0))
+    usable = both.filter(F.col("d").isNotNull() & ~F.isnan("d") & F.col(flags[0]).isin(0, 1) & F.col(flags[1]).isin(0, 1))
+    values = usable.groupBy(*flags, "d").agg(F.count_if(F.col("synthetic") == 1).alias("s"), F.count_if(F.col("synthetic") == 0).alias("r"))
+    totals = usable.groupBy(*flags).agg(
+        F.count_if(F.col("synthetic") == 1).alias("synthetic_rows"),
+        F.count_if(F.col("synthetic") == 0).alias("real_rows"),
+        F.avg(F.when(F.col("synthetic") == 1, F.col("d"))).alias("synthetic_mean"),
+        F.avg(F.when(F.col("synthetic") == 0, F.col("d"))).alias("real_mean"),
+    )
+    running = running_sums(values, flags, "d", ["s", "r"]).join(F.broadcast(totals), flags)
+    apart = F.abs(F.try_divide("s_so_far", "synthetic_rows") - F.try_divide("r_so_far", "real_rows"))
+    return running.groupBy(*flags, "synthetic_rows", "real_rows", "synthetic_mean", "real_mean").agg(F.max(apart).alias("gap"))

@@ -136,3 +136,16 @@ def validate_delay_store(delays: DataFrame, stations: DataFrame) -> DataFrame:
 def violation_counts(violations: DataFrame) -> DataFrame:
     """Rows breaking each rule, per table."""
     return violations.select("table_name", F.explode("violations").alias("rule")).groupBy("table_name", "rule").agg(F.count("*").alias("rows"))
+
+
+def without_stations(stations: DataFrame, delays: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both tables without the stations whose ``id`` is in ``ids``, and the removed stations.
+
+    Returns ``(stations, delays, removed)``; ``removed`` has each station's number of removed
+    delays. Delays without a station, or of one that the dimension does not know, stay.
+    """
+    gone = stations.join(ids.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("station_id"), "name")
+    counts = delays.join(gone, "station_id", "left_semi").groupBy("station_id").agg(F.count("*").alias("removed_delays"))
+    removed = gone.join(counts, "station_id", "left").select("station_id", "name", F.coalesce("removed_delays", F.lit(0)).alias("removed_delays"))
+    kept_stations = stations.join(gone, stations["id"] == gone["station_id"], "left_anti")
+    return kept_stations, delays.join(gone, "station_id", "left_anti").select(*delays.columns), removed

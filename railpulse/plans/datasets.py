@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse.operators import datasets as ops
 from railpulse.operators import feeds as feed_ops
+from railpulse.session import scratch_path
 from railpulse.sources.tables import read_table
 
 
@@ -19,6 +22,18 @@ def merge_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.merge_observations(read_table(spark, base_dir, "observations"))
 
 
+def load_training_csvs(spark: SparkSession, csv_dir: str, fresh: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Freshly collected observations if there are any, otherwise the snapshots kept as CSV files.
+
+    Records that can't be read are written to ``unread`` below ``out_dir`` or a fresh folder.
+    """
+    if fresh is not None and not fresh.isEmpty():
+        return fresh
+    read, unread = ops.read_snapshot_csvs(spark, csv_dir)
+    unread.write.mode("overwrite").parquet(os.path.join(out_dir or scratch_path(spark, "training_csvs"), "unread"))
+    return read
+
+
 def real_quota(spark: SparkSession, base_dir: str, n_samples: int = 1000, real_ratio: float = 0.3) -> DataFrame:
     """The allowed number of fused real observations, earliest polls first."""
     fused = feed_ops.fused_observations(read_table(spark, base_dir, "departure_payloads"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.operators import connections
 from railpulse.operators import feeds as ops
 from railpulse.sources import payloads as parse
 from railpulse.sources.tables import read_table
@@ -132,6 +133,16 @@ def payload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.payload_quality_report(_payloads(spark, base_dir))
 
 
+def provider_landing_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of the time from poll to landing per provider and hour."""
+    return ops.landing_latency(_payloads(spark, base_dir))
+
+
+def connections_to_hold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures that passengers of a heavily delayed arrival would miss."""
+    return connections.connections_to_hold(_payloads(spark, base_dir))
+
+
 def provider_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage and mean deviation from the fused value per provider."""
     p = _payloads(spark, base_dir)
@@ -278,3 +289,14 @@ SELECT p.station, p.polls::BIGINT AS polls, coalesce(s.served, 0)::BIGINT AS ser
 FROM polls p LEFT JOIN served s ON s.station = p.station LEFT JOIN failed f ON f.station = p.station
 """
 )
+
+PROVIDER_LANDING_LATENCY_SQL = """
+WITH p AS (
+  SELECT payload_id, any_value(provider) AS provider, hour(any_value(polled_at))::INT AS polled_hour,
+         (epoch_us(any_value(landed_at)) - epoch_us(any_value(polled_at))) / 1e6 AS latency
+  FROM departure_payloads GROUP BY payload_id
+)
+SELECT provider, polled_hour, count(*)::BIGINT AS payloads, quantile_disc(latency, 0.5) AS p50, quantile_disc(latency, 0.9) AS p90,
+       quantile_disc(latency, 0.99) AS p99, max(latency) AS max_latency, count(*) FILTER (latency > 600) / count(*) AS late_share
+FROM p GROUP BY ALL
+"""

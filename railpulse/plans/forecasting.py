@@ -1,7 +1,7 @@
 """Ensemble jobs: training, single-member fits, forecasting, persistence, refresh and run series.
 
-A trained ensemble is remembered per session, table folder and seed, so the jobs that score
-with it (forecast, fallback scoring, round trip) fit it once per session.
+A trained ensemble is remembered per session, input files and seed, so the jobs that score
+with it (forecast, fallback scoring, round trip) fit it once until the files change.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from railpulse.operators import feeds as feed_ops
 from railpulse.operators import journeys
 from railpulse.plans.experiments import REGIONAL_ROUTE_RULES
 from railpulse.session import scratch_path
-from railpulse.sources.paths import child_names, has_rows
-from railpulse.sources.tables import read_table
+from railpulse.sources.paths import child_names, file_versions, has_rows
+from railpulse.sources.tables import read_table, table_path
 
 _TRAINED: dict = {}
 _LOCK = threading.Lock()
@@ -44,7 +44,10 @@ def refreshed_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, base_dir: str, seed: int = 42, refreshed: bool = False) -> TrainingResult:
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), seed, refreshed)
+    """The ensemble of a table folder, fitted anew when the files it learns from have changed."""
+    tables = ["observations", "departure_payloads"] if refreshed else ["observations"]
+    files = tuple(file for name in tables for file in file_versions(spark, table_path(base_dir, name)))
+    key = (spark.sparkContext.applicationId, files, seed, refreshed)
     with _LOCK:
         hit = _TRAINED.get(key)
     if hit is not None:
@@ -52,6 +55,7 @@ def trained(spark: SparkSession, base_dir: str, seed: int = 42, refreshed: bool
     data = refreshed_training_set(spark, base_dir) if refreshed else training_set(spark, base_dir)
     prepared = prepare_training_frame(data, seed)
     result = fit_delay_ensemble(prepared, seed)
+    prepared.unpersist()
     with _LOCK:
         _TRAINED[key] = result
     return result
@@ -132,6 +136,22 @@ def forecast_journeys(spark: SparkSession, base_dir: str, seed: int = 42) -> Dat
     return score_journeys(trained(spark, base_dir, seed).ensemble, journey_features(spark, base_dir))
 
 
+def forecast_residuals(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Each journey forecast beside the delays later stored for its station and hour.
+
+    The residuals and, in ``accuracy``, their mean and mean size over all requests with
+    departures are written to ``out_dir`` or a fresh folder.
+    """
+    root = out_dir or scratch_path(spark, "residuals")
+    requests, delays, stations = (read_table(spark, base_dir, name) for name in ("forecast_requests", "real_delays", "stations"))
+    found = journeys.forecast_residuals(requests, forecast_journeys(spark, base_dir, seed), delays, stations)
+    found.write.mode("overwrite").parquet(os.path.join(root, "requests"))
+    stored = spark.read.parquet(os.path.join(root, "requests"))
+    accuracy = stored.agg(F.count("residual").alias("requests"), F.avg("residual").alias("mean_residual"), F.avg(F.abs("residual")).alias("mean_absolute_residual"))
+    accuracy.write.mode("overwrite").parquet(os.path.join(root, "accuracy"))
+    return stored
+
+
 def score_with_fallback(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Score with the saved forest alone, or the saved ridge member when the forest cannot be loaded."""
     target = model_dir or scratch_path(spark, "models", "delay_ensemble")
@@ -167,7 +187,9 @@ def refresh_delay_ensemble(spark: SparkSession, base_dir: str, store_dir: str |
     merged_path = os.path.join(root, "training_set")
     refreshed_training_set(spark, base_dir).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
-    result = fit_delay_ensemble(prepare_training_frame(merged, seed), seed)
+    prepared = prepare_training_frame(merged, seed)
+    result = fit_delay_ensemble(prepared, seed)
+    prepared.unpersist()
     versions = os.path.join(root, "models")
     latest = max((int(name[1:]) for name in child_names(spark, versions) if name[1:].isdigit()), default=0)
     result.ensemble.save(os.path.join(versions, f"v{latest + 1}"))

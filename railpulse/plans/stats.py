@@ -33,6 +33,16 @@ def punctuality_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.punctuality_kpis(read_table(spark, base_dir, "real_delays"))
 
 
+def station_punctuality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly punctuality per station, with the trend that shows which stations get worse."""
+    return ops.station_punctuality_trend(read_table(spark, base_dir, "real_delays"), read_table(spark, base_dir, "stations"))
+
+
+def synthetic_delay_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the synthetic delays that models learn from are from stored real ones."""
+    return ops.synthetic_delay_gap(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "real_delays"))
+
+
 def delay_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean delay per station in 15-minute windows."""
     return ops.delay_history(read_table(spark, base_dir, "real_delays"))
@@ -171,3 +181,33 @@ SELECT station_id, rank, id, delay_minutes, api_timestamp FROM (
   FROM real_delays WHERE delay_minutes IS NOT NULL
 ) WHERE rank <= 5
 """
+
+STATION_PUNCTUALITY_TREND_SQL = """
+WITH w AS (
+  SELECT station_id, date_trunc('week', api_timestamp)::DATE AS week_start, count(*)::BIGINT AS rows,
+         100.0 * count(*) FILTER (delay_minutes <= 5) / count(*) AS on_time_pct, avg(delay_minutes::DOUBLE) AS mean_delay
+  FROM real_delays WHERE station_id IS NOT NULL AND api_timestamp IS NOT NULL AND delay_minutes IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT station_id, count(*) AS weeks, regr_slope(on_time_pct, date_diff('day', DATE '2026-01-05', week_start) / 7) AS slope FROM w GROUP BY station_id
+)
+SELECT station_id, week_start, name, rows, on_time_pct, mean_delay,
+       CASE WHEN weeks > 1 THEN CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END END AS on_time_slope
+FROM w JOIN t USING (station_id) LEFT JOIN stations s ON s.id = station_id
+"""
+
+SYNTHETIC_DELAY_GAP_SQL = """
+WITH b AS (
+  SELECT is_peak_hour, is_cologne_bottleneck, delay_minutes AS d, 1 AS syn FROM observations WHERE source = 'synthetic'
+  UNION ALL
+  SELECT is_peak_hour::INT, is_cologne_bottleneck::INT, delay_minutes::DOUBLE, 0 FROM real_delays WHERE source IS NULL OR source = 'real'
+), u AS (
+  SELECT * FROM b WHERE d IS NOT NULL AND NOT isnan(d) AND d::VARCHAR != 'nan' AND is_peak_hour IN (0, 1) AND is_cologne_bottleneck IN (0, 1)
+), c AS (
+  SELECT *, sum(syn) OVER (w ORDER BY d) AS s, sum(1 - syn) OVER (w ORDER BY d) AS r, sum(syn) OVER w AS ns, sum(1 - syn) OVER w AS nr
+  FROM u WINDOW w AS (PARTITION BY is_peak_hour, is_cologne_bottleneck)
+)
+SELECT is_peak_hour, is_cologne_bottleneck, max(ns)::BIGINT AS synthetic_rows, max(nr)::BIGINT AS real_rows,
+       avg(d) FILTER (syn = 1) AS synthetic_mean, avg(d) FILTER (syn = 0) AS real_mean,
+       CASE WHEN max(ns) > 0 AND max(nr) > 0 THEN max(abs(s / ns - r / nr)) END AS gap
+FROM c GROUP BY ALL
+"""

@@ -36,6 +36,25 @@ def validate_delay_store(spark: SparkSession, base_dir: str, out_dir: str | None
     return result
 
 
+def remove_stations(spark: SparkSession, base_dir: str, ids: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Remove stations (``ids`` has their ``id``) together with their stored delays.
+
+    By default, stations without an EVA number go, as no timetable can name them. Both tables are
+    written anew into one fresh folder, ``out_dir`` if given, and the stored ones are never
+    touched, so a failed run leaves them as they were. The result lists the removed stations.
+    """
+    import os
+
+    from railpulse.session import scratch_path
+
+    stations, delays = read_table(spark, base_dir, "stations"), read_table(spark, base_dir, "real_delays")
+    kept_stations, kept_delays, removed = ops.without_stations(stations, delays, stations.where("eva is null") if ids is None else ids)
+    root = out_dir or scratch_path(spark, "without_stations")
+    kept_delays.write.parquet(os.path.join(root, "real_delays.parquet"))
+    kept_stations.write.parquet(os.path.join(root, "stations.parquet"))
+    return removed
+
+
 def dedupe_delay_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored delays with repeated inserts removed, earliest insert kept."""
     return ops.dedupe_delay_store(read_table(spark, base_dir, "real_delays"))
@@ -110,3 +129,8 @@ SELECT * FROM d WHERE len(violations) > 0
 UNION ALL
 SELECT * FROM s WHERE len(violations) > 0
 """
+
+REMOVE_STATIONS_SQL = """
+SELECT s.id AS station_id, s.name, count(r.id)::BIGINT AS removed_delays
+FROM stations s LEFT JOIN real_delays r ON r.station_id = s.id WHERE s.eva IS NULL GROUP BY s.id, s.name
+"""

@@ -17,3 +17,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table at ``path`` has any file."""
     return any(name.endswith(".parquet") for name in child_names(spark, path))
+
+
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of a file, or of the files directly in a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in found)

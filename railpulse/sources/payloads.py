@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEPARTURE = "struct<delay:bigint,delayInMinutes:double,when:string,direction:string,line:struct<name:string>>"
-DEPARTURE_ENVELOPE = f"struct<departures:array<{DEPARTURE}>,_corrupt_record:string>"
+DEPARTURE_ENVELOPE = f"struct<body:struct<departures:array<{DEPARTURE}>>,_corrupt_record:string>"
 STATION_HIT = "struct<id:string,name:string,location:struct<latitude:double,longitude:double>>"
 STATION_HITS_ENVELOPE = f"struct<hits:array<{STATION_HIT}>,_corrupt_record:string>"
 TIMETABLE = "struct<s:array<struct<ar:array<struct<_tl:string>>>>,_corrupt_record:string>"
@@ -29,27 +29,27 @@ def trimmed_body(body: str | Column = "body") -> Column:
 
 
 def parse_departure_body(body: str | Column = "body") -> Column:
-    """Struct ``(departures, _corrupt_record)`` of a departure-board JSON body.
+    """Struct ``(body.departures, _corrupt_record)`` of a departure-board JSON body.
 
-    A body starting with ``{`` is an envelope with a top-level ``departures`` array; one
-    starting with ``[`` is the array itself (wrapped before parsing so both share a schema).
-    Any other body gives null.
+    A body starting with ``[`` is the array of departures itself; any other is an object with a
+    top-level ``departures`` array. Both are put into one more object before parsing, so they share
+    a schema and text behind the body breaks the parse instead of being ignored.
     """
     t = trimmed_body(body)
-    first = F.substring(t, 1, 1)
-    envelope = F.from_json(t, DEPARTURE_ENVELOPE, _CORRUPT)
-    bare = F.from_json(F.concat(F.lit('{"departures":'), t, F.lit("}")), DEPARTURE_ENVELOPE, _CORRUPT)
-    return F.when(first == "{", envelope).when(first == "[", bare)
+    bare = F.concat(F.lit('{"body":{"departures":'), t, F.lit("}}"))
+    wrapped = F.concat(F.lit('{"body":'), t, F.lit("}"))
+    return F.from_json(F.when(F.substring(t, 1, 1) == "[", bare).otherwise(wrapped), DEPARTURE_ENVELOPE, _CORRUPT)
 
 
 def departure_body_malformed(parsed: Column) -> Column:
-    """True when a departure body is not usable JSON: no envelope, or corrupt with no array."""
-    return parsed.isNull() | (parsed["_corrupt_record"].isNotNull() & parsed["departures"].isNull())
+    """True when a departure body is not well-formed JSON, whatever it holds."""
+    corrupt = parsed["_corrupt_record"]
+    return parsed.isNull() | (corrupt.isNotNull() & parsed["body"]["departures"].isNull() & F.try_parse_json(corrupt).isNull())
 
 
-def parse_timetable_body(body: str | Column = "body") -> Column:
-    """Struct of the ``s``/``ar`` elements of an IRIS timetable XML body."""
-    return F.from_xml(trimmed_body(body), TIMETABLE, _CORRUPT)
+def parse_timetable_body(body: str | Column = "body", schema: str = TIMETABLE) -> Column:
+    """Struct of the ``s`` elements of an IRIS timetable XML body, by default with their ``ar`` delays."""
+    return F.from_xml(trimmed_body(body), schema, _CORRUPT)
 
 
 def timetable_malformed(parsed: Column) -> Column:
@@ -98,7 +98,7 @@ def explode_departures(parsed: DataFrame) -> DataFrame:
     Columns: payload_id, provider, station, poll_id, polled_at, pos (0-based), delay (seconds),
     delay_in_minutes, when_text, direction, line.
     """
-    rows = parsed.select("payload_id", "provider", "station", "poll_id", "polled_at", F.posexplode(F.col("p.departures"))).select(
+    rows = parsed.select("payload_id", "provider", "station", "poll_id", "polled_at", F.posexplode(F.col("p.body.departures"))).select(
         "payload_id",
         "provider",
         "station",

@@ -82,3 +82,23 @@ def test_top_k_with_hot_group(spark):
     got = top_k_per_group(df, ["g"], order, 5, salt_col="id")
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("int")).filter("rank <= 5")
     assert same_rows(got, want.select(*got.columns))
+
+
+def test_csv_snapshots_of_different_age(spark, tmp_path):
+    from railpulse.plans.datasets import load_training_csvs
+
+    # Files made up for the test: six columns in another order, then all eight with a broken record.
+    files = {
+        "old": "time_of_day,distance_km,day_of_week,is_peak_hour,is_cologne_bottleneck,delay_minutes\n7,12.5,1,1,0,\n",
+        "new": "distance_km,time_of_day,day_of_week,is_peak_hour,is_cologne_bottleneck,delay_minutes,source,timestamp\n"
+        '1.25,8,2,0,1,3.5," a ""b"",\r\nc ",2026-03-01 10:00:00.123456\nfar,8,2,0,1,3.5,real,\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "csv" / f"snapshot={name}").mkdir(parents=True)
+        (tmp_path / "csv" / f"snapshot={name}" / "part.csv").write_bytes(text.encode())
+    got = {r.snapshot: r for r in load_training_csvs(spark, str(tmp_path / "csv"), out_dir=str(tmp_path / "out")).collect()}
+    assert (got["old"].distance_km, got["old"].time_of_day, got["old"].delay_minutes, got["old"].source) == (12.5, 7, None, None)
+    assert got["new"].source == ' a "b",\r\nc ' and got["new"].timestamp.microsecond == 123456
+    assert [r.fields[0] for r in spark.read.parquet(str(tmp_path / "out" / "unread")).collect()] == ["far"]
+    fresh = spark.createDataFrame([(1,)], "distance_km int")
+    assert load_training_csvs(spark, str(tmp_path / "csv"), fresh) is fresh

@@ -70,3 +70,10 @@ def test_station_responses(spark):
     assert hits == [(1, 0, "9000001", "X Hbf", 51.1), (1, 1, "9000002", "X Süd", None)]
     xml = [(x.response_id, x.name, x.eva, x.ds100) for x in parse.parse_station_xml(r).collect()]
     assert xml == [(4, "X & Y Hbf", "8000001", "EX")]
+
+
+def test_text_behind_a_body_is_refused(spark):
+    bodies = ['{"departures":[{"delay":60}]} trailing', '[{"delay":60}] trailing', "{'departures':[{'delay':60}]}", '{"departures":"none"}', '"closed"', '{"departures":[{"delay":60}]}']
+    rows = payloads(spark, [(i, "v6", "A", 200, body) for i, body in enumerate(bodies)])
+    assert [r.payload_id for r in parse.parse_departure_payloads(rows).collect()] == [6]
+    assert sorted(r.payload_id for r in parse.departure_rejects(rows).collect()) == [1, 2, 3]
