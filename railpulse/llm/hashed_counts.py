@@ -75,7 +75,7 @@ class CountFilter:
         """How many levels each key reaches, 0 if it was never entered."""
         block_bits = self.blocks.shape[1] * 8
         reached, open_keys = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for level in range(most):
+        for level in range(min(most, len(LEVELS))):
             asked = keys[open_keys]
             block = (asked >> np.uint64(56)).astype(np.int64)
             hit = np.ones(len(asked), bool)

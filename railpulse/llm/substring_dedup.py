@@ -17,10 +17,16 @@ from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired
 #: Stands for a missing identifier: such documents are later than all others.
 LAST = (1 << 63) - 1
 
-#: The windows of an anchor in more documents than this are dealt out one by one.
-COMMON = 1 << 12
+#: The runs of an anchor in fewer documents than this are sorted by one task, a few MB at most.
+COMMON = 1 << 16
 
-BATCH_BYTES = 4 << 20
+#: Windows in a run at most, so that long stretches of one character are cut into equal parts.
+LONGEST_RUN = 1 << 10
+
+#: Digests of runs whose bytes a task remembers to have sent.
+KEPT_DIGESTS = 1 << 20
+
+BATCH_BYTES = 1 << 20
 KEY_BYTES = "<u4"
 
 
@@ -66,7 +72,10 @@ def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     ends = np.cumsum(sizes) - length + 1
     text = text_of[starts]
     n_windows = np.minimum(np.append(starts[1:], len(data)), ends[text]) - starts
-    return anchors[starts], text, starts - (np.cumsum(sizes) - sizes)[text], n_windows
+    parts = -(-n_windows // LONGEST_RUN)
+    before = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_RUN
+    starts, text, n_windows = (np.repeat(x, parts) for x in (starts, text, n_windows))
+    return anchors[starts], text, starts + before - (np.cumsum(sizes) - sizes)[text], np.minimum(n_windows - before, LONGEST_RUN)
 
 
 def _split_key(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,29 +111,40 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": keys.view(np.int64), "n": n})[n > 1]
 
 
-def _segments(length: int, buckets: int, shared, common_level: int, with_bytes: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The runs whose anchor more than one document has, those of common anchors window by window."""
+def _segments(length: int, buckets: int, shards: int, shared, common_level: int, common: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The runs whose anchor more than one document has: either those of common anchors or all others.
+
+    The bytes of a run are sent once by each task, which remembers a bounded number of digests;
+    later runs with the same bytes go to the same shard and name the digest only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in small_batches(batches, BATCH_BYTES):
             texts = byte_texts(batch)
             anchors, text, start, n_windows = anchored_runs(texts, length)
             keys = _joined_key(*_split_key(anchors, buckets))
             level = shared.value.levels(keys, common_level)
-            n_pieces = np.where(level >= common_level, n_windows, level >= 2)
-            keys, text, start, n_windows, level = (np.repeat(x, n_pieces) for x in (keys, text, start, n_windows, level))
-            split = level >= common_level
-            start = start + np.where(split, np.arange(len(start)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces), 0)
-            size = np.where(split, 1, n_windows) + length - 1
+            wanted = level >= common_level if common else (level >= 2) & (level < common_level)
+            keys, text, start, size = keys[wanted], text[wanted], start[wanted], n_windows[wanted] + length - 1
             pieces = [texts[t][a : a + n] for t, a, n in zip(text.tolist(), start.tolist(), size.tolist())]
-            digest = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
-            keys = np.where(split, paired(digest, digest), keys)
+            digests = [xxhash.xxh3_64_intdigest(piece) for piece in pieces]
+            if len(sent) > KEPT_DIGESTS:
+                sent.clear()
+            for i, digest in enumerate(digests):
+                if digest in sent:
+                    pieces[i] = None
+                else:
+                    sent.add(digest)
             rows = pa.array(text)
-            columns = {"key": pa.array(keys.view(np.int64)), "digest": pa.array(digest.view(np.int64)), "doc": batch.column("doc").take(rows)}
-            if with_bytes:
-                columns["segment"] = pa.array(pieces, pa.binary())
-            else:
-                columns |= {"mark": batch.column("mark").take(rows), "start": pa.array(start)}
+            columns = {
+                "shard": pa.array((keys % np.uint64(shards)).astype(np.int64)),
+                "digest": pa.array(np.array(digests, np.uint64).view(np.int64)),
+                "doc": batch.column("doc").take(rows),
+                "mark": batch.column("mark").take(rows),
+                "start": pa.array(start.astype(np.int32)),
+                "segment": pa.array(pieces, pa.binary()),
+            }
             yield pa.record_batch(list(columns.values()), list(columns))
 
     return run
@@ -165,28 +185,64 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
             return rank[: len(data)]
 
 
-def _first_documents(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For the segments of one shard, stretches of windows with the first document that has them."""
+def _repeats(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For the runs of one shard, the stretches that lie in strings of earlier documents."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["segment"].map(len).to_numpy()
-        ranks = suffix_ranks(np.frombuffer(b"".join(rows["segment"]), np.uint8), length)
-        segment = np.repeat(np.arange(len(rows)), sizes)
+        doc, start = rows["doc"].to_numpy(), rows["start"].to_numpy()
+        digests, segment_of = np.unique(rows["digest"].to_numpy(), return_inverse=True)
+        with_bytes = np.flatnonzero(rows["segment"].notna())
+        sender = np.zeros(len(digests), np.int64)
+        sender[segment_of[with_bytes]] = with_bytes
+        segments = rows["segment"].to_numpy()[sender]
+        holder = np.full(len(digests), LAST)
+        np.minimum.at(holder, segment_of, doc)
+
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        ranks = suffix_ranks(np.frombuffer(b"".join(segments), np.uint8), length)
+        segment = np.repeat(np.arange(len(sizes)), sizes)
         offset = np.arange(len(segment)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         window = offset <= np.repeat(sizes, sizes) - length
         segment, offset, ranks = segment[window], offset[window], ranks[window]
         first = np.full(ranks.max() + 1, LAST)
-        np.minimum.at(first, ranks, rows["doc"].to_numpy()[segment])
+        np.minimum.at(first, ranks, holder[segment])
         first = first[ranks]
         new = np.ones(len(first), bool)
         new[1:] = (first[1:] != first[:-1]) | (segment[1:] != segment[:-1])
         at = np.flatnonzero(new)
-        found = rows.iloc[segment[at]]
-        return pd.DataFrame({"key": found["key"].to_numpy(), "digest": found["digest"].to_numpy(), "offset": offset[at], "n": np.diff(np.append(at, len(first))), "first": first[at]})
+        n = np.diff(np.append(at, len(first)))
+
+        # Each run takes over the stretches of its segment, which follow each other in ``at``.
+        n_stretches = np.bincount(segment[at], minlength=len(sizes))
+        taken = n_stretches[segment_of]
+        row = np.repeat(np.arange(len(rows)), taken)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+        stretch = (np.cumsum(n_stretches) - n_stretches)[segment_of[row]] + within
+        gone = first[at[stretch]] < doc[row]
+        row, stretch = row[gone], stretch[gone]
+        begin = start[row] + offset[at[stretch]]
+        return pd.DataFrame({"doc": doc[row], "mark": rows["mark"].to_numpy()[row], "start": begin, "end": begin + n[stretch] + length - 1})
 
     return run
 
 
+def _common_repeats(runs: DataFrame, length: int) -> DataFrame:
+    """What ``_repeats`` finds, for anchors in so many documents that one task can't hold their runs.
+
+    Runs with the same bytes are reduced to one before their windows are compared across tasks.
+    """
+    segments = runs.groupBy("shard", "digest").agg(F.min("doc").alias("doc"), F.first("segment", ignorenulls=True).alias("segment"))
+    offsets = F.sequence(F.lit(0), F.length("segment") - length)
+    window = F.transform(offsets, lambda i: F.struct(i.alias("offset"), F.substring(F.col("segment"), i + 1, F.lit(length)).alias("bytes")))
+    windows = segments.select("shard", "digest", "doc", F.explode(window).alias("window")).select("shard", "digest", "doc", "window.*")
+    firsts = windows.groupBy("bytes").agg(F.min("doc").alias("first"))
+    solved = windows.join(firsts, "bytes").groupBy("shard", "digest").agg(F.collect_list(F.struct("offset", "first")).alias("windows"))
+    gone = F.explode(F.filter("windows", lambda w: w["first"] < F.col("doc")))
+    found = runs.join(solved, ["shard", "digest"]).select("doc", "mark", "start", gone.alias("window"))
+    begin = F.col("start") + F.col("window.offset")
+    return found.select("doc", "mark", begin.alias("start"), (begin + length).alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, n_bytes, n_spans = [], [], []
@@ -205,14 +261,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *numbers, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", common: int = COMMON) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which an earlier document has too.
 
     Strings are compared as they are in the input, whatever else is removed. They are sharded by an anchor
     that depends on their bytes only, so equal strings meet in one shard. Anchors that one
-    document has are left out by a filter of bounded size, equal segments are reduced to their
-    first document before they are shuffled, and each shard sorts the suffixes of its segments.
-    Segments of common anchors are dealt out window by window, so that no shard grows with them.
+    document has are left out by a filter of bounded size, and each shard sorts the suffixes of
+    its segments once, however many documents have them. Anchors that ``common`` documents or
+    more have are compared by Spark's grouping instead, so that no shard grows with them.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept`` (the remaining bytes, which may begin or end within a character).
@@ -229,16 +285,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
 
     anchors = rows.select("text").mapInArrow(_anchors(length, buckets), "bucket long, anchors binary")
     shared = anchors.groupBy("bucket").applyInPandas(_shared, "key long, n long").checkpoint()
-    common_level = int(np.searchsorted(LEVELS, COMMON, side="right"))
-    known = spark.sparkContext.broadcast(CountFilter.build(shared, 4 * shared.count()))
-
-    segments = rows.select("doc", "text").mapInArrow(_segments(length, buckets, known, common_level, True), "key long, digest long, doc long, segment binary")
-    firsts = segments.groupBy("key", "digest").agg(F.min("doc").alias("doc"), F.first("segment").alias("segment"))
-    solved = firsts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").applyInPandas(_first_documents(length), "key long, digest long, offset long, n long, first long")
-
-    places = rows.mapInArrow(_segments(length, buckets, known, common_level, False), "key long, digest long, doc long, mark long, start long")
-    begin = F.col("start") + F.col("offset")
-    spans = places.join(solved, ["key", "digest"]).where("first < doc").select("doc", "mark", begin.alias("start"), (begin + F.col("n") + length - 1).alias("end"))
+    most = shared.agg(F.count("*").alias("n"), F.max("n").alias("most")).first()
+    known = spark.sparkContext.broadcast(CountFilter.build(shared, 4 * most.n))
+    has_common = (most.most or 0) >= common
+    # Without common anchors the level is out of reach, so no misread count can stray there.
+    common_level = int(np.searchsorted(LEVELS, common, side="right")) if has_common else len(LEVELS) + 1
+
+    def runs(of_common: bool) -> DataFrame:
+        found = _segments(length, buckets, shards, known, common_level, of_common)
+        return rows.mapInArrow(found, "shard long, digest long, doc long, mark long, start int, segment binary")
+
+    spans = runs(False).groupBy("shard").applyInPandas(_repeats(length), "doc long, mark long, start int, end int")
+    if has_common:
+        spans = spans.union(_common_repeats(runs(True), length))
     gone = spans.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("mark"))
     id_type = found.schema["doc_id"].dataType.simpleString()

@@ -66,7 +66,8 @@ def test_shared_lines(spark, corpus):
     assert remove_shared_lines(corpus).count() == corpus.count()
 
 
-def test_repeated_strings(corpus):
+@pytest.mark.parametrize("common", [2, 1 << 16])
+def test_repeated_strings(corpus, common):
     rows = [(LAST if i is None else i, t.encode()) for i, t in rows_of(corpus)]
     first = {}
     for i, t in rows:
@@ -79,7 +80,7 @@ def test_repeated_strings(corpus):
             if first[t[k : k + 50]] < i:
                 gone[k : k + 50] = True
         want[i, bytes(np.frombuffer(t, np.uint8)[~gone])] += 1
-    found = remove_repeated_strings(corpus).collect()
+    found = remove_repeated_strings(corpus, common=common).collect()
     assert Counter((LAST if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in found) == want
 
 
