@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,11 +112,15 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": keys.view(np.int64), "n": n})[n > 1]
 
 
+def _digests(pieces: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
+
+
 def _segments(length: int, buckets: int, shards: int, shared, common_level: int, common: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The runs whose anchor more than one document has: either those of common anchors or all others.
 
     The bytes of a run are sent once by each task, which remembers a bounded number of digests;
-    later runs with the same bytes go to the same shard and name the digest only.
+    later runs with the same bytes go to the same shard and name their digest instead.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,18 +133,20 @@ def _segments(length: int, buckets: int, shards: int, shared, common_level: int,
             wanted = level >= common_level if common else (level >= 2) & (level < common_level)
             keys, text, start, size = keys[wanted], text[wanted], start[wanted], n_windows[wanted] + length - 1
             pieces = [texts[t][a : a + n] for t, a, n in zip(text.tolist(), start.tolist(), size.tolist())]
-            digests = [xxhash.xxh3_64_intdigest(piece) for piece in pieces]
+            digests = _digests(pieces)
             if len(sent) > KEPT_DIGESTS:
                 sent.clear()
-            for i, digest in enumerate(digests):
+            for i, digest in enumerate(digests.tolist()):
                 if digest in sent:
                     pieces[i] = None
                 else:
                     sent.add(digest)
+                    if not common:  # the shard can tell it from the bytes
+                        digests[i] = 0
             rows = pa.array(text)
             columns = {
                 "shard": pa.array((keys % np.uint64(shards)).astype(np.int64)),
-                "digest": pa.array(np.array(digests, np.uint64).view(np.int64)),
+                "digest": pa.array(digests),
                 "doc": batch.column("doc").take(rows),
                 "mark": batch.column("mark").take(rows),
                 "start": pa.array(start.astype(np.int32)),
@@ -190,8 +197,10 @@ def _repeats(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         doc, start = rows["doc"].to_numpy(), rows["start"].to_numpy()
-        digests, segment_of = np.unique(rows["digest"].to_numpy(), return_inverse=True)
         with_bytes = np.flatnonzero(rows["segment"].notna())
+        digest = rows["digest"].to_numpy(copy=True)
+        digest[with_bytes] = _digests(rows["segment"].to_numpy()[with_bytes])
+        digests, segment_of = np.unique(digest, return_inverse=True)
         sender = np.zeros(len(digests), np.int64)
         sender[segment_of[with_bytes]] = with_bytes
         segments = rows["segment"].to_numpy()[sender]
@@ -243,10 +252,19 @@ def _common_repeats(runs: DataFrame, length: int) -> DataFrame:
     return found.select("doc", "mark", begin.alias("start"), (begin + length).alias("end"))
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as Zstandard frames, which take less room in a shuffle than Spark's own compression."""
+    frames = zstandard.ZstdCompressor(level=3, write_checksum=False)
+    for batch in batches:
+        texts = pa.array(map(frames.compress, byte_texts(batch)), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    frames = zstandard.ZstdDecompressor()
     for batch in batches:
         kept, n_bytes, n_spans = [], [], []
-        for text, gone in zip(byte_texts(batch), batch.column("gone").to_pylist()):
+        for text, gone in zip(map(frames.decompress, byte_texts(batch)), batch.column("gone").to_pylist()):
             rest, at, spans = [], 0, 0
             for start, end in sorted((span["start"], span["end"]) for span in gone or ()):
                 if start > at or not spans:
@@ -301,4 +319,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
     gone = spans.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     found = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("mark"))
     id_type = found.schema["doc_id"].dataType.simpleString()
+    found = found.mapInArrow(_compressed, f"doc_id {id_type}, text binary, doc long, mark long")
     return found.join(gone, ["doc", "mark"], "left").select("doc_id", "text", "gone").mapInArrow(_cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
