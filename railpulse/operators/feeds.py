@@ -28,10 +28,10 @@ from railpulse.operators.stats import exact_percentiles
 from railpulse.sources.payloads import (
     departure_body_malformed,
     extract_xml_delay,
+    first_element,
     first_timetable_delay,
     parse_departure_body,
     parse_timetable_body,
-    timetable_malformed,
 )
 
 
@@ -70,7 +70,8 @@ def provider_readings(payloads: DataFrame) -> DataFrame:
 
 def payload_readings(payloads: DataFrame) -> DataFrame:
     """Per status-200 payload its reading, null when it has none (a narrow, per-row step)."""
-    reading = F.when(F.col("provider") == "iris", first_timetable_delay(parse_timetable_body("body"))).otherwise(
+    is_xml = F.col("provider") == "iris"
+    reading = F.when(is_xml, first_timetable_delay(F.when(is_xml, F.col("body")))).otherwise(
         floor_minutes(F.try_element_at(parse_departure_body("body")["body"]["departures"], F.lit(1))["delay"])
     )
     ok = spread_for_parsing(payloads.filter(F.col("status") == 200))
@@ -288,7 +289,7 @@ def payload_quality_report(payloads: DataFrame, late_after: str = "10 minutes")
     json_p = parse_departure_body(body)
     xml_p = parse_timetable_body(body)
     is_xml = F.col("provider") == "iris"
-    malformed = F.when(is_xml, timetable_malformed(xml_p)).otherwise(departure_body_malformed(json_p))
+    malformed = F.when(is_xml, first_element(F.when(is_xml, body), "s", ()).isNull()).otherwise(departure_body_malformed(json_p))
     no_deps = F.when(is_xml, F.coalesce(F.size(xml_p["s"]), F.lit(0)) == 0).otherwise(
         F.coalesce(F.size(json_p["body"]["departures"]), F.lit(0)) == 0
     )

@@ -1,14 +1,17 @@
 """Parsers for landed provider responses.
 
 Landed responses are rows ``(payload_id, provider, station, poll_id, polled_at, status, body)``.
-Bodies are parsed with Spark's native ``from_json`` and ``from_xml``; a malformed body never
-fails a job, it is flagged through the parser's corrupt-record column instead. Parsing is
+JSON bodies are parsed with Spark's native ``from_json``, XML bodies with ``from_xml`` or, where the
+whole body must be well-formed, in Arrow batches; a malformed body never fails a job. Parsing is
 narrow (per row), so it runs before any shuffle; de-duplication of landed copies is done on
 the small parsed rows rather than on raw bodies.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,6 @@ DEPARTURE_ENVELOPE = f"struct<body:struct<departures:array<{DEPARTURE}>>,_corrup
 STATION_HIT = "struct<id:string,name:string,location:struct<latitude:double,longitude:double>>"
 STATION_HITS_ENVELOPE = f"struct<hits:array<{STATION_HIT}>,_corrupt_record:string>"
 TIMETABLE = "struct<s:array<struct<ar:array<struct<_tl:string>>>>,_corrupt_record:string>"
-STATION_LIST = "struct<station:array<struct<_name:string,_eva:string,_ds100:string>>,_corrupt_record:string>"
 
 _CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
@@ -52,20 +54,35 @@ def parse_timetable_body(body: str | Column = "body", schema: str = TIMETABLE) -
     return F.from_xml(trimmed_body(body), schema, _CORRUPT)
 
 
-def timetable_malformed(parsed: Column) -> Column:
-    return parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+def first_element(body: str | Column, tag: str, attributes: tuple[str, ...], filled: str | None = None) -> Column:
+    """Attributes of the first ``tag`` element at any depth of an XML body, in document order.
+
+    With ``filled``, elements without a value for that attribute are passed over. The array is
+    empty if there is no such element and null if the body is not well-formed to its end, which
+    Spark's own XML functions either overlook or fail on.
+    """
+
+    @F.pandas_udf("array<string>")
+    def found(bodies: pd.Series) -> pd.Series:
+        def first(text: str | None) -> list[str | None] | None:
+            try:
+                elements = ElementTree.fromstring(text or "").iter(tag)
+            except (ElementTree.ParseError, ValueError):
+                return None
+            return next(([e.get(name) for name in attributes] for e in elements if filled is None or e.get(filled)), [])
 
+        return bodies.map(first)
 
-def first_timetable_delay(parsed: Column) -> Column:
+    return found(trimmed_body(body))
+
+
+def first_timetable_delay(body: str | Column = "body") -> Column:
     """``floor(tl / 60)`` of the first ``ar`` in document order whose ``tl`` is present and non-empty.
 
     Null when the body is malformed, no ``ar`` carries a ``tl``, or that ``tl`` is not an integer.
     """
-    ars = F.flatten(F.transform(F.coalesce(parsed["s"], F.array()), lambda s: F.coalesce(s["ar"], F.array())))
-    with_tl = F.filter(ars, lambda a: a["_tl"].isNotNull() & (a["_tl"] != ""))
-    tl = F.try_element_at(with_tl, F.lit(1))["_tl"]
-    minutes = F.floor(tl.try_cast("bigint") / F.lit(60)).cast("bigint")
-    return F.when(timetable_malformed(parsed), F.lit(None).cast("bigint")).otherwise(minutes)
+    tl = F.try_element_at(first_element(body, "ar", ("tl",), filled="tl"), F.lit(1))
+    return F.floor(tl.try_cast("bigint") / F.lit(60)).cast("bigint")
 
 
 def parse_station_hits(body: str | Column = "body") -> Column:
@@ -75,11 +92,6 @@ def parse_station_hits(body: str | Column = "body") -> Column:
     return F.when(F.substring(t, 1, 1) == "[", wrapped)
 
 
-def parse_station_list(body: str | Column = "body") -> Column:
-    """Struct of the ``station`` elements of an IRIS station XML body."""
-    return F.from_xml(trimmed_body(body), STATION_LIST, _CORRUPT)
-
-
 # ---------------------------------------------------------------------------------------------
 # Table-level parsers
 
@@ -141,7 +153,7 @@ def extract_xml_delay(payloads: DataFrame) -> DataFrame:
 
     return (
         spread_for_parsing(payloads.filter((F.col("status") == 200) & (F.col("provider") == "iris")))
-        .select("payload_id", "station", "poll_id", first_timetable_delay(parse_timetable_body("body")).alias("delay_minutes"))
+        .select("payload_id", "station", "poll_id", first_timetable_delay("body").alias("delay_minutes"))
         .dropDuplicates(["payload_id"])
     )
 
@@ -166,18 +178,9 @@ def parse_station_json(responses: DataFrame) -> DataFrame:
 
 def parse_station_xml(responses: DataFrame) -> DataFrame:
     """The first station element's name, eva and ds100 of each status-200 IRIS lookup response."""
-    p = parse_station_list("body")
-    first = F.try_element_at(p["station"], F.lit(1))
-    return (
-        responses.filter((F.col("status") == 200) & (F.col("provider") == "iris"))
-        .select("response_id", "query", "fetched_at", p.alias("p"))
-        .filter(F.col("p").isNotNull() & F.col("p._corrupt_record").isNull() & (F.size("p.station") > 0))
-        .select(
-            "response_id",
-            "query",
-            "fetched_at",
-            F.col("p.station")[0]["_name"].alias("name"),
-            F.col("p.station")[0]["_eva"].alias("eva"),
-            F.col("p.station")[0]["_ds100"].alias("ds100"),
-        )
+    fields = ("name", "eva", "ds100")
+    found = responses.filter((F.col("status") == 200) & (F.col("provider") == "iris")).select(
+        "response_id", "query", "fetched_at", first_element("body", "station", fields).alias("found")
     )
+    values = [F.col("found")[i].alias(name) for i, name in enumerate(fields)]
+    return found.filter(F.size("found") > 0).select("response_id", "query", "fetched_at", *values)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLE_NAMES = (
     "stations",
@@ -30,8 +32,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read exported CSV files with a header under an explicit schema (no inference)."""
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+    """Read exported CSV files with a header as the types of ``schema``; empty text is null.
+
+    Values are cast from text, which keeps microseconds, and may hold quotes and line breaks.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    types = StructType.fromDDL(schema)
+    return rows.select(*(F.when(F.col(f.name) != "", F.col(f.name)).cast(f.dataType).alias(f.name) for f in types))
 
 
 def matrix_to_long(matrix: DataFrame, row_col: str, row_name: str = "row", col_name: str = "column", value_name: str = "value") -> DataFrame:

@@ -77,3 +77,14 @@ def test_text_behind_a_body_is_refused(spark):
     rows = payloads(spark, [(i, "v6", "A", 200, body) for i, body in enumerate(bodies)])
     assert [r.payload_id for r in parse.parse_departure_payloads(rows).collect()] == [6]
     assert sorted(r.payload_id for r in parse.departure_rejects(rows).collect()) == [1, 2, 3]
+
+
+def test_whole_xml_bodies_count(spark):
+    bodies = ['<timetable><x><ar tl="120"/></x><s><ar tl="60"/></s></timetable>', '<timetable><s><ar tl="60"/></s></timetable><more/>', '<ar tl="180"/>', '<timetable><s><ar tl="60"/></s></timetable> text']
+    rows = payloads(spark, [(i, "iris", "A", 200, body) for i, body in enumerate(bodies)])
+    assert {r.poll_id: r.delay_minutes for r in parse.extract_xml_delay(rows).collect()} == {0: 2, 1: None, 2: 3, 3: None}
+
+    schema = "response_id bigint, provider string, query string, fetched_at timestamp_ntz, status int, body string"
+    bodies = ['<a><b><station name="deep" eva="1"/></b><station name="next"/></a>', '<a><station name="x"/></a><a/>']
+    rows = spark.createDataFrame([(i, "iris", "X", T0, 200, body) for i, body in enumerate(bodies)], schema)
+    assert [(r.response_id, r.name, r.eva, r.ds100) for r in parse.parse_station_xml(rows).collect()] == [(0, "deep", "1", None)]
