@@ -4,9 +4,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railpulse.ensemble.training import TrainingResult
 from railpulse.plans import forecasting
+from railpulse.streaming import refresh
+from railpulse.streaming.fusion import FUSED_SCHEMA
 
 COMPARISON = "model string, val_r2 double, test_r2 double, test_mae double, weight double"
 
@@ -73,3 +77,23 @@ def test_changed_observations_are_learnt(spark, sf0001, tmp_path, fits):
     shutil.copyfile(source, folder / "second.parquet")
     forecasting.trained(spark, str(tmp_path))
     assert len(seen) == 2
+
+
+def test_stream_refreshes_at_every_threshold(spark, sf0001, tmp_path, monkeypatch):
+    def fit(prepared, seed=42):
+        return TrainingResult(StandIn(spark, 0.1), {}, {"ensemble": 0.1}, {"ensemble": 2.0}, None, 1, 1)
+
+    monkeypatch.setattr(refresh, "fit_delay_ensemble", fit)
+    fused, out = str(tmp_path / "fused"), str(tmp_path / "refresh")
+    observations = spark.read.parquet(f"{sf0001}/observations.parquet")
+    fields = StructType.fromDDL(FUSED_SCHEMA)
+    made = {"poll_time": F.timestamp_seconds(F.col("id") * 60 + 1_770_000_000), "delay_minutes": F.col("id") % 7, "distance_km": F.lit(50)}
+    versions = []
+    for part, rows in enumerate((60, 60, 60, 60, 30)):  # made-up rows; the second and fourth part reach 100
+        start = part * 1000
+        new = spark.range(start, start + rows, 1, 1).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+        new.write.mode("append").parquet(fused)
+        found = refresh.stream_refresh(spark, fused, observations, out, threshold=100, files_per_trigger=1)
+        versions.append(sorted((r.refresh, r.new_rows) for r in found.collect()))
+    assert versions == [[], [(1, 120)], [(1, 120)], [(1, 120), (2, 120)], [(1, 120), (2, 120)]]
+    assert len(os.listdir(f"{out}/models")) == 2
