@@ -14,9 +14,6 @@ PROBES = 4
 #: Counts are kept as the number of these levels that they reach: powers of the square root of 2.
 LEVELS = np.unique(np.round(2 ** (np.arange(100) / 2)).astype(np.int64))
 
-#: What a count is taken for: the geometric mean of the counts with the same levels.
-VALUES = np.concatenate([[0.0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), [float(LEVELS[-1])]])
-
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -86,6 +83,3 @@ class CountFilter:
                 break
             reached[open_keys] = level + 1
         return reached
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        return VALUES[self.levels(keys)]

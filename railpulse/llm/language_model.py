@@ -1,17 +1,19 @@
-"""Language-model scores from n-gram counts in a log-frequency Bloom filter."""
+"""Language-model scores from the counts of all words and word pairs of a corpus."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.common import byte_texts, small_batches, with_row_id
-from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired, word_hashes
+from railpulse.llm.hashed_counts import paired, word_hashes
 from railpulse.session import checkpoint_root
 
 #: Added to every count of a single token.
@@ -20,11 +22,11 @@ SMOOTHING = 0.1
 #: Weight of the pair of tokens against the single token.
 PAIR_WEIGHT = 0.1
 
-#: Tokens whose exact counts every task knows, at most; the others' counts are joined.
-FREQUENT = 1 << 18
+#: Text for each key range. One task counts a range at a time, a few million keys.
+RANGE_BYTES = 32 << 20
 
-#: Levels entered into the filter at most, which bounds it to 32 MB.
-MOST_ENTRIES = 1 << 24
+#: Key ranges at least, so that small corpora are counted in parallel too.
+LEAST_RANGES = 32
 
 END, START = word_hashes([b"\n", b"\r"])  # no word can be equal to these
 
@@ -39,48 +41,112 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens[1:], before, lengths
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in rising order, and the place of each key among them."""
+    codes, found = pd.factorize(keys)
+    order = np.argsort(found)
+    place = np.empty(len(found), np.int64)
+    place[order] = np.arange(len(found))
+    return found[order], place[codes]
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Rising keys as the steps between them, whose upper bytes are mostly zero and stand together."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u8").ravel(), dtype=np.uint64)
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a few MB of texts into one value each."""
     for batch in small_batches(batches):
-        tokens, before, _ = _tokens(byte_texts(batch))
-        for kind, keys in ((1, tokens), (2, paired(before, tokens))):
-            found, n = np.unique(keys, return_counts=True)
-            yield pa.record_batch([pa.array(np.full(len(n), kind, np.int8)), pa.array(found.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        n_train = batch.num_rows - sum(batch.column("held_out").to_pylist())
+        size = sum(map(len, byte_texts(batch)))
+        yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([n_train]), pa.array([size])], ["data", "n_train", "size"])
 
 
-def _score(model, n_train: int, n_different: int, n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _unbundled(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
+def _asked(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different words and pairs of each bundle by key range, with their counts in training texts.
+
+    Words have the ranges from 0 on, pairs those from ``ranges`` on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundles in batches:
+            for row, data in zip(bundles.column("row").to_pylist(), bundles.column("data")):
+                texts = _unbundled(data.as_py())
+                tokens, before, lengths = _tokens(byte_texts(texts))
+                trained = np.repeat(~np.array(texts.column("held_out").to_pylist(), bool), lengths)
+                for first, keys in ((0, tokens), (ranges, paired(before, tokens))):
+                    keys, place = _different(keys)
+                    n = np.bincount(place[trained], minlength=len(keys)).astype("<u4")
+                    found, starts = np.unique(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
+                    packed = [list(map(_packed, np.split(keys, starts[1:]))), [part.tobytes() for part in np.split(n, starts[1:])]]
+                    columns = [pa.array(np.full(len(found), row)), pa.array(found.astype(np.int64) + first), *(pa.array(x, pa.binary()) for x in packed)]
+                    yield pa.record_batch(columns, ["row", "range", "keys", "n"])
+
+    return run
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bundle, the counts of its keys over the whole corpus. The rows of a range come together."""
+    for key_range, rows in groupby(_rows(batches), key=lambda r: r[1]):
+        bundles, _, keys, n = zip(*rows)
+        keys = list(map(_unpacked, keys))
+        sizes = list(map(len, keys))
+        codes, found = pd.factorize(np.concatenate(keys))
+        total = np.bincount(codes, np.frombuffer(b"".join(n), "<u4"), len(found)).astype(np.int64)
+        counts = [zstandard.compress(part.tobytes(), 1) for part in np.split(total[codes], np.cumsum(sizes)[:-1])]
+        once = np.arange(len(bundles)) == 0  # the range's own figures stand in its first row
+        columns = [pa.array(bundles), pa.array(np.full(len(bundles), key_range)), pa.array(counts, pa.binary()), pa.array(once * np.count_nonzero(total)), pa.array(once * total.sum())]
+        yield pa.record_batch(columns, ["row", "range", "data", "n_different", "n_tokens"])
+
+
+def _score(ranges: int, n_train: int, n_different: int, n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Score the texts of each bundle, which comes first and is followed by its counts in the order of the ranges."""
     total = n_train + SMOOTHING * (n_different + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, frequent, frequent_n = model.value
-        for batch in small_batches(batches):
-            tokens, before, lengths = _tokens(byte_texts(batch))
+        for _, rows in groupby(_rows(batches), key=lambda r: r[0]):
+            texts = _unbundled(next(rows)[2])
+            parts: tuple[list[bytes], list[bytes]] = ([], [])
+            for _, key_range, data in rows:
+                parts[key_range >= ranges].append(zstandard.decompress(data))
+            tokens, before, lengths = _tokens(byte_texts(texts))
             starts = np.cumsum(lengths) - lengths
-            kind, different = pd.factorize(tokens)
-            at = np.minimum(np.searchsorted(frequent, different), max(0, len(frequent) - 1))
-            exact = np.where(frequent[at] == different, frequent_n[at], 0) if len(frequent) else np.zeros(len(different), np.int64)
-            base = np.log10((exact + SMOOTHING) / total)[kind]
-            rare = (exact == 0)[kind]
-
-            single = counts.counts(different)
-            history = np.where(before == START, n_texts, np.append(single[kind][:1] * 0, single[kind][:-1]))
-            pair_kind, pairs = pd.factorize(paired(before, tokens))
-            pair = np.minimum(1, counts.counts(pairs)[pair_kind] / np.maximum(history, 1))
-            share = np.minimum(1, (single + SMOOTHING) / total)  # a quantised count may exceed the total
-            chance = PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * share[kind]
-
-            offsets = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    batch.column("held_out"),
-                    pa.array(lengths),
-                    pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(np.log10(chance), starts)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[rare].view(np.int64))),
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+            single, pair = (np.frombuffer(b"".join(part), np.int64)[_different(keys)[1]] for part, keys in zip(parts, (tokens, paired(before, tokens))))
+
+            history = np.append(n_texts, single[:-1])
+            history[starts] = n_texts
+            share = (single + SMOOTHING) / total
+            chance = PAIR_WEIGHT * pair / np.maximum(history, 1) + (1 - PAIR_WEIGHT) * share
+            columns = {
+                "doc_id": texts.column("doc_id"),
+                "held_out": texts.column("held_out"),
+                "n_tokens": pa.array(lengths),
+                "n_known": pa.array(np.add.reduceat((single > 0).astype(np.int64), starts)),
+                "train_tokens": pa.array(np.full(len(lengths), n_train)),
+                "base_score": pa.array(np.add.reduceat(np.log10(share), starts)),
+                "score": pa.array(np.add.reduceat(np.log10(chance), starts)),
+            }
+            yield pa.record_batch(list(columns.values()), list(columns))
 
     return run
 
@@ -88,61 +154,30 @@ def _score(model, n_train: int, n_different: int, n_texts: int) -> Callable[[Ite
 def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as string)), 10) = 0", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document with a model of word pairs learnt from those that aren't held out.
 
-    Tokens are the lower-case (A-Z) words of a text and one end. Counts of tokens and of pairs
-    of neighbours are gathered over the whole corpus and entered, quantised, into a Bloom filter of
-    bounded size, which every task probes. A token's probability mixes its share after the
-    token before it with its smoothed share of all tokens. Pairs seen once are left out, as
-    are, in a corpus beyond the filter's size, the rarest entries; their tokens fall back on
-    the smoothed share.
+    Tokens are the lower-case (A-Z) words of a text and one end. Texts are packed into bundles of
+    a few MB. Each bundle asks for the counts of its different tokens and pairs of neighbours,
+    and gets them from the tasks that count one range of keys each. Every token and pair of the
+    corpus is counted exactly, and no task holds more than a range or a bundle. A token's
+    probability mixes its share after the token before it with its smoothed share of all tokens.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen
-    in training), ``train_tokens``, ``base_score`` (log10 probability by exact counts of single
+    in training), ``train_tokens``, ``base_score`` (log10 probability by the counts of single
     tokens) and ``score`` (by the model). ``held_out`` is an SQL condition on ``doc_id``; a missing
     identifier is never held out. Empty and missing texts have the end token only.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False)))
-    train = texts.where("not held_out")
-    grams = train.select("text").mapInArrow(_count, "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    grams = grams.where("kind = 1 or n > 1").checkpoint()
-
-    # The sizes of the classes [2^i, 2^(i+1)) of counts are a few dozen numbers.
-    classes = grams.groupBy("kind", F.floor(F.log2("n")).cast("int").alias("class")).agg(F.count("*").alias("keys"), F.sum("n").alias("tokens")).collect()
-    single = [r for r in classes if r["kind"] == 1]
-    n_train, n_different = sum(r["tokens"] for r in single), sum(r["keys"] for r in single)
-    exact_from = _least_class(single, FREQUENT, lambda r: r["keys"])
-    entered_from = _least_class(classes, MOST_ENTRIES, lambda r: r["keys"] * int(np.searchsorted(LEVELS, 2 << r["class"])))
-    entries = grams.where(F.col("n") >= 2**entered_from).select("key", "n")
-    counts = CountFilter.build(entries, entries.count() * 2)
-    frequent = grams.where((F.col("kind") == 1) & (F.col("n") >= 2**exact_from)).select("key", "n").toPandas()
-    keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    model = spark.sparkContext.broadcast((counts, keys[order], frequent["n"].to_numpy(np.int64)[order]))
+    bundles = with_row_id(texts.mapInArrow(_bundle, "data binary, n_train long, size long"))
+    corpus = bundles.agg(F.count("*").alias("bundles"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_train", "size"))).first()
+    ranges = max(LEAST_RANGES, -(-corpus["size"] // RANGE_BYTES))
+
+    asked = bundles.select("row", "data").mapInArrow(_asked(ranges), "row long, range long, keys binary, n binary")
+    by_range = asked.repartition(2 * ranges, "range").sortWithinPartitions("range")
+    counts = by_range.mapInArrow(_answered, "row long, range long, data binary, n_different long, n_tokens long").checkpoint()
+    single = counts.where(F.col("range") < ranges).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "n_different"))).first()
 
+    parts = bundles.select("row", F.lit(-1).cast("long").alias("range"), "data").union(counts.select("row", "range", "data"))
+    by_bundle = parts.repartition(max(1, corpus["bundles"]), "row").sortWithinPartitions("row", "range")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = with_row_id(texts.mapInArrow(_score(model, n_train, n_different, train.count()), schema))
-    known = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(grams.where((F.col("kind") == 1) & (F.col("n") < 2**exact_from)), "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10((F.col("n") + SMOOTHING) / SMOOTHING)).alias("more_score"))
-    )
-    return scored.join(known, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
-
-
-def _least_class(classes: list, room: int, size: Callable) -> int:
-    """The smallest class from which on all keys find room."""
-    least = max((r["class"] for r in classes), default=0) + 1
-    while least and sum(size(r) for r in classes if r["class"] >= least - 1) <= room:
-        least -= 1
-    return least
+    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return by_bundle.mapInArrow(_score(ranges, single["n_tokens"], single["n_different"], corpus["n_train"]), schema)

@@ -90,10 +90,16 @@ def test_language_model(corpus):
     tokens = {i: [*t.encode().lower().split(), b"\n"] for i, t in rows.items()}
     counts = Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in t)
     total = sum(counts.values())
+    pairs = Counter(p for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 10 for p in zip([None, *t], t))
+    counts_before = counts | {None: sum(zlib.crc32(str(i).encode()) % 10 > 0 for i in tokens)}
+    share = lambda w: (counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))
     for r in language_model_scores(docs).collect():
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens[r.doc_id])
         assert r.train_tokens == total and math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.n_known == sum(w in counts for w in tokens[r.doc_id]) and r.score < 0
+        t = tokens[r.doc_id]
+        score = sum(math.log10(0.1 * pairs[b, w] / max(1, counts_before.get(b, 0)) + 0.9 * share(w)) for b, w in zip([None, *t], t))
+        assert math.isclose(r.score, score, rel_tol=1e-9)  # pairs seen once count too
 
 
 def test_personal_data(spark):
