@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.llm.bundles import bundled, different_keys, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
 from railpulse.llm.common import byte_texts, small_batches, with_row_id
 from railpulse.llm.hashed_counts import paired, word_hashes
 from railpulse.session import checkpoint_root
@@ -22,12 +23,6 @@ SMOOTHING = 0.1
 #: Weight of the pair of tokens against the single token.
 PAIR_WEIGHT = 0.1
 
-#: Text for each key range. One task counts a range at a time, a few million keys.
-RANGE_BYTES = 32 << 20
-
-#: Key ranges at least, so that small corpora are counted in parallel too.
-LEAST_RANGES = 32
-
 END, START = word_hashes([b"\n", b"\r"])  # no word can be equal to these
 
 
@@ -41,39 +36,12 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens[1:], before, lengths
 
 
-def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in rising order, and the place of each key among them."""
-    codes, found = pd.factorize(keys)
-    order = np.argsort(found)
-    place = np.empty(len(found), np.int64)
-    place[order] = np.arange(len(found))
-    return found[order], place[codes]
-
-
-def _packed(keys: np.ndarray) -> bytes:
-    """Rising keys as the steps between them, whose upper bytes are mostly zero and stand together."""
-    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view("<u8").ravel(), dtype=np.uint64)
-
-
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack a few MB of texts into one value each."""
     for batch in small_batches(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(batch)
         n_train = batch.num_rows - sum(batch.column("held_out").to_pylist())
         size = sum(map(len, byte_texts(batch)))
-        yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([n_train]), pa.array([size])], ["data", "n_train", "size"])
-
-
-def _unbundled(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
+        yield pa.record_batch([pa.array([bundled(batch)], pa.binary()), pa.array([n_train]), pa.array([size])], ["data", "n_train", "size"])
 
 
 def _asked(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -85,31 +53,25 @@ def _asked(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundles in batches:
             for row, data in zip(bundles.column("row").to_pylist(), bundles.column("data")):
-                texts = _unbundled(data.as_py())
+                texts = unbundled(data.as_py())
                 tokens, before, lengths = _tokens(byte_texts(texts))
                 trained = np.repeat(~np.array(texts.column("held_out").to_pylist(), bool), lengths)
                 for first, keys in ((0, tokens), (ranges, paired(before, tokens))):
-                    keys, place = _different(keys)
+                    keys, place = different_keys(keys)
                     n = np.bincount(place[trained], minlength=len(keys)).astype("<u4")
-                    found, starts = np.unique(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), return_index=True)
-                    packed = [list(map(_packed, np.split(keys, starts[1:]))), [part.tobytes() for part in np.split(n, starts[1:])]]
+                    found, starts = ranges_of(keys, ranges)
+                    packed = [list(map(packed_keys, np.split(keys, starts[1:]))), [part.tobytes() for part in np.split(n, starts[1:])]]
                     columns = [pa.array(np.full(len(found), row)), pa.array(found.astype(np.int64) + first), *(pa.array(x, pa.binary()) for x in packed)]
                     yield pa.record_batch(columns, ["row", "range", "keys", "n"])
 
     return run
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield tuple(column[i].as_py() for column in batch.columns)
-
-
 def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bundle, the counts of its keys over the whole corpus. The rows of a range come together."""
-    for key_range, rows in groupby(_rows(batches), key=lambda r: r[1]):
+    for key_range, rows in groupby(rows_of(batches), key=lambda r: r[1]):
         bundles, _, keys, n = zip(*rows)
-        keys = list(map(_unpacked, keys))
+        keys = list(map(unpacked_keys, keys))
         sizes = list(map(len, keys))
         codes, found = pd.factorize(np.concatenate(keys))
         total = np.bincount(codes, np.frombuffer(b"".join(n), "<u4"), len(found)).astype(np.int64)
@@ -124,14 +86,14 @@ def _score(ranges: int, n_train: int, n_different: int, n_texts: int) -> Callabl
     total = n_train + SMOOTHING * (n_different + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(_rows(batches), key=lambda r: r[0]):
-            texts = _unbundled(next(rows)[2])
+        for _, rows in groupby(rows_of(batches), key=lambda r: r[0]):
+            texts = unbundled(next(rows)[2])
             parts: tuple[list[bytes], list[bytes]] = ([], [])
             for _, key_range, data in rows:
                 parts[key_range >= ranges].append(zstandard.decompress(data))
             tokens, before, lengths = _tokens(byte_texts(texts))
             starts = np.cumsum(lengths) - lengths
-            single, pair = (np.frombuffer(b"".join(part), np.int64)[_different(keys)[1]] for part, keys in zip(parts, (tokens, paired(before, tokens))))
+            single, pair = (np.frombuffer(b"".join(part), np.int64)[different_keys(keys)[1]] for part, keys in zip(parts, (tokens, paired(before, tokens))))
 
             history = np.append(n_texts, single[:-1])
             history[starts] = n_texts
@@ -169,7 +131,7 @@ def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False)))
     bundles = with_row_id(texts.mapInArrow(_bundle, "data binary, n_train long, size long"))
     corpus = bundles.agg(F.count("*").alias("bundles"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_train", "size"))).first()
-    ranges = max(LEAST_RANGES, -(-corpus["size"] // RANGE_BYTES))
+    ranges = range_count(corpus["size"])
 
     asked = bundles.select("row", "data").mapInArrow(_asked(ranges), "row long, range long, keys binary, n binary")
     by_range = asked.repartition(2 * ranges, "range").sortWithinPartitions("range")

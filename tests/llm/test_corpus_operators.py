@@ -66,6 +66,15 @@ def test_shared_lines(spark, corpus):
     assert remove_shared_lines(corpus).count() == corpus.count()
 
 
+def left_of(spark, *texts):
+    return [r.text for r in sorted(remove_shared_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())]
+
+
+def test_shared_short_lines(spark):
+    verse, chinese = "\n".join("one two three four five six seven".split()), "春眠不覺曉\n處處聞啼鳥\n夜來風雨聲"
+    assert left_of(spark, verse, f"mine\n{verse}\nalso mine", chinese, f"mine\n{chinese}")[1::2] == ["mine\nalso mine", "mine"]
+
+
 @pytest.mark.parametrize("common", [2, 1 << 16])
 def test_repeated_strings(corpus, common):
     rows = [(LAST if i is None else i, t.encode()) for i, t in rows_of(corpus)]
