@@ -60,12 +60,23 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)), dtype=np.uint64)
 
 
+def _occurrence(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How many equal lines of its document precede each line."""
+    order = np.lexsort((doc, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]])
+    at = np.arange(len(order))
+    found = np.empty(len(order), np.int64)
+    found[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return found
+
+
 def passages(lines: list[list[bytes]]) -> pd.DataFrame:
     """The single lines and the shortest blocks of lines that are rare enough to be looked up.
 
     ``first`` and ``last`` count the lines of all texts. For each line there are the shortest
     blocks that end and that begin with it and have ``RARE_WORDS`` words, if these are in more than
-    one line.
+    one line. Single lines are told apart by how many equal ones precede them in their text.
     """
     sizes = np.array([len(text) for text in lines], np.int64)
     doc, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
@@ -85,7 +96,7 @@ def passages(lines: list[list[bytes]]) -> pd.DataFrame:
     block_marks = paired((summed[last + 1] - summed[first]) * _powers(_INVERSE, len(at))[first], (last - first).astype(np.uint64))
 
     alone = np.flatnonzero(words >= RARE_WORDS)
-    line_marks = hashes[alone]
+    line_marks = paired(hashes, ~_occurrence(hashes, doc).astype(np.uint64))[alone]
     first, last = np.append(first, alone), np.append(last, alone)
     return pd.DataFrame({"mark": np.append(block_marks, line_marks), "doc": doc[first], "first": first, "last": last, "place": first - (ends - sizes)[doc[first]]})
 
@@ -219,7 +230,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows with the same identifier and text are one document and don't lose lines to each other.
     A document that nothing is removed from keeps its text exactly, null included; one that
     loses every line keeps an empty text. Lines repeated within a document stay unless an
-    earlier document has them.
+    earlier document has them as often.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     key = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("mark"))

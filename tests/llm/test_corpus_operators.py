@@ -75,6 +75,11 @@ def test_shared_short_lines(spark):
     assert left_of(spark, verse, f"mine\n{verse}\nalso mine", chinese, f"mine\n{chinese}")[1::2] == ["mine\nalso mine", "mine"]
 
 
+def test_shared_repeated_lines(spark):
+    line = "a line of more than five words"
+    assert left_of(spark, f"{line}\na\n{line}\nb\n{line}", f"{line}\nc\n{line}\nd\n{line}\ne\n{line}")[1] == f"c\nd\ne\n{line}"
+
+
 @pytest.mark.parametrize("common", [2, 1 << 16])
 def test_repeated_strings(corpus, common):
     rows = [(LAST if i is None else i, t.encode()) for i, t in rows_of(corpus)]
