@@ -75,8 +75,9 @@ def passages(lines: list[list[bytes]]) -> pd.DataFrame:
     """The single lines and the shortest blocks of lines that are rare enough to be looked up.
 
     ``first`` and ``last`` count the lines of all texts. For each line there are the shortest
-    blocks that end and that begin with it and have ``RARE_WORDS`` words, if these are in more than
-    one line. Single lines are told apart by how many equal ones precede them in their text.
+    blocks that end and that begin with it and have at least two lines and ``RARE_WORDS`` words.
+    Together these cover every line of any longer block, so a block that two documents share is
+    found whole. Single lines are told apart by how many equal ones precede them in their text.
     """
     sizes = np.array([len(text) for text in lines], np.int64)
     doc, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
@@ -86,11 +87,10 @@ def passages(lines: list[list[bytes]]) -> pd.DataFrame:
     at = np.arange(len(every))
 
     total = np.append(0, np.cumsum(words))
-    begin = np.minimum(np.searchsorted(total, total[1:] - RARE_WORDS, side="right") - 1, at)
-    end = np.maximum(np.searchsorted(total, total[:-1] + RARE_WORDS) - 1, at)
+    begin = np.minimum(np.searchsorted(total, total[1:] - RARE_WORDS, side="right") - 1, at - 1)
+    end = np.maximum(np.searchsorted(total, total[:-1] + RARE_WORDS) - 1, at + 1)
     back, on = begin >= (ends - sizes)[doc], end < ends[doc]
     blocks = np.unique(np.concatenate([begin[back] * len(at) + at[back], at[on] * len(at) + end[on]]))
-    blocks = blocks[blocks // max(1, len(at)) < blocks % max(1, len(at))]
     first, last = blocks // max(1, len(at)), blocks % max(1, len(at))
     summed = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(at))[:-1], dtype=np.uint64))
     block_marks = paired((summed[last + 1] - summed[first]) * _powers(_INVERSE, len(at))[first], (last - first).astype(np.uint64))
@@ -219,8 +219,8 @@ def _remaining(columns: list[str], text_col: str) -> Callable[[Iterator[pa.Recor
 def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete from each document the blocks of lines that an earlier document has in the same order.
 
-    Short neighbouring lines that have five words only together go if any earlier document has
-    them. A single line of five words or more is compared with its first
+    A block of two or more neighbouring lines with at least five words together goes if any
+    earlier document has it. A single line of five words or more is compared with its first
     holder only: the lines that a document shares with such a holder are aligned by patience
     sorting; aligned lines go, and single lines that only moved stay. In scripts without spaces
     two characters count as a word. The first holder of a passage keeps it.

@@ -80,6 +80,11 @@ def test_shared_repeated_lines(spark):
     assert left_of(spark, f"{line}\na\n{line}\nb\n{line}", f"{line}\nc\n{line}\nd\n{line}\ne\n{line}")[1] == f"c\nd\ne\n{line}"
 
 
+def test_shared_lines_of_later_holders(spark):
+    x, y = "the first line of five words", "another line of five words here"
+    assert left_of(spark, f"{x}\n{y}", f"{y}\n{x}", f"{y}\n{x}")[2] == ""
+
+
 @pytest.mark.parametrize("common", [2, 1 << 16])
 def test_repeated_strings(corpus, common):
     rows = [(LAST if i is None else i, t.encode()) for i, t in rows_of(corpus)]
