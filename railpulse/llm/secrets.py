@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 #: Keys and tokens are long and have a digit. The bounds keep the search linear.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{16,}")
 
+#: What equals signs set apart. Those at the end are padding and belong to the value.
+PART = re.compile(r"[^=]+(?:=+$)?")
+
 CONTEXT = 80
 
 #: Labelled findings that the forest learns from at most.
@@ -77,15 +80,22 @@ class Surroundings:
         ]
 
 
+def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where keys and tokens may be. In ``name=value`` it is the value, unless no part has their shape."""
+    for match in CANDIDATE.finditer(text):
+        parts = [part.span() for part in PART.finditer(match[0]) if CANDIDATE.fullmatch(part[0])]
+        for start, end in parts or [(0, len(match[0]))]:
+            yield match.start() + start, match.start() + end
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start", "end", "value", "before", "after"]
     for batch in batches:
         index, rows = [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
-            for match in CANDIDATE.finditer(text or ""):
-                start, end = match.span()
+            for start, end in candidate_spans(text or ""):
                 index.append(i)
-                rows.append((start, end, match[0], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]))
+                rows.append((start, end, text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]))
         columns = list(zip(*rows)) or [[]] * 5
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
         yield pa.record_batch([batch.column("doc_id").take(pa.array(index, pa.int64())), *map(pa.array, columns, types)], names)

@@ -19,7 +19,7 @@ from railpulse.llm.mixing import mix_sources, source_targets, words_taken
 from railpulse.llm.packing import nonnegative_least_squares, pack_documents
 from railpulse.llm.personal_data import personal_data
 from railpulse.llm.quality import judged
-from railpulse.llm.secrets import scan_secrets
+from railpulse.llm.secrets import candidate_spans, scan_secrets
 from railpulse.llm.simhash import near_duplicates
 from railpulse.llm.substring_dedup import remove_repeated_strings
 
@@ -178,6 +178,13 @@ def test_secret_scan(spark):
     assert {r.doc_id: r.is_secret for r in scan_secrets(docs, labelled).collect()} == {1: True, 2: False}
 
 
+def test_secret_values_without_names():
+    # Keys are made up for the test.
+    key = "3f9a" * 8
+    texts = [f"API_KEY={key}", f"?access_token={key}&a=b", f"{key}==", f"{key}={key}"]
+    assert [[text[a:b] for a, b in candidate_spans(text)] for text in texts] == [[key], [key], [f"{key}=="], [key, key]]
+
+
 def test_empty_tables(spark, corpus):
     none = corpus.limit(0)
     assert exact_duplicates(none).count() == near_duplicates(none).count() == remove_shared_lines(none).count() == 0
