@@ -26,7 +26,8 @@ CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*
 #: Rounds of learning cue words from known values, and values from cue words.
 ROUNDS = 2
 
-#: A cue word needs so many different known values of a kind, and so large a share of all that follows it.
+#: A cue word needs so many different known values of a kind, and so large a share of
+#: all that follows it and is known, be it as another kind or as harmless.
 LEAST_VALUES = 5
 LEAST_SHARE = 0.8
 
@@ -90,20 +91,40 @@ def _apart(placed: DataFrame) -> DataFrame:
     return placed.withColumn("clear", known | clear).where("clear").drop("clear")
 
 
+def _with_harmless(links: DataFrame) -> DataFrame:
+    """Mark the words that look like what other cues have before them, where those rarely introduce known values.
+
+    Words look alike if they differ only in which digits and letters they have. One is harmless
+    after a cue if words like it follow such other cues at least as often as this one. So dates
+    are harmless, but not numbers in a notation that hardly occurs elsewhere.
+    """
+    known = F.col("kind").isNotNull()
+    look = F.when(~known, F.xxhash64(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), r"\p{L}", "a")))
+    links = links.withColumn("look", look)
+    plain = links.groupBy("cue").agg((F.count_if(known) <= (1 - LEAST_SHARE) * F.count("*")).alias("plain"))
+    per_cue = links.where("look is not null").groupBy("cue", "look").agg(F.count("*").alias("own")).join(plain, "cue")
+    per_cue = per_cue.withColumn("elsewhere", F.when(F.col("plain"), F.col("own")).otherwise(0))
+    looks = per_cue.groupBy("look").agg(F.sum("elsewhere").alias("all_plain"))
+    harmless = per_cue.join(looks, "look").where("all_plain - elsewhere >= own").select("cue", "look", F.lit(True).alias("harmless"))
+    return links.join(harmless, ["cue", "look"], "left").select("cue", "value", "kind", F.coalesce("harmless", F.lit(False)).alias("harmless"))
+
+
 def learnt_cues(placed: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Words that nearly always stand before one kind of value, as ``cue`` and ``cue_kind``.
 
     Cue words and values form a graph. In each round a cue is scored by the share of its values
-    that are known to be of one kind, and the values of the cues that pass become known
-    themselves, so that they count for other cues in the next round.
+    that are known to be of one kind, among those known to be of any kind or harmless. The
+    values of the cues that pass become known themselves, so that they count for other cues in
+    the next round.
     """
     links = placed.where("cue != ''").groupBy("cue", "value").agg(F.min(F.when(F.col("kind") != OTHER, F.col("kind"))).alias("kind"))
+    links = _with_harmless(links.checkpoint()).checkpoint()
     for _ in range(rounds):
         per_kind = [F.struct(F.count_if(F.col("kind") == kind).alias("n"), F.lit(kind).alias("kind")) for kind in PATTERNS]
-        scored = links.groupBy("cue").agg(F.count("*").alias("total"), F.greatest(*per_kind).alias("best"))
+        scored = links.groupBy("cue").agg(F.count_if(F.col("kind").isNotNull() | F.col("harmless")).alias("total"), F.greatest(*per_kind).alias("best"))
         cues = scored.where((F.col("best.n") >= LEAST_VALUES) & (F.col("best.n") >= LEAST_SHARE * F.col("total"))).select("cue", F.col("best.kind").alias("cue_kind"))
         found = links.where("kind is null").join(cues, "cue").groupBy("value").agg(F.min("cue_kind").alias("new_kind"))
-        links = links.join(found, "value", "left").select("cue", "value", F.coalesce("kind", "new_kind").alias("kind")).checkpoint()
+        links = links.join(found, "value", "left").select("cue", "value", F.coalesce("kind", "new_kind").alias("kind"), "harmless").checkpoint()
     return cues
 
 

@@ -131,6 +131,16 @@ def test_personal_data(spark):
     assert found[0].base_sha256 == hashlib.sha256(found[0].spans.encode()).hexdigest()
 
 
+def test_cues_before_unseen_notations(spark):
+    # All addresses and numbers are made up for the test.
+    phones = [f"phone: +49 30 12345{i:02}" for i in range(12)] + [f"phone: 030/76543{i:02}" for i in range(8)]
+    plain = [f"at 10.0.0.{i}" for i in range(6)] + [f"{cue} 2024-01-{i:02}" for i in range(10, 20) for cue in ("at", "on")]
+    texts = [*phones, *plain]
+    found = [r.spans for r in sorted(personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())]
+    assert all(found[:20]) and found[12] == "phone:7:18"
+    assert all(found[20:26]) and not any(found[26:])
+
+
 def test_packing(spark, corpus):
     assert np.allclose(nonnegative_least_squares(np.array([[1.0, 1], [0, 1]]), np.array([1.0, 2])), [0, 1.5])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
