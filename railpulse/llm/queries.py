@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality, simhash, substring_dedup
+from railpulse.llm import exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality, simhash, substring_dedup, whitening
 from railpulse.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings that earlier documents have, and a digest of the rest."""
     found = substring_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=50)
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading principal components of all embeddings, each with a variance of one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=16, steps=64, origin=1_000_000)
