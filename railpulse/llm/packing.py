@@ -11,11 +11,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railpulse.llm.common import byte_texts, running_totals, with_row_id
+from railpulse.llm.common import running_totals, small_batches, with_row_id
 
 #: Lengths are matched in steps of a window's 256th part.
 STEPS = 256
@@ -28,37 +29,60 @@ STRETCHES = 256
 
 ID_BYTES = 4
 
+#: Characters of a very long text that are encoded at a time, up to the next white space.
+PART_LENGTH = 8 << 20
+
+#: Text that is encoded at a time otherwise.
+BATCH_BYTES = 4 << 20
+
+SPACE = re.compile(r"[\x20\t-\r]")
+
 
 class WordEncoder:
-    """Ids of texts as unsigned little-endian 32-bit numbers, remembered word by word.
+    """Ids of texts, worked out once for each different word of a batch.
 
     For tokenizers that drop white space and lower their input's case, so that the ids of a
     text are the ids of its words. A full stop or comma after a letter is a token of its own
     and is set apart, as that leaves fewer different words to encode.
     """
 
-    LAST_MARK = re.compile(rb"(?<=[a-z])(?=[.,](?:[ \t\n\r\f\v]|\Z))")
-
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        if b"<|" not in text:  # special tokens are written this way, in lower case only
-            text = self.LAST_MARK.sub(b" ", text.lower())
-        words = text.split()
-        if new := {word for word in words if word not in self.known}:
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known.clear()
-                new = set(words)
-            plain = [word for word in new if word.isalpha() and word.islower()]  # needs no preparation
-            self._remember(plain, [[token.id for token in self.tokenizer.model.tokenize(word.decode())] for word in plain])
-            other = list(new.difference(plain))
-            self._remember(other, [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)])
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
-        self.known.update((word, struct.pack(f"<{len(x)}I", *x)) for word, x in zip(words, ids))
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row as unsigned 32-bit numbers, and how many each text has."""
+        texts = pc.fill_null(texts, "")
+        special = pc.match_substring(texts, "<|")  # special tokens are written this way, in lower case only
+        words = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        ids = self._ids_of(coded.dictionary.to_pylist())
+        sizes = np.array([len(x) for x in ids], np.int64) // ID_BYTES
+        flat, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        taken = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], taken)
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return flat[places], np.diff(ends[bounds])
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known.clear()
+            new = words
+        marked = [word for word in new if len(word) > 1 and word[-1] in ".," and "a" <= word[-2] <= "z"]
+        self._remember({*new, *(word[:-1] for word in marked), ".", ","}.difference(marked, self.known))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+        return [self.known[word] for word in words]
+
+    def _remember(self, words: set[str]) -> None:
+        plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]  # needs no preparation
+        other = list(words.difference(plain))
+        ids = [[token.id for token in self.tokenizer.model.tokenize(word)] for word in plain]
+        ids += [x.ids for x in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        self.known.update((word, struct.pack(f"<{len(x)}I", *x)) for word, x in zip([*plain, *other], ids))
 
 
 @lru_cache(maxsize=1)
@@ -67,20 +91,43 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _parts(text: str | None) -> list[str | None]:
+    """A very long text in parts that end before white space."""
+    if text is None or len(text) <= PART_LENGTH:
+        return [text]
+    parts, start = [], 0
+    while start < len(text):
+        space = SPACE.search(text, start + PART_LENGTH)
+        end = space.start() if space else len(text)
+        parts.append(text[start:end])
+        start = end
+    return parts
+
+
 def _pieces(tokenizer_json, end_id: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut each document's ids into whole windows and a rest."""
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json.value).encode
-        for batch in batches:
+        for batch in small_batches(batches, BATCH_BYTES):
             index, rows = [], []
-            for i, text in enumerate(byte_texts(batch)):
-                ids = encode(text) + end
-                for start in range(0, len(ids), window * ID_BYTES):
-                    piece = ids[start : start + window * ID_BYTES]
+            texts = batch.column("text")
+            if batch.num_rows == 1:  # only a batch of its own can hold a very long text
+                encoded = [encode(pa.array([part], pa.string()))[0] for part in _parts(texts[0].as_py())]
+                ids, counts = np.concatenate(encoded), [sum(map(len, encoded))]
+            else:
+                ids, counts = encode(texts)
+            data, first = memoryview(ids.tobytes()), 0
+            for i, count in enumerate(counts):
+                last, doc_tokens = first + int(count) * ID_BYTES, int(count) + 1
+                for start in range(0, doc_tokens, window):
+                    length = min(window, doc_tokens - start)
+                    piece = data[first + start * ID_BYTES : min(last, first + (start + length) * ID_BYTES)]
+                    mark = zlib.crc32(piece) if len(piece) == length * ID_BYTES else zlib.crc32(end, zlib.crc32(piece))
                     index.append(i)
-                    rows.append((start // ID_BYTES, len(piece) // ID_BYTES, zlib.crc32(piece), len(ids) // ID_BYTES))
+                    rows.append((start, length, mark, doc_tokens))
+                first = last
             numbers = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 4
             yield pa.record_batch([batch.column("doc_id").take(pa.array(index, pa.int64())), *numbers], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 

@@ -8,10 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from railpulse.llm import packing
 from railpulse.llm.exact_dedup import exact_duplicates
 from railpulse.llm.language_model import language_model_scores
 from railpulse.llm.line_dedup import longest_rising, remove_shared_lines
@@ -159,6 +161,18 @@ def test_packing(spark, corpus):
         assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 256
 
 
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "PART_LENGTH", 40)
+    text = "Some WORDS, here. " * 30 + "x" * 90 + "\tend.\n"
+    parts = packing._parts(text)
+    assert "".join(parts) == text and len(parts) > 10
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    ids = [i for part in parts for i in encoder.encode(pa.array([part]))[0].tolist()]
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_mixing(corpus):
     assert source_targets([10, 100, 100], [3, 1, 2], 315) == pytest.approx([20, 295 / 3, 590 / 3])
     runs = [sorted((r.row, r.taken, r.size, r.source_size, r.target, r.source or "") for r in words_taken(*mix_sources(corpus, {None: 1, "s1": 2, "s2": 1})).collect()) for _ in range(2)]

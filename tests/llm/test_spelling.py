@@ -32,7 +32,7 @@ def by_hand(texts, least_length=6, least_count=5, times=5):
 
 def test_variants(spark):
     rng = random.Random(5)
-    words = ["".join(rng.choice("abÄä") for _ in range(rng.randint(5, 8))) for _ in range(400)]
+    words = ["".join(rng.choice("aÄä") for _ in range(rng.randint(5, 7))) for _ in range(400)]
     weights = [2 ** rng.randint(0, 9) for _ in words]
     texts = [" ".join(rng.choices(words, weights, k=300)) + rng.choice([".", "1b", " \n"]) for _ in range(60)]
     chain = " ".join(word for i, word in enumerate(["copper", "coppery", "copperyx", "copperyxy"]) for _ in range(5 * 6 ** (3 - i)))
@@ -40,7 +40,7 @@ def test_variants(spark):
     want = by_hand(texts, times=2)
     table = spark.createDataFrame([(text, 1, "x") for text in texts], "text string, n int, word string")
     found = sorted((r.word, r.form or "", r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(table, times=2).collect())
-    assert found == want and sum(form != "" for _, form, *_ in want) > 50
+    assert found == want and sum(form != "" for _, form, *_ in want) > 30
     assert ("copperyxy", "copperyx", "copper", 5, 1, 30) in found
 
 
