@@ -20,8 +20,9 @@ SMOOTHING = 1.0
 #: Trusted documents whose words are counted at most.
 MOST_TRUSTED = 20_000
 
-#: The least mean log ratio, in nats for each n-gram, of a text that stays.
-LEAST_RATIO = -0.3
+#: The least mean log ratio, in nats for each n-gram, of a text that stays. On labelled documents that
+#: were held out, no good one was below it, and nearly all poor ones were.
+LEAST_RATIO = -0.15
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
@@ -102,7 +103,7 @@ def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col
     the target's word counts. Words and word pairs fall into 65,536 buckets, and the likeness
     of a text is the mean log ratio between the bucket's share in the target and in the whole
     corpus. A document stays if it has at least 10 words, at most a fifth of them in repeated
-    windows of 5 words, and a likeness of at least -0.3.
+    windows of 5 words, and a likeness of at least -0.15.
 
     Returns one row per input row: ``doc_id``, the five figures of ``text_figures``,
     ``likeness``, ``base_failed``, ``kept`` and the columns named in ``keep``. Missing texts have no
