@@ -169,6 +169,24 @@ def normalize_departures(kept: DataFrame, stations: DataFrame, routes: DataFrame
     return obs, unknown
 
 
+def carried_streaks(summary: DataFrame, threshold: int = 3) -> DataFrame:
+    """Carry failure streaks from chunk to chunk of each (session, provider).
+
+    ``summary`` says for each ``chunk`` whether it had a success (``has_s``), the failures before it (``f0``), the
+    streak at its end (``tail``) and the highest one after a success (``max_after``). Adds the streak
+    carried into the chunk (``carry``), that at its end (``end``) and whether the threshold was ``reached`` in it.
+    """
+    key = ["session_id", "provider"]
+    by_chunk = Window.partitionBy(*key).orderBy("chunk")
+    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("grp", F.sum(F.col("has_s").cast("int")).over(upto))
+    in_grp = Window.partitionBy(*key, "grp").orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    contrib = F.when(F.col("has_s"), F.col("tail")).otherwise(F.col("f0"))
+    summary = summary.withColumn("end", F.sum(contrib).over(in_grp))
+    summary = summary.withColumn("carry", F.coalesce(F.lag("end").over(by_chunk), F.lit(0)).cast("int"))
+    return summary.withColumn("reached", (F.col("carry") + F.col("f0") >= threshold) | (F.col("max_after") >= threshold))
+
+
 def feed_health(payloads: DataFrame, threshold: int = 3, chunk: str = "1 hour") -> DataFrame:
     """Consecutive-failure streak and disabled flag per request, within (session_id, provider).
 
@@ -213,16 +231,10 @@ def feed_health(payloads: DataFrame, threshold: int = 3, chunk: str = "1 hour")
         F.max_by("local", F.struct(*order)).alias("tail"),
         F.coalesce(F.max(F.when(F.col("island") > 0, F.col("local"))), F.lit(0)).alias("max_after"),
     )
+    summary = carried_streaks(summary, threshold)
     by_chunk = Window.partitionBy(*key).orderBy("chunk")
-    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("grp", F.sum(F.col("has_s").cast("int")).over(upto))
-    in_grp = Window.partitionBy(*key, "grp").orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    contrib = F.when(F.col("has_s"), F.col("tail")).otherwise(F.col("f0"))
-    summary = summary.withColumn("end", F.sum(contrib).over(in_grp))
-    summary = summary.withColumn("carry", F.coalesce(F.lag("end").over(by_chunk), F.lit(0)).cast("int"))
-    reached = (F.col("carry") + F.col("f0") >= threshold) | (F.col("max_after") >= threshold)
     summary = summary.withColumn(
-        "disabled_before", F.coalesce(F.max(reached).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+        "disabled_before", F.coalesce(F.max("reached").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
     ).select(*key, "chunk", "carry", "disabled_before")
 
     rows = local.join(summary, [*key, "chunk"], "inner")

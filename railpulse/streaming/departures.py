@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from railpulse.config import WATERMARK
 from railpulse.operators import feeds as ops
+from railpulse.operators.stations import learnt_station_ids
 from railpulse.sources import payloads as parse
-from railpulse.streaming.common import OPEN_BATCH, PAYLOAD_SCHEMA, hold_until_complete, read_landing, read_sink, run_to_end, write_batch
+from railpulse.streaming.common import (
+    CLOSED_SCHEMA, OPEN_BATCH, PAYLOAD_SCHEMA, closed_rounds, hold_until_complete, open_rounds, read_landing, read_sink, run_to_end, write_batch,
+)
 
 STORED_SCHEMA = (
     "payload_id bigint, pos int, station_id bigint, distance_km double, time_of_day int, day_of_week int, "
     "is_peak_hour int, is_cologne_bottleneck int, delay_minutes double, source string, api_timestamp timestamp_ntz"
 )
-ROUNDS_SCHEMA = "station string, poll_id bigint"
+LEARNT_SCHEMA = "id bigint, name string, eva string, ds100 string, latitude double, longitude double"
+SEEN_SCHEMA = "station string, departures bigint"
 REJECT_SCHEMA = "payload_id bigint, pos int, station string, poll_id bigint, polled_at timestamp_ntz, reason string"
 STORED_COLUMNS = [c.split()[0] for c in STORED_SCHEMA.split(", ")]
 
@@ -31,10 +35,25 @@ def _on_time(payloads: DataFrame, watermark: str) -> DataFrame:
     return payloads.filter(~ops.late_payload(watermark=watermark))
 
 
-def _complete_rounds(departures: DataFrame, stations: DataFrame, routes: DataFrame):
-    kept = ops.departure_failover(departures)
+def _store_rounds(rows: DataFrame, batch_id: int, stations: DataFrame, routes: DataFrame, out_dir: str, ensemble=None, directory: DataFrame | None = None) -> None:
+    """Fail over, normalise and store complete rounds as the folders of one batch, replacing an earlier attempt."""
+    folder = lambda name: os.path.join(out_dir, name)
+    kept = ops.departure_failover(rows)
+    if directory is not None:
+        seen = kept.groupBy("station").agg(F.count("*").alias("departures")).persist()
+        learnt = learnt_station_ids(seen.select("station"), stations, directory).persist()
+        write_batch(seen, folder("seen"), batch_id)
+        new = learnt.filter("match = 'new'").select(F.col("station_id").alias("id"), F.col("station").alias("name"), "eva", "ds100", "latitude", "longitude")
+        write_batch(new, folder("learnt_stations"), batch_id)
+        stations = learnt.select(F.col("station_id").alias("id"), F.col("station").alias("name"))
     obs, unknown = ops.normalize_departures(kept, stations, routes)
-    return obs.select(*STORED_COLUMNS), unknown
+    obs = obs.select(*STORED_COLUMNS).persist()
+    write_batch(obs, folder("delays"), batch_id)
+    if ensemble is not None:
+        write_batch(score_departures(ensemble, obs), folder("scored"), batch_id)
+    write_batch(unknown, folder("rejects"), batch_id)
+    for stored in [obs] if directory is None else [obs, learnt, seen]:
+        stored.unpersist()
 
 
 def stream_departures(
@@ -47,17 +66,19 @@ def stream_departures(
     files_per_trigger: int | None = 1,
     drain: bool = True,
     ensemble=None,
+    directory: DataFrame | None = None,
 ) -> DataFrame:
     """Run the ingest stream over everything landed so far and return the stored rows.
 
-    ``out_dir`` holds ``checkpoint/``, the sink ``delays/``, the emitted rounds ``rounds/`` and
-    the quarantine ``rejects/``. Rerunning resumes from the checkpoint; each batch's files are
-    replaced on retry, and rows of rounds already stored are never appended again. With
-    ``drain`` the rounds still open at the end of the input are completed from the landed files.
+    ``out_dir`` holds ``checkpoint/``, the sink ``delays/``, the closed ``rounds/`` and the
+    quarantine ``rejects/``. Rerunning resumes from the checkpoint. Every batch depends on its own
+    rows alone and replaces its folders, so a repeated one stores the same rows. With ``drain`` the
+    rounds still open at the end of the input are added as far as they have come.
     With an ``ensemble`` (a :class:`railpulse.ensemble.DelayEnsemble`) every stored departure is
-    also scored in the same micro-batch and written to ``scored/``.
+    also scored in the same micro-batch and written to ``scored/``. With a ``directory`` of looked-up
+    stations, those that ``stations`` lacks are learnt (see :func:`stream_learn_stations`).
     """
-    sink, rounds_dir, rejects_dir = (os.path.join(out_dir, n) for n in ("delays", "rounds", "rejects"))
+    rounds_dir, rejects_dir = os.path.join(out_dir, "rounds"), os.path.join(out_dir, "rejects")
     stations = stations.cache()
     routes = routes.cache()
     landed = _on_time(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger), watermark)
@@ -66,17 +87,10 @@ def stream_departures(
     held = hold_until_complete(departures, ["station", "poll_id"], "polled_at", ["payload_id", "pos"], watermark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = read_sink(spark, rounds_dir, ROUNDS_SCHEMA)
-        fresh = batch.join(done, ["station", "poll_id"], "left_anti").persist()
-        obs, unknown = _complete_rounds(fresh, stations, routes)
-        obs = obs.persist()
-        write_batch(obs, sink, batch_id)
-        if ensemble is not None:
-            write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), batch_id)
-        write_batch(unknown, rejects_dir, batch_id)
-        write_batch(fresh.select("station", "poll_id").distinct(), rounds_dir, batch_id)
-        obs.unpersist()
-        fresh.unpersist()
+        batch = batch.persist()
+        _store_rounds(batch, batch_id, stations, routes, out_dir, ensemble, directory)
+        write_batch(closed_rounds(batch), rounds_dir, batch_id)
+        batch.unpersist()
 
     q = (
         held.writeStream.foreachBatch(process)
@@ -94,8 +108,8 @@ def stream_departures(
     run_to_end(q)
     run_to_end(rq)
     if drain:
-        drain_departures(spark, landing_dir, stations, routes, out_dir, watermark, ensemble)
-    return read_sink(spark, sink, STORED_SCHEMA)
+        drain_departures(spark, landing_dir, stations, routes, out_dir, watermark, ensemble, directory)
+    return read_sink(spark, os.path.join(out_dir, "delays"), STORED_SCHEMA, with_open=drain)
 
 
 def score_departures(ensemble, stored: DataFrame) -> DataFrame:
@@ -110,25 +124,52 @@ def score_departures(ensemble, stored: DataFrame) -> DataFrame:
     )
 
 
-def drain_departures(spark: SparkSession, landing_dir: str, stations, routes, out_dir: str, watermark: str = WATERMARK, ensemble=None) -> None:
+def drain_departures(
+    spark: SparkSession, landing_dir: str, stations, routes, out_dir: str, watermark: str = WATERMARK, ensemble=None, directory: DataFrame | None = None
+) -> None:
     """Store the rounds that are still open when the landed input ends, as far as they have come.
 
-    They aren't marked as done: a later run replaces them, and its stream stores them again once
+    They aren't marked as closed: a later run replaces them, and its stream stores them again once
     they are complete.
     """
-    sink, rounds_dir, rejects_dir = (os.path.join(out_dir, n) for n in ("delays", "rounds", "rejects"))
     payloads = _on_time(spark.read.schema(PAYLOAD_SCHEMA).parquet(landing_dir), watermark)
-    departures = parse.parse_departure_payloads(payloads)
-    done = read_sink(spark, rounds_dir, ROUNDS_SCHEMA)
-    todo = departures.join(done, ["station", "poll_id"], "left_anti").persist()
-    obs, unknown = _complete_rounds(todo, stations, routes)
-    write_batch(obs, sink, OPEN_BATCH)
-    if ensemble is not None:
-        write_batch(score_departures(ensemble, obs), os.path.join(out_dir, "scored"), OPEN_BATCH)
-    write_batch(unknown, rejects_dir, OPEN_BATCH)
+    recent, closed = open_rounds(payloads, read_sink(spark, os.path.join(out_dir, "rounds"), CLOSED_SCHEMA), watermark)
+    todo = parse.parse_departure_payloads(recent).join(closed, ["station", "poll_id"], "left_anti").persist()
+    _store_rounds(todo, OPEN_BATCH, stations, routes, out_dir, ensemble, directory)
     todo.unpersist()
 
 
+def stream_learn_stations(
+    spark: SparkSession,
+    landing_dir: str,
+    stations: DataFrame,
+    directory: DataFrame,
+    routes: DataFrame,
+    out_dir: str,
+    watermark: str = WATERMARK,
+    files_per_trigger: int | None = 1,
+) -> DataFrame:
+    """Store departures as they arrive, those of stations new to the dimension included.
+
+    New stations go to ``learnt_stations/`` with what the ``directory`` of looked-up stations knows of
+    them (see :func:`learnt_stations`), and their departures to ``delays/`` under their ids. The ids follow from
+    the stations alone, so batches may be cut in any way and repeated.
+
+    Returns one row per station with departures: ``station``, ``match``, ``stored_id``, ``station_id`` and ``departures``.
+    """
+    stream_departures(spark, landing_dir, stations, routes, out_dir, watermark, files_per_trigger, directory=directory)
+    seen = read_sink(spark, os.path.join(out_dir, "seen"), SEEN_SCHEMA).groupBy("station").agg(F.sum("departures").alias("departures"))
+    ids = learnt_station_ids(seen.select("station"), stations, directory).select("station", "match", "stored_id", "station_id")
+    return ids.join(seen, "station")
+
+
+def learnt_stations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stations that a stream has learnt, one row per id; of several names the first one."""
+    rows = read_sink(spark, os.path.join(out_dir, "learnt_stations"), LEARNT_SCHEMA)
+    first = F.min_by(F.struct("name", "eva", "ds100", "latitude", "longitude"), "name").alias("first")
+    return rows.groupBy("id").agg(first).select("id", "first.*")
+
+
 HISTORY_SCHEMA = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, mean_delay double, max_delay double"
 
 

@@ -1,36 +1,39 @@
-"""Streaming feed health: each provider's failure streak carried across micro-batches."""
+"""Streaming feed health: each provider's failure streak, from summaries of short stretches of time."""
 
 from __future__ import annotations
 
 import os
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from railpulse.operators.common import interval_micros
+from railpulse.operators.feeds import carried_streaks
 from railpulse.streaming.common import PAYLOAD_SCHEMA, read_landing, read_sink, run_to_end, write_batch
 
-HEALTH_SCHEMA = "session_id bigint, provider string, requests bigint, streak int, disabled boolean"
-_STATE = (
-    "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>, event_ms array<bigint>, "
-    "folded bigint, folded_streak int, folded_disabled boolean"
-)
+CHUNK_SCHEMA = "session_id bigint, provider string, chunk bigint, requests bigint, has_s boolean, f0 int, tail int, max_after int"
+_STATE = "polled_us array<bigint>, payload_ids array<bigint>, statuses array<int>"
 
 
-def replay_streak(provider: str, statuses, threshold: int = 3, streak: int = 0, disabled: bool = False):
-    """Streak and disabled flag after one provider's ordered request statuses, from a start state."""
-    for st in statuses:
-        if st == 200:
-            streak = 0
-        elif st == 429 and provider in ("v6", "iris"):
-            pass
-        else:
+def summarise_chunk(provider: str, statuses: list[int]) -> tuple[bool, int, int, int]:
+    """What the ordered request statuses of one stretch do to any streak carried into it.
+
+    Whether there was a success, the failures before it, the streak at the end, and the highest one
+    after a success.
+    """
+    has_success, before, streak, highest = False, 0, 0, 0
+    for status in statuses:
+        if status == 200:
+            has_success, streak = True, 0
+        elif status != 429 or provider not in ("v6", "iris"):
             streak += 1
-        if streak >= threshold:
-            disabled = True
-    return streak, disabled
+        if has_success:
+            highest = max(highest, streak)
+        else:
+            before = streak
+    return has_success, before, streak, highest
 
 
 def stream_feed_health(
@@ -40,76 +43,63 @@ def stream_feed_health(
     files_per_trigger: int | None = 1,
     threshold: int = 3,
     max_lateness: str | None = None,
+    chunk: str = "1 hour",
 ) -> DataFrame:
     """Streak and disabled state per (session, provider), whatever the arrival order.
 
-    Requests may land late and none is dropped, so the state keeps each session's requests
-    (time, id, status) in request order and replays them when a batch brings new ones. With
-    ``max_lateness`` (a promise that no request lands later than that after a newer one), the
-    requests older than the watermark minus that bound are folded into a carried (count,
-    streak, disabled) summary and leave the state, which then stays bounded for sessions of
-    any length. Each batch upserts the changed keys; the sink is read as the latest row per key.
+    Requests may land late and none is dropped. They are kept in state by the hour in which they were
+    polled, so a late one changes the summary of its hour and no group grows with its session.
+    The summaries are put together when the result is read. With ``max_lateness``, a promise that
+    no request lands later than that after a newer one, hours leave the state once nothing can
+    come for them. The sink has the summaries that each batch changed; the latest one counts.
     """
-    from railpulse.operators.common import interval_micros
-
     sink = os.path.join(out_dir, "health")
-    horizon_ms = interval_micros(max_lateness) // 1000 if max_lateness else None
-    reqs = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger).select(
+    width = interval_micros(chunk)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    requests = read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger).select(
         "session_id",
         "provider",
         "payload_id",
-        "polled_at",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("polled_at")).alias("polled_us"),
         "status",
+        F.timestamp_diff("MICROSECOND", epoch, F.col("polled_at")).alias("polled_us"),
+        F.col("polled_at").cast("timestamp").alias("_event"),
     )
-    reqs = reqs.withColumn("_event", F.col("polled_at").cast("timestamp"))
-    if horizon_ms is not None:
-        reqs = reqs.withWatermark("_event", max_lateness)
-    # Folding compares with the watermark in its own clock, whatever the session time zone.
-    reqs = reqs.withColumn("event_ms", F.unix_millis(F.col("_event"))).drop("polled_at")
+    if max_lateness:
+        requests = requests.withWatermark("_event", max_lateness)
+    # Timeouts are set in the watermark's own clock, whatever the session time zone is.
+    requests = requests.withColumn("chunk", F.floor(F.col("polled_us") / width)).withColumn("event_ms", F.unix_millis("_event"))
 
-    def fn(key, pdfs, state: GroupState):
-        session_id, provider = key
-        if state.exists:
-            t, ids, sts, evs, folded, f_streak, f_disabled = state.get
-            cur = pd.DataFrame({"polled_us": list(t), "payload_id": list(ids), "status": list(sts), "event_ms": list(evs)})
-        else:
-            cur = pd.DataFrame({"polled_us": [], "payload_id": [], "status": [], "event_ms": []})
-            folded, f_streak, f_disabled = 0, 0, False
-        parts = [cur] + [p[["polled_us", "payload_id", "status", "event_ms"]] for p in pdfs]
-        allr = pd.concat(parts, ignore_index=True).drop_duplicates(subset=["payload_id"]).sort_values(["polled_us", "payload_id"])
-        streak, disabled = replay_streak(provider, allr["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
-        requests = int(folded) + len(allr)
-        if horizon_ms is not None and state.getCurrentWatermarkMs() > 0:
-            cut_ms = state.getCurrentWatermarkMs() - horizon_ms
-            old = allr[allr["event_ms"] < cut_ms]
-            if len(old):
-                f_streak, f_disabled = replay_streak(provider, old["status"].tolist(), threshold, int(f_streak), bool(f_disabled))
-                folded = int(folded) + len(old)
-                allr = allr[allr["event_ms"] >= cut_ms]
-        state.update(
-            (
-                allr["polled_us"].astype(np.int64).tolist(),
-                allr["payload_id"].astype(np.int64).tolist(),
-                allr["status"].astype(np.int32).tolist(),
-                allr["event_ms"].astype(np.int64).tolist(),
-                int(folded),
-                int(f_streak),
-                bool(f_disabled),
-            )
-        )
-        yield pd.DataFrame({"session_id": [session_id], "provider": [provider], "requests": [requests], "streak": [streak], "disabled": [disabled]})
+    def changed(key, batches, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        session_id, provider, hour = key
+        held = dict(zip(state.get[1], zip(state.get[0], state.get[2]))) if state.exists else {}
+        latest = 0
+        for batch in batches:
+            held |= dict(zip(batch["payload_id"].tolist(), zip(batch["polled_us"].tolist(), batch["status"].tolist())))
+            latest = max(latest, int(batch["event_ms"].max()))
+        ids = sorted(held, key=lambda i: (held[i][0], i))
+        times, statuses = [held[i][0] for i in ids], [held[i][1] for i in ids]
+        state.update((times, ids, statuses))
+        if max_lateness:
+            state.setTimeoutTimestamp(latest + width // 1000)
+        row = (session_id, provider, hour, len(ids), *summarise_chunk(provider, statuses))
+        yield pd.DataFrame([row], columns=["session_id", "provider", "chunk", "requests", "has_s", "f0", "tail", "max_after"])
 
-    out = reqs.groupBy("session_id", "provider").applyInPandasWithState(fn, HEALTH_SCHEMA, _STATE, "update", GroupStateTimeout.NoTimeout)
-    q = (
-        out.writeStream.outputMode("update")
+    timeout = GroupStateTimeout.EventTimeTimeout if max_lateness else GroupStateTimeout.NoTimeout
+    summaries = requests.groupBy("session_id", "provider", "chunk").applyInPandasWithState(changed, CHUNK_SCHEMA, _STATE, "update", timeout)
+    query = (
+        summaries.writeStream.outputMode("update")
         .foreachBatch(lambda b, i: write_batch(b.withColumn("_batch", F.lit(int(i))), sink, i))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint", "health"))
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(q)
-    rows = read_sink(spark, sink, HEALTH_SCHEMA + ", _batch bigint")
-    return rows.groupBy("session_id", "provider").agg(
-        F.max_by("requests", "_batch").alias("requests"), F.max_by("streak", "_batch").alias("streak"), F.max_by("disabled", "_batch").alias("disabled")
+    run_to_end(query)
+    figures = F.struct("requests", "has_s", "f0", "tail", "max_after")
+    latest = read_sink(spark, sink, CHUNK_SCHEMA + ", _batch bigint").groupBy("session_id", "provider", "chunk").agg(F.max_by(figures, "_batch").alias("s"))
+    carried = carried_streaks(latest.select("session_id", "provider", "chunk", "s.*"), threshold)
+    return carried.groupBy("session_id", "provider").agg(
+        F.sum("requests").alias("requests"), F.max_by("end", "chunk").cast("int").alias("streak"), F.max("reached").alias("disabled")
     )

@@ -73,6 +73,21 @@ def test_feed_health_folding_matches_batch(spark, sf001, tmp_path):
     assert bounded == last
 
 
+def test_feed_health_state_is_cut_by_the_hour(spark, tmp_path):
+    # Statuses are made up for the test: one session of two days, with a request that lands last but was polled first.
+    statuses = [200 if i % 7 == 3 else 503 for i in range(500)]
+    rows = [(i + 1, 7, i, "vbb", "A", T0 + i * 360 * S, T0 + i * 360 * S, s, "") for i, s in enumerate(statuses)]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, rows[1:], PAYLOAD_SCHEMA, landing, 2)
+    stream_feed_health(spark, landing, out)
+    land(spark, rows[:1] + rows[-1:], PAYLOAD_SCHEMA, landing, 1)
+    found = [tuple(r) for r in stream_feed_health(spark, landing, out).collect()]
+    assert found == [(7, "vbb", 500, 6, True)] and feed_health(spark.createDataFrame(rows, PAYLOAD_SCHEMA)).where("payload_id = 500").first().streak == 6
+    last = max(os.listdir(os.path.join(out, "health")), key=lambda name: int(name.partition("=")[2] or -1))
+    changed = spark.read.parquet(os.path.join(out, "health", last)).collect()
+    assert len(changed) == 2 and max(r.requests for r in changed) <= 10
+
+
 def test_stream_scores_departures(spark, tmp_path):
     from railpulse.ensemble.members import member_pipeline, ridge_reg_param
     from railpulse.ensemble.model import DelayEnsemble
