@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.operators.common import spread_for_parsing
-from railpulse.sources.payloads import parse_timetable_body
+from railpulse.sources.payloads import first_element, parse_timetable_body
 
 STOP = "struct<_pt:string,_tl:string,_l:string,_ppth:string>"
 TRAINS = f"struct<s:array<struct<ar:array<{STOP}>,dp:array<{STOP}>>>,_corrupt_record:string>"
@@ -40,7 +40,8 @@ def connections_to_hold(payloads: DataFrame, late_seconds: int = 600) -> DataFra
     timetable, so nothing is shuffled but the removal of payloads that landed twice.
     """
     iris = payloads.where("status = 200 and provider = 'iris'").select("payload_id", "station", "body")
-    timetable = spread_for_parsing(iris).select("payload_id", "station", parse_timetable_body("body", TRAINS).alias("t"))
+    well_formed = spread_for_parsing(iris).where(first_element("body", "s", ()).isNotNull())
+    timetable = well_formed.select("payload_id", "station", parse_timetable_body("body", TRAINS).alias("t"))
     trains = timetable.where("t._corrupt_record is null").select("payload_id", "station", F.transform("t.s", _train).alias("trains"))
     late = trains.select("*", F.posexplode("trains").alias("late_train", "a")).where(F.col("a.late") > late_seconds)
     pairs = late.select("payload_id", "station", "late_train", "a", F.posexplode("trains").alias("held_train", "b"))

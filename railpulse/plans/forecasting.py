@@ -14,12 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railpulse.ensemble.backtest import backtest_weeks
+from railpulse.ensemble.explain import delay_alerts, input_effects
 from railpulse.ensemble.members import member_features
 from railpulse.ensemble.model import DelayEnsemble, load_ensemble, load_member
 from railpulse.ensemble.training import TrainingResult, fit_delay_ensemble, prepare_training_frame
 from railpulse.operators import datasets as ds
 from railpulse.operators import feeds as feed_ops
 from railpulse.operators import journeys
+from railpulse.operators.store import read_delay_table
 from railpulse.plans.experiments import REGIONAL_ROUTE_RULES
 from railpulse.session import scratch_path
 from railpulse.sources.paths import child_names, file_versions, has_rows
@@ -57,6 +60,8 @@ def trained(spark: SparkSession, base_dir: str, seed: int = 42, refreshed: bool
     result = fit_delay_ensemble(prepared, seed)
     prepared.unpersist()
     with _LOCK:
+        for old in [k for k in _TRAINED if k[0] != key[0] or (k[1] != files and {f[0] for f in k[1]} == {f[0] for f in files})]:
+            del _TRAINED[old]  # its files have changed, or its session has ended
         _TRAINED[key] = result
     return result
 
@@ -70,6 +75,26 @@ def train_delay_ensemble(spark: SparkSession, base_dir: str, model_dir: str | No
     return result.comparison
 
 
+def held_out_rows(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """The test rows of the training set's split, with features and label."""
+    return prepare_training_frame(training_set(spark, base_dir), seed).filter("split = 'test'").drop("split")
+
+
+def evaluate_delay_alerts(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """How well the ensemble and its members tell delayed trains from others."""
+    return delay_alerts(trained(spark, base_dir, seed).ensemble, held_out_rows(spark, base_dir, seed))
+
+
+def explain_delay_ensemble(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """How the forecast changes with each input."""
+    return input_effects(trained(spark, base_dir, seed).ensemble, held_out_rows(spark, base_dir, seed))
+
+
+def backtest_delay_ensemble(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """How well an ensemble trained on the delays stored until a week forecasts that week."""
+    return backtest_weeks(read_delay_table(read_table(spark, base_dir, "real_delays")), seed)
+
+
 def fit_kernel_ridge(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Coefficients and intercept of the ridge member fitted on the train split."""
     lr = trained(spark, base_dir, seed).ensemble.members["gaussian"].stages[-1]

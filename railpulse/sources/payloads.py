@@ -30,17 +30,23 @@ def trimmed_body(body: str | Column = "body") -> Column:
     return F.regexp_replace(b, r"^\s+", "")
 
 
+def _stands_alone(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing behind it, which would add a key to an object around it."""
+    return F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}")))) == 1
+
+
 def parse_departure_body(body: str | Column = "body") -> Column:
     """Struct ``(body.departures, _corrupt_record)`` of a departure-board JSON body.
 
     A body starting with ``[`` is the array of departures itself; any other is an object with a
     top-level ``departures`` array. Both are put into one more object before parsing, so they share
-    a schema and text behind the body breaks the parse instead of being ignored.
+    a schema and text behind the body breaks the parse instead of being ignored. Null for anything
+    else than one JSON value.
     """
     t = trimmed_body(body)
     bare = F.concat(F.lit('{"body":{"departures":'), t, F.lit("}}"))
     wrapped = F.concat(F.lit('{"body":'), t, F.lit("}"))
-    return F.from_json(F.when(F.substring(t, 1, 1) == "[", bare).otherwise(wrapped), DEPARTURE_ENVELOPE, _CORRUPT)
+    return F.when(_stands_alone(t), F.from_json(F.when(F.substring(t, 1, 1) == "[", bare).otherwise(wrapped), DEPARTURE_ENVELOPE, _CORRUPT))
 
 
 def departure_body_malformed(parsed: Column) -> Column:
@@ -51,7 +57,7 @@ def departure_body_malformed(parsed: Column) -> Column:
 
 def parse_timetable_body(body: str | Column = "body", schema: str = TIMETABLE) -> Column:
     """Struct of the ``s`` elements of an IRIS timetable XML body, by default with their ``ar`` delays."""
-    return F.from_xml(trimmed_body(body), schema, _CORRUPT)
+    return F.from_xml(trimmed_body(body), schema, {**_CORRUPT, "ignoreSurroundingSpaces": "false"})
 
 
 def first_element(body: str | Column, tag: str, attributes: tuple[str, ...], filled: str | None = None) -> Column:
@@ -89,7 +95,7 @@ def parse_station_hits(body: str | Column = "body") -> Column:
     """Struct ``(hits, _corrupt_record)`` of a station-search JSON array body; null for non-arrays."""
     t = trimmed_body(body)
     wrapped = F.from_json(F.concat(F.lit('{"hits":'), t, F.lit("}")), STATION_HITS_ENVELOPE, _CORRUPT)
-    return F.when(F.substring(t, 1, 1) == "[", wrapped)
+    return F.when((F.substring(t, 1, 1) == "[") & _stands_alone(t), wrapped)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
+from railpulse.operators.connections import connections_to_hold
 from railpulse.plans import feeds
 
 
@@ -54,3 +55,11 @@ def test_connections_match_python(spark, tables):
     got = [tuple(r) for r in feeds.connections_to_hold(spark, folder).select(*columns).collect()]
     assert len(got) == len(set(got)) and set(got) == want
     assert want
+
+
+def test_bodies_are_whole_and_text_is_as_written(spark):
+    # Timetables are made up for the test.
+    body = '<timetable><s><ar pt="2603100800" tl="1200" l=" RE 1 "/></s><s><dp pt="2603100810" ppth="Köln|Bonn"/></s></timetable>'
+    rows = [(i, "A", "iris", 200, text) for i, text in enumerate([body, body + "<x>", body + "junk"])]
+    found = connections_to_hold(spark.createDataFrame(rows, "payload_id bigint, station string, provider string, status int, body string")).collect()
+    assert [(r.payload_id, r.late_line, r.hold_minutes) for r in found] == [(0, " RE 1 ", 10.0)]

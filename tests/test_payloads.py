@@ -79,6 +79,15 @@ def test_text_behind_a_body_is_refused(spark):
     assert sorted(r.payload_id for r in parse.departure_rejects(rows).collect()) == [1, 2, 3]
 
 
+def test_keys_behind_a_body_are_refused(spark):
+    bodies = ['{"departures":[{"delay":60}]},"x":1', '[{"delay":60}],"x":{}', '{"departures":[{"delay":60}]},"body":{}', '[{"delay":60}]\n']
+    rows = payloads(spark, [(i, "v6", "A", 200, body) for i, body in enumerate(bodies)])
+    assert [r.payload_id for r in parse.parse_departure_payloads(rows).collect()] == [4]
+    assert sorted(r.payload_id for r in parse.departure_rejects(rows).collect()) == [1, 2, 3]
+    hits = spark.createDataFrame([(i, "v6", "X", T0, 200, '[{"id":"1","name":"X"}]' + end) for i, end in enumerate([',"x":1', ""])], "response_id bigint, provider string, query string, fetched_at timestamp_ntz, status int, body string")
+    assert [r.response_id for r in parse.parse_station_json(hits).collect()] == [1]
+
+
 def test_whole_xml_bodies_count(spark):
     bodies = ['<timetable><x><ar tl="120"/></x><s><ar tl="60"/></s></timetable>', '<timetable><s><ar tl="60"/></s></timetable><more/>', '<ar tl="180"/>', '<timetable><s><ar tl="60"/></s></timetable> text']
     rows = payloads(spark, [(i, "iris", "A", 200, body) for i, body in enumerate(bodies)])
