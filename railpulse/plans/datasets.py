@@ -57,7 +57,8 @@ def collect_training_snapshot(
     """One training snapshot: a quota of fused real rows plus synthetic rows.
 
     The snapshot is written under its collection time (``training_data_YYYYMMDD_HHMMSS``,
-    by default the latest poll time it uses) and replaces the current training table.
+    by default the latest poll time it uses) and published as the current training table, which
+    :func:`railpulse.sources.versions.current_table` reads. A failed write leaves the one before.
     """
     import os
 
@@ -65,6 +66,7 @@ def collect_training_snapshot(
 
     from railpulse.session import scratch_path
     from railpulse.sources.sinks import write_table
+    from railpulse.sources.versions import publish
 
     fused = feed_ops.fused_observations(read_table(spark, base_dir, "departure_payloads"))
     snap = ops.training_snapshot(fused, n_samples, real_ratio, seed)
@@ -73,7 +75,7 @@ def collect_training_snapshot(
     name = "training_data_" + (when.strftime("%Y%m%d_%H%M%S") if when is not None else "00000000_000000")
     path = write_table(snap, os.path.join(root, "snapshots", f"snapshot={name}"))
     written = spark.read.parquet(path)
-    write_table(written, os.path.join(root, "current"))
+    publish(written, os.path.join(root, "current"))
     return written
 
 

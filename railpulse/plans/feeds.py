@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import connections
+from railpulse.operators import connections, trains
 from railpulse.operators import feeds as ops
 from railpulse.sources import payloads as parse
 from railpulse.sources.tables import read_table
@@ -106,7 +106,7 @@ def ingest_departure_feeds(spark: SparkSession, base_dir: str, store_dir: str |
 
     obs, rejects = ingest(spark, base_dir, materialize=True)
     root = store_dir or scratch_path(spark, "delay_store")
-    append_new_rows(stored_delay_rows(obs), os.path.join(root, "real_delays"), ["payload_id", "pos"])
+    append_new_rows(stored_delay_rows(obs), os.path.join(root, "real_delays"), ["payload_id", "pos"], time_col="api_timestamp")
     write_table(rejects.unionByName(oversized_delays(obs), allowMissingColumns=True), os.path.join(root, "quarantine"))
     return obs
 
@@ -155,6 +155,22 @@ def approx_distinct_directions(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.approx_distinct_directions(parse.parse_departure_payloads(_payloads(spark, base_dir)))
 
 
+def final_train_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every train once, with its first, last and largest delay."""
+    return trains.final_train_delays(ops.departure_failover(parse.parse_departure_payloads(_payloads(spark, base_dir), with_trips=True)))
+
+
+def estimate_route_distances(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A distance for every route seen; the completed route table is published for later ingests."""
+    from railpulse.session import scratch_path
+    from railpulse.sources.versions import current_table, publish
+
+    kept = ops.departure_failover(parse.parse_departure_payloads(_payloads(spark, base_dir)))
+    root = out_dir or scratch_path(spark, "route_distances")
+    publish(trains.estimate_route_distances(kept, *(read_table(spark, base_dir, name) for name in ("stations", "zones", "routes"))), root)
+    return current_table(spark, root)
+
+
 def live_departure_board(spark: SparkSession, base_dir: str, stations=None, limit: int = 3, seed: int = 42) -> DataFrame:
     """Latest departures of chosen stations as ``Station, slot, Time, Delay``; gaps get synthetic rows.
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railpulse.operators import punctuality
 from railpulse.operators import stats as ops
+from railpulse.session import scratch_path
 from railpulse.sources.tables import read_table
 
 
@@ -43,6 +45,21 @@ def synthetic_delay_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.synthetic_delay_gap(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "real_delays"))
 
 
+def delay_disruptions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Spells of heavily delayed departures per station."""
+    return punctuality.delay_disruptions(read_table(spark, base_dir, "real_delays"), gap)
+
+
+def delay_tail_fit(spark: SparkSession, base_dir: str, start: float = 10.0) -> DataFrame:
+    """Whether heavy delays fall off exponentially or as a power law."""
+    return punctuality.delay_tail_fit(read_table(spark, base_dir, "real_delays"), start)
+
+
+def publish_daily_punctuality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily punctuality per station with all its revisions, published below ``out_dir`` or a fresh folder."""
+    return punctuality.publish_punctuality(spark, read_table(spark, base_dir, "real_delays"), out_dir or scratch_path(spark, "punctuality"))
+
+
 def delay_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean delay per station in 15-minute windows."""
     return ops.delay_history(read_table(spark, base_dir, "real_delays"))
@@ -211,3 +228,43 @@ SELECT is_peak_hour, is_cologne_bottleneck, max(ns)::BIGINT AS synthetic_rows, m
        CASE WHEN max(ns) > 0 AND max(nr) > 0 THEN max(abs(s / ns - r / nr)) END AS gap
 FROM c GROUP BY ALL
 """
+
+DELAY_DISRUPTIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (station_id, distance_km, time_of_day, day_of_week, is_peak_hour, is_cologne_bottleneck, delay_minutes, source, api_timestamp)
+         station_id, api_timestamp AS t, delay_minutes::DOUBLE AS delay
+  FROM real_delays
+  WHERE coalesce(source, 'real') = 'real' AND station_id IS NOT NULL AND api_timestamp IS NOT NULL AND delay_minutes IS NOT NULL
+), h AS (
+  SELECT *, CASE WHEN t <= lag(t) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM d WHERE delay > 10 WINDOW w AS (PARTITION BY station_id ORDER BY t)
+), r AS (SELECT *, sum(begins) OVER (PARTITION BY station_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS run FROM h),
+s AS (SELECT station_id, min(t) AS started_at, max(t) AS ended_at, count(*) AS heavy, max(delay) AS max_delay, sum(delay) AS lost_minutes
+      FROM r GROUP BY station_id, run HAVING count(*) > 1)
+SELECT s.station_id, started_at, ended_at, heavy,
+       (SELECT count(*) FROM d WHERE d.station_id = s.station_id AND d.t BETWEEN s.started_at AND s.ended_at) AS departures, max_delay, lost_minutes
+FROM s
+"""
+
+DELAY_TAIL_FIT_SQL = """
+WITH h AS (SELECT station_id, delay_minutes::DOUBLE AS x FROM real_delays WHERE coalesce(source, 'real') = 'real' AND delay_minutes > 10),
+b AS (SELECT station_id, x FROM h WHERE station_id IS NOT NULL UNION ALL SELECT NULL, x FROM h),
+f AS (SELECT station_id, count(*) AS rows, avg(x - 10) AS mean_excess, 1 + count(*) / sum(ln(x / 10)) AS exponent FROM b GROUP BY station_id),
+r AS (SELECT b.station_id, avg(ln((exponent - 1) / 10 * pow(x / 10, -exponent)) - ln(exp(-(x - 10) / mean_excess) / mean_excess)) AS log_ratio
+      FROM b JOIN f ON b.station_id IS NOT DISTINCT FROM f.station_id GROUP BY b.station_id)
+SELECT f.station_id, rows, mean_excess, exponent, log_ratio, CASE WHEN log_ratio > 0 THEN 'power_law' ELSE 'exponential' END AS tail
+FROM f JOIN r ON f.station_id IS NOT DISTINCT FROM r.station_id
+"""
+
+PUBLISH_DAILY_PUNCTUALITY_SQL = """
+WITH d AS (
+  SELECT station_id, api_timestamp::DATE AS service_day, min(created_at)::DATE AS published_on, any_value(delay_minutes)::DOUBLE AS delay
+  FROM real_delays
+  WHERE coalesce(source, 'real') = 'real' AND station_id IS NOT NULL AND api_timestamp IS NOT NULL AND delay_minutes IS NOT NULL
+  GROUP BY station_id, distance_km, time_of_day, day_of_week, is_peak_hour, is_cologne_bottleneck, delay_minutes, source, api_timestamp
+), p AS (SELECT station_id, service_day, published_on, count(*) AS added FROM d GROUP BY ALL),
+a AS (SELECT p.station_id, p.service_day, p.published_on, p.added, count(*) AS departures, 100 * avg((delay <= 5)::INT) AS on_time_pct, avg(delay) AS mean_delay
+      FROM p JOIN d ON p.station_id = d.station_id AND p.service_day = d.service_day AND d.published_on <= p.published_on GROUP BY ALL)
+SELECT station_id, service_day, published_on, row_number() OVER w::INT AS revision, added, departures, on_time_pct, mean_delay,
+       published_on = max(published_on) OVER (PARTITION BY station_id, service_day) AS is_latest
+FROM a WINDOW w AS (PARTITION BY station_id, service_day ORDER BY published_on)
+"""

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEPARTURE = "struct<delay:bigint,delayInMinutes:double,when:string,direction:string,line:struct<name:string>>"
+DEPARTURE = "struct<delay:bigint,delayInMinutes:double,when:string,direction:string,line:struct<name:string>,tripId:string>"
 DEPARTURE_ENVELOPE = f"struct<body:struct<departures:array<{DEPARTURE}>>,_corrupt_record:string>"
 STATION_HIT = "struct<id:string,name:string,location:struct<latitude:double,longitude:double>>"
 STATION_HITS_ENVELOPE = f"struct<hits:array<{STATION_HIT}>,_corrupt_record:string>"
@@ -110,11 +110,11 @@ def parse_payload_bodies(payloads: DataFrame, providers=("v6", "vbb")) -> DataFr
     return ok.select("payload_id", "provider", "station", "poll_id", "polled_at", parse_departure_body("body").alias("p"))
 
 
-def explode_departures(parsed: DataFrame) -> DataFrame:
+def explode_departures(parsed: DataFrame, with_trips: bool = False) -> DataFrame:
     """Departure rows of parsed payloads, landed copies removed, hash-partitioned by round.
 
     Columns: payload_id, provider, station, poll_id, polled_at, pos (0-based), delay (seconds),
-    delay_in_minutes, when_text, direction, line.
+    delay_in_minutes, when_text, direction, line and, with ``with_trips``, trip_id.
     """
     rows = parsed.select("payload_id", "provider", "station", "poll_id", "polled_at", F.posexplode(F.col("p.body.departures"))).select(
         "payload_id",
@@ -128,6 +128,7 @@ def explode_departures(parsed: DataFrame) -> DataFrame:
         F.col("col.when").alias("when_text"),
         F.col("col.direction").alias("direction"),
         F.col("col.line.name").alias("line"),
+        *([F.col("col.tripId").alias("trip_id")] if with_trips else []),
     )
     # Landed copies are identical rows, so a full-row distinct (a hash aggregate) removes them.
     # Partitioning by (station, poll_id) first lets the failover window reuse this shuffle.
@@ -143,9 +144,9 @@ def body_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def parse_departure_payloads(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
+def parse_departure_payloads(payloads: DataFrame, providers=("v6", "vbb"), with_trips: bool = False) -> DataFrame:
     """One row per departure of status-200 JSON departure bodies (see :func:`explode_departures`)."""
-    return explode_departures(parse_payload_bodies(payloads, providers))
+    return explode_departures(parse_payload_bodies(payloads, providers), with_trips)
 
 
 def departure_rejects(payloads: DataFrame, providers=("v6", "vbb")) -> DataFrame:
