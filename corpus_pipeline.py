@@ -3,6 +3,11 @@
 Documents that fail the quality rules go, then passages that earlier documents have, then
 near-duplicates; the rest is mixed to the weights of its sources and packed into sequences.
 Each stage is written to the shared folder before the next one reads it.
+
+Missing texts count as empty. The quality rules drop both, so later stages meet them only when they
+are called alone: they then keep them and pack the end mark. Rows that repeat an identifier are told apart
+by their text, and equal rows are near-duplicates of each other. Other columns may have any names
+and pass through all stages but the last. An empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
