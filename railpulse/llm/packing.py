@@ -22,7 +22,7 @@ from railpulse.llm.common import running_totals, small_batches, with_row_id
 STEPS = 256
 
 #: Words whose ids a Python worker keeps at most.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 600_000
 
 #: Pieces of equal length are counted in so many stretches.
 STRETCHES = 256
@@ -33,7 +33,7 @@ ID_BYTES = 4
 PART_LENGTH = 8 << 20
 
 #: Text that is encoded at a time otherwise.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 SPACE = re.compile(r"[\x20\t-\r]")
 
