@@ -37,6 +37,11 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
 
+def stretch_count(rows: int) -> int:
+    """Stretches for :func:`running_totals` over groups of at most so many rows: a power of two, 256 at least."""
+    return max(256, 1 << (rows >> 20).bit_length())
+
+
 def running_totals(rows: DataFrame, group: str, part: str, order: list[str], value: str, total: str) -> DataFrame:
     """Add to each row the sum of ``value`` over the earlier rows of its group.
 

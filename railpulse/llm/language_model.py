@@ -1,4 +1,4 @@
-"""Language-model scores from the counts of all words and word pairs of a corpus."""
+"""Language-model scores from the word counts of a corpus and filters of its pair counts."""
 
 from __future__ import annotations
 
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.bundles import bundled, different_keys, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
 from railpulse.llm.common import byte_texts, small_batches, with_row_id
-from railpulse.llm.hashed_counts import paired, word_hashes
+from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired, word_hashes
 from railpulse.session import checkpoint_root
 
 #: Added to every count of a single token.
 SMOOTHING = 0.1
 
-#: Weight of the pair of tokens against the single token.
-PAIR_WEIGHT = 0.1
+#: How many tokens after a token outweigh what all tokens say about the next one.
+PRIOR_TOKENS = 200.0
+
+#: Count of a pair that is read from the filter with so many levels.
+READ_COUNTS = np.concatenate([[0], LEVELS])
 
 END, START = word_hashes([b"\n", b"\r"])  # no word can be equal to these
 
@@ -67,22 +70,31 @@ def _asked(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bundle, the counts of its keys over the whole corpus. The rows of a range come together."""
-    for key_range, rows in groupby(rows_of(batches), key=lambda r: r[1]):
-        bundles, _, keys, n = zip(*rows)
-        keys = list(map(unpacked_keys, keys))
-        sizes = list(map(len, keys))
-        codes, found = pd.factorize(np.concatenate(keys))
-        total = np.bincount(codes, np.frombuffer(b"".join(n), "<u4"), len(found)).astype(np.int64)
-        counts = [zstandard.compress(part.tobytes(), 1) for part in np.split(total[codes], np.cumsum(sizes)[:-1])]
-        once = np.arange(len(bundles)) == 0  # the range's own figures stand in its first row
-        columns = [pa.array(bundles), pa.array(np.full(len(bundles), key_range)), pa.array(counts, pa.binary()), pa.array(once * np.count_nonzero(total)), pa.array(once * total.sum())]
-        yield pa.record_batch(columns, ["row", "range", "data", "n_different", "n_tokens"])
+def _answered(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What each bundle needs to know of its keys. The rows of a range come together.
+
+    For words these are their counts over the whole corpus. The counts of pairs are entered in
+    the range's filter, which answers with the levels that a pair reaches, a byte for each.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key_range, rows in groupby(rows_of(batches), key=lambda r: r[1]):
+            bundles, _, keys, n = zip(*rows)
+            keys = list(map(unpacked_keys, keys))
+            sizes = list(map(len, keys))
+            codes, found = pd.factorize(np.concatenate(keys))
+            total = np.bincount(codes, np.frombuffer(b"".join(n), "<u4"), len(found)).astype(np.int64)
+            known = total if key_range < ranges else CountFilter.of(found, total).levels(found).astype(np.uint8)
+            answers = [zstandard.compress(part.tobytes(), 1) for part in np.split(known[codes], np.cumsum(sizes)[:-1])]
+            once = np.arange(len(bundles)) == 0  # the range's own figures stand in its first row
+            columns = [pa.array(bundles), pa.array(np.full(len(bundles), key_range)), pa.array(answers, pa.binary()), pa.array(once * np.count_nonzero(total)), pa.array(once * total.sum())]
+            yield pa.record_batch(columns, ["row", "range", "data", "n_different", "n_tokens"])
+
+    return run
 
 
-def _score(ranges: int, n_train: int, n_different: int, n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score the texts of each bundle, which comes first and is followed by its counts in the order of the ranges."""
+def _score(ranges: int, n_train: int, n_different: int, n_texts: int, prior: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Score the texts of each bundle, which comes first and is followed by its answers in the order of the ranges."""
     total = n_train + SMOOTHING * (n_different + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +105,14 @@ def _score(ranges: int, n_train: int, n_different: int, n_texts: int) -> Callabl
                 parts[key_range >= ranges].append(zstandard.decompress(data))
             tokens, before, lengths = _tokens(byte_texts(texts))
             starts = np.cumsum(lengths) - lengths
-            single, pair = (np.frombuffer(b"".join(part), np.int64)[different_keys(keys)[1]] for part, keys in zip(parts, (tokens, paired(before, tokens))))
+            single = np.frombuffer(b"".join(parts[0]), np.int64)[different_keys(tokens)[1]]
+            pair = READ_COUNTS[np.frombuffer(b"".join(parts[1]), np.uint8)[different_keys(paired(before, tokens))[1]]]
 
             history = np.append(n_texts, single[:-1])
             history[starts] = n_texts
             share = (single + SMOOTHING) / total
-            chance = PAIR_WEIGHT * pair / np.maximum(history, 1) + (1 - PAIR_WEIGHT) * share
+            pair = np.minimum(pair, np.minimum(history, single))  # a filter may read too high
+            chance = (pair + prior * share) / (history + prior)
             columns = {
                 "doc_id": texts.column("doc_id"),
                 "held_out": texts.column("held_out"),
@@ -113,14 +127,16 @@ def _score(ranges: int, n_train: int, n_different: int, n_texts: int) -> Callabl
     return run
 
 
-def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as string)), 10) = 0", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as string)), 10) = 0", id_col: str = "doc_id", text_col: str = "text", prior: float = PRIOR_TOKENS) -> DataFrame:
     """Score every document with a model of word pairs learnt from those that aren't held out.
 
     Tokens are the lower-case (A-Z) words of a text and one end. Texts are packed into bundles of
-    a few MB. Each bundle asks for the counts of its different tokens and pairs of neighbours,
-    and gets them from the tasks that count one range of keys each. Every token and pair of the
-    corpus is counted exactly, and no task holds more than a range or a bundle. A token's
-    probability mixes its share after the token before it with its smoothed share of all tokens.
+    a few MB. Each bundle asks for its different tokens and pairs of neighbours, and gets answers
+    from the tasks that hold one range of keys each. Tokens are counted exactly. The counts of
+    pairs are kept in Bloom filters by powers of the square root of 2, one filter for each range,
+    so every pair of a corpus of any size is entered and no task holds more than a range or a
+    bundle. A token's probability is its share after the token before it, to which ``prior``
+    tokens are added that are spread like all tokens.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (log10 probability by the counts of single
@@ -135,11 +151,11 @@ def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_
 
     asked = bundles.select("row", "data").mapInArrow(_asked(ranges), "row long, range long, keys binary, n binary")
     by_range = asked.repartition(2 * ranges, "range").sortWithinPartitions("range")
-    counts = by_range.mapInArrow(_answered, "row long, range long, data binary, n_different long, n_tokens long").checkpoint()
+    counts = by_range.mapInArrow(_answered(ranges), "row long, range long, data binary, n_different long, n_tokens long").checkpoint()
     single = counts.where(F.col("range") < ranges).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "n_different"))).first()
 
     parts = bundles.select("row", F.lit(-1).cast("long").alias("range"), "data").union(counts.select("row", "range", "data"))
     by_bundle = parts.repartition(max(1, corpus["bundles"]), "row").sortWithinPartitions("row", "range")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_bundle.mapInArrow(_score(ranges, single["n_tokens"], single["n_different"], corpus["n_train"]), schema)
+    return by_bundle.mapInArrow(_score(ranges, single["n_tokens"], single["n_different"], corpus["n_train"], prior), schema)

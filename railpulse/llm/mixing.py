@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.common import WORD, running_totals, text_or_empty, with_row_id
+from railpulse.llm.common import WORD, running_totals, stretch_count, text_or_empty, with_row_id
 
 #: A mix has at least so many slots, so that even a small source gets many blocks.
 LEAST_SLOTS = 1 << 16
@@ -13,9 +13,6 @@ LEAST_SLOTS = 1 << 16
 #: Words in a block of a large mix.
 BLOCK_WORDS = 4096
 
-#: The order of each source is summed in so many stretches.
-STRETCHES = 256
-
 POINT_BITS = 52
 
 
@@ -61,7 +58,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], share: float
     shuffled = F.xxhash64(F.lit(seed), F.col(id_col), F.xxhash64(text_col))
     sized = with_row_id(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"), shuffled.alias("place")))
 
-    totals = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
+    totals = {r.source: r.size for r in found}
     names = sorted(totals, key=lambda name: (name is None, name or ""))
     sizes = [totals[name] for name in names]
     targets = source_targets(sizes, [weights.get(name, 0) for name in names], share * sum(sizes), most)
@@ -79,11 +77,12 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], share: float
     point = van_der_corput("slot")
     number = F.size(F.filter(F.lit(bounds), lambda bound: bound <= point)) if bounds else F.lit(0)
     slots = spark.range(n_slots).select(F.col("id").alias("slot"), number.alias("number"), F.lit(1).alias("one"))
-    slots = slots.withColumn("stretch", F.floor(F.col("slot") * STRETCHES / max(1, n_slots)))
+    slots = slots.withColumn("stretch", F.floor(F.col("slot") * stretch_count(n_slots) / max(1, n_slots)))
     turns = running_totals(slots, "number", "stretch", ["slot"], "one", "turn").join(F.broadcast(sources), "number")
     taken = turns.select("slot", "number", (F.col("turn") % F.col("n_blocks")).alias("block"), F.floor(F.col("turn") / F.col("n_blocks")).alias("pass"))
 
-    stretch = F.shiftrightunsigned("place", 64 - (STRETCHES - 1).bit_length())
+    stretches = stretch_count(max((r.docs for r in found), default=0))
+    stretch = F.shiftrightunsigned("place", 64 - (stretches - 1).bit_length())
     line = running_totals(sized.where("size > 0").withColumn("stretch", stretch), "number", "stretch", ["place", "doc_id", "row"], "size", "start")
     end = F.col("start") + F.col("size")
     cut = line.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railpulse.llm.common import running_totals, small_batches, with_row_id
+from railpulse.llm.common import running_totals, small_batches, stretch_count, with_row_id
 
 #: Lengths are matched in steps of a window's 256th part.
 STEPS = 256
@@ -24,9 +24,6 @@ STEPS = 256
 #: Words whose ids a Python worker keeps at most.
 KEPT_WORDS = 600_000
 
-#: Pieces of equal length are counted in so many stretches.
-STRETCHES = 256
-
 ID_BYTES = 4
 
 #: Characters of a very long text that are encoded at a time, up to the next white space.
@@ -250,7 +247,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
         i = np.searchsorted(starts, length_steps.to_numpy(np.int64) * (1 << 48) + rank.to_numpy(np.int64), side="right") - 1
         return pd.DataFrame({"sequence_id": first_sequence[i] + rank.to_numpy() - from_rank[i], "place": place[i]})
 
-    stretched = pieces.withColumn("one", F.lit(1)).withColumn("stretch", F.pmod(F.xxhash64("row"), F.lit(STRETCHES)))
+    stretched = pieces.withColumn("one", F.lit(1)).withColumn("stretch", F.pmod(F.xxhash64("row"), F.lit(stretch_count(int(counts.max())))))
     ranked = running_totals(stretched, "steps", "stretch", ["row"], "one", "rank").withColumn("to", assigned("steps", "rank"))
     before = Window.partitionBy("to.sequence_id").orderBy("to.place").rowsBetween(Window.unboundedPreceding, -1)
     return ranked.select(

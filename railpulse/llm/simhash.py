@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from railpulse.llm.graph import components
 
 BITS = 64
 
+#: Shingles of a text whose bits are held at a time.
+SHINGLES_AT_ONCE = 1 << 18
+
 
 def fingerprint(words: list[bytes], shingle: int) -> int:
     """SimHash over the XXH64 of every shingle, repeats included; no words give zero.
@@ -27,9 +30,11 @@ def fingerprint(words: list[bytes], shingle: int) -> int:
     if not words:
         return 0
     tuples = zip(*(words[i:] for i in range(min(shingle, len(words)))))
-    hashes = b"".join(map(partial(xxhash.xxh64_digest, seed=42), map(b" ".join, tuples)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BITS // 8), axis=1)
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(bits)
+    n, ones = 0, np.zeros(BITS, np.int64)
+    for hashes in batched(map(partial(xxhash.xxh64_digest, seed=42), map(b" ".join, tuples)), SHINGLES_AT_ONCE):
+        n += len(hashes)
+        ones += np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, BITS // 8), axis=1).sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > n
     return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
 
 

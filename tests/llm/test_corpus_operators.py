@@ -3,9 +3,11 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from tokenizers import Tokenizer
 
 from railpulse.llm import packing
 from railpulse.llm.exact_dedup import exact_duplicates
-from railpulse.llm.language_model import language_model_scores
+from railpulse.llm.hashed_counts import LEVELS, CountFilter
+from railpulse.llm.language_model import PRIOR_TOKENS, language_model_scores
 from railpulse.llm.line_dedup import longest_rising, remove_shared_lines
 from railpulse.llm.mixing import mix_sources, source_targets, words_taken
 from railpulse.llm.packing import nonnegative_least_squares, pack_documents
@@ -54,12 +57,27 @@ def test_near_duplicates(spark):
 
     prints = [simhash(text) for text in texts]
     assert [found[i].fingerprint for i in range(6)] == [f"{p:016x}" for p in prints]
-    for i, p in enumerate(prints):
-        close = [j for j, other in enumerate(prints) if (p ^ other).bit_count() <= 2]
-        assert found[i].component_id <= min(close)
     assert found[3].component_id == found[4].component_id == 3
 
 
+def test_near_duplicates_by_distance(spark):
+    chance, texts = random.Random(5), []
+    for group in range(12):
+        words = [f"w{chance.randrange(10**6)}" for _ in range(1500)]
+        for _ in range(5):
+            texts.append(" ".join(words))
+            words[chance.randrange(1500)] = f"edit{len(texts)}"
+    found = [r for r in sorted(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())]
+    prints = [int(r.fingerprint, 16) for r in found]
+    apart = Counter((p ^ q).bit_count() for p, q in combinations(prints, 2))
+    assert apart[1] and apart[2] and apart[3]
+    root = list(range(len(texts)))
+    for _ in texts:  # the smallest number spreads by one link each time
+        root = [min(root[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 2) for p in prints]
+    assert [r.component_id for r in found] == root and len(set(root)) > 12
+    assert sum(r.first for r in found) == len(set(root))
+
+
 def test_shared_lines(spark, corpus):
     assert longest_rising([3, 1, 2, 5, 4]) in ([1, 2, 4], [1, 2, 3])
     found = {r.doc_id: r for r in remove_shared_lines(corpus.where("doc_id in (9, 10, 4, 5)")).collect()}
@@ -119,10 +137,20 @@ def test_language_model(corpus):
         assert r.train_tokens == total and math.isclose(r.base_score, base, rel_tol=1e-9)
         assert r.n_known == sum(w in counts for w in tokens[r.doc_id]) and r.score < 0
         t = tokens[r.doc_id]
-        score = sum(math.log10(0.1 * pairs[b, w] / max(1, counts_before.get(b, 0)) + 0.9 * share(w)) for b, w in zip([None, *t], t))
+        known = lambda n: max((x for x in LEVELS.tolist() if x <= n), default=0)
+        score = sum(math.log10((known(pairs[b, w]) + PRIOR_TOKENS * share(w)) / (counts_before.get(b, 0) + PRIOR_TOKENS)) for b, w in zip([None, *t], t))
         assert math.isclose(r.score, score, rel_tol=1e-9)  # pairs seen once count too
 
 
+def test_filtered_counts():
+    chance = np.random.default_rng(3)
+    keys, n = chance.integers(0, 1 << 63, 40_000).astype(np.uint64), chance.integers(0, 3_000, 40_000)
+    levels = CountFilter.of(keys, n).levels(keys)
+    reached = np.searchsorted(LEVELS, n, side="right")
+    assert (levels >= reached).all() and (levels > reached).mean() < 0.01
+    assert not CountFilter.of(keys[:0], n[:0]).levels(keys).any()
+
+
 def test_personal_data(spark):
     # All addresses and numbers are made up for the test.
     known = [f"mail: user{i}@example.org" for i in range(6)]
