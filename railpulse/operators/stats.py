@@ -247,6 +247,29 @@ def delay_history(delays: DataFrame, width: str = "15 minutes") -> DataFrame:
     )
 
 
+def delay_windows(delays: DataFrame, *keys: str, width: str = "15 minutes") -> DataFrame:
+    """What :func:`merge_delay_windows` needs of some delays: their number, sum and maximum per station and window.
+
+    Further ``keys`` keep the parts of several batches apart.
+    """
+    delay = F.col("delay_minutes").cast("double")
+    known = delays.filter(F.col("api_timestamp").isNotNull() & delay.isNotNull())
+    parts = known.groupBy(*keys, "station_id", F.window("api_timestamp", width).alias("w"))
+    start, end = (F.col(f"w.{side}").cast("timestamp_ntz").alias(f"window_{side}") for side in ("start", "end"))
+    return parts.agg(F.count("*").alias("rows"), F.sum(delay).alias("total"), F.max(delay).alias("max_delay")).select(
+        *keys, "station_id", start, end, "rows", "total", "max_delay"
+    )
+
+
+def merge_delay_windows(parts: DataFrame) -> DataFrame:
+    """The :func:`delay_history` of all delays whose windows are given in ``parts``, without the delays themselves."""
+    return (
+        parts.groupBy("station_id", "window_start", "window_end")
+        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.max("max_delay").alias("max_delay"))
+        .select("station_id", "window_start", "window_end", "rows", (F.col("total") / F.col("rows")).alias("mean_delay"), "max_delay")
+    )
+
+
 def station_delay_profile(delays: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: rows, mean, exact median, max and peak versus off-peak means, with the name."""
     d = F.col("delay_minutes").cast("double")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from railpulse.config import WATERMARK
 from railpulse.operators import feeds as ops
 from railpulse.operators.stations import learnt_station_ids
+from railpulse.operators.stats import delay_windows, merge_delay_windows
 from railpulse.sources import payloads as parse
+from railpulse.sources.paths import child_names
 from railpulse.streaming.common import (
     CLOSED_SCHEMA, OPEN_BATCH, PAYLOAD_SCHEMA, closed_rounds, hold_until_complete, open_rounds, read_landing, read_sink, run_to_end, write_batch,
 )
@@ -171,17 +173,32 @@ def learnt_stations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 HISTORY_SCHEMA = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, mean_delay double, max_delay double"
+WINDOW_SCHEMA = "station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, total double, max_delay double"
+
+
+def _store_windows(spark: SparkSession, delays_dir: str, windows_dir: str, width: str):
+    """Keep the delay windows of each stored batch beside the others, replacing those of a batch written again."""
+
+    def process(new: DataFrame, _: int) -> None:
+        changed = [r["batch_id"] for r in new.select("batch_id").distinct().collect()]
+        stored = spark.read.schema(f"{STORED_SCHEMA}, batch_id bigint").parquet(delays_dir).filter(F.col("batch_id").isin(changed))
+        windows = delay_windows(stored, "batch_id", width=width)
+        windows.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(windows_dir)
+
+    return process
 
 
 def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, watermark: str = WATERMARK, width: str = "15 minutes") -> DataFrame:
     """15-minute rows, mean and max delay per station over the stored-delay stream.
 
-    A window is appended once the watermark passes its end; windows still open when the
-    input ends are completed from the stored rows (the final flush).
+    A window is appended once the watermark passes its end. Number, sum and maximum of each
+    stored batch are kept in ``windows/``, from which the windows still open when the input ends,
+    or changed by later rows, are completed (the final flush). A restart therefore reads the
+    departures stored since, not the old ones.
     """
-    sink = os.path.join(out_dir, "history")
-    stream = spark.readStream.schema(f"{STORED_SCHEMA}, batch_id bigint").option("maxFilesPerTrigger", 1).parquet(delays_dir)
-    stream = stream.filter(F.coalesce("batch_id", F.lit(0)) < OPEN_BATCH)
+    sink, windows_dir = os.path.join(out_dir, "history"), os.path.join(out_dir, "windows")
+    closed, schema = F.coalesce("batch_id", F.lit(0)) < OPEN_BATCH, f"{STORED_SCHEMA}, batch_id bigint"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(delays_dir).filter(closed)
     agg = (
         stream.filter(F.col("api_timestamp").isNotNull() & F.col("delay_minutes").isNotNull())
         .withColumn("_event", F.col("api_timestamp").cast("timestamp"))
@@ -204,12 +221,24 @@ def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, wat
         .trigger(availableNow=True)
         .start()
     )
+    new = spark.readStream.schema(schema).parquet(delays_dir).filter(closed)
+    windows = (
+        new.writeStream.foreachBatch(_store_windows(spark, delays_dir, windows_dir, width))
+        .option("checkpointLocation", os.path.join(out_dir, "checkpoint", "windows"))
+        .trigger(availableNow=True)
+        .start()
+    )
     run_to_end(q)
-    from railpulse.operators.stats import delay_history
+    run_to_end(windows)
 
     columns = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
     emitted = read_sink(spark, sink, HISTORY_SCHEMA, with_open=False)
-    now = delay_history(spark.read.schema(STORED_SCHEMA).parquet(delays_dir)).select(*columns)
-    write_batch(now.join(emitted, ["station_id", "window_start", "rows"], "left_anti").select(*columns), sink, OPEN_BATCH)
+    parts, still_open = read_sink(spark, windows_dir, WINDOW_SCHEMA), f"batch_id={OPEN_BATCH}"
+    if still_open in child_names(spark, delays_dir):
+        parts = parts.unionByName(delay_windows(spark.read.schema(STORED_SCHEMA).parquet(os.path.join(delays_dir, still_open)), width=width))
+    now = merge_delay_windows(parts).select(*columns)
+    same = [F.col(f"now.{c}") == F.col(f"emitted.{c}") for c in ("station_id", "window_start", "rows", "max_delay")]
+    same.append(F.abs(F.col("now.mean_delay") - F.col("emitted.mean_delay")) < 1e-6)  # sums may differ in their last digits
+    write_batch(now.alias("now").join(emitted.alias("emitted"), same, "left_anti").select(*columns), sink, OPEN_BATCH)
     flushed = spark.read.schema(HISTORY_SCHEMA).parquet(os.path.join(sink, f"batch_id={OPEN_BATCH}"))
     return emitted.join(flushed, ["station_id", "window_start"], "left_anti").select(*columns).unionByName(flushed)
