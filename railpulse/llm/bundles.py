@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 #: Text for each key range. One task counts a range at a time, a few million keys.
 RANGE_BYTES = 32 << 20
@@ -15,6 +16,15 @@ RANGE_BYTES = 32 << 20
 #: Key ranges at least, so that small corpora are counted in parallel too.
 LEAST_RANGES = 32
 
+#: Partitions of a shuffle at most, as Spark's driver keeps track of every pair of tasks on both
+#: sides of it. Beyond this number a task takes several ranges or bundles one after the other.
+MOST_PARTITIONS = 20_000
+
+
+def in_partitions(rows: DataFrame, wanted: int, key: str, *then: str) -> DataFrame:
+    """Bring the rows of each ``key`` together in one of ``wanted`` partitions, sorted by it."""
+    return rows.repartition(min(max(1, wanted), MOST_PARTITIONS), key).sortWithinPartitions(key, *then)
+
 
 def range_count(size: int) -> int:
     """Key ranges for a corpus of ``size`` bytes."""

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.bundles import bundled, different_keys, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
+from railpulse.llm.bundles import bundled, different_keys, in_partitions, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
 from railpulse.llm.common import byte_texts, small_batches, with_row_id
 from railpulse.llm.hashed_counts import LEVELS, CountFilter, paired, word_hashes
 from railpulse.session import checkpoint_root
@@ -150,12 +150,11 @@ def language_model_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_
     ranges = range_count(corpus["size"])
 
     asked = bundles.select("row", "data").mapInArrow(_asked(ranges), "row long, range long, keys binary, n binary")
-    by_range = asked.repartition(2 * ranges, "range").sortWithinPartitions("range")
-    counts = by_range.mapInArrow(_answered(ranges), "row long, range long, data binary, n_different long, n_tokens long").checkpoint()
+    counts = in_partitions(asked, 2 * ranges, "range").mapInArrow(_answered(ranges), "row long, range long, data binary, n_different long, n_tokens long").checkpoint()
     single = counts.where(F.col("range") < ranges).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "n_different"))).first()
 
     parts = bundles.select("row", F.lit(-1).cast("long").alias("range"), "data").union(counts.select("row", "range", "data"))
-    by_bundle = parts.repartition(max(1, corpus["bundles"]), "row").sortWithinPartitions("row", "range")
+    by_bundle = in_partitions(parts, corpus["bundles"], "row", "range")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return by_bundle.mapInArrow(_score(ranges, single["n_tokens"], single["n_different"], corpus["n_train"], prior), schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from railpulse.llm.bundles import bundled, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
+from railpulse.llm.bundles import bundled, in_partitions, packed_keys, range_count, ranges_of, rows_of, unbundled, unpacked_keys
 from railpulse.llm.common import byte_texts, small_batches, text_or_empty, with_row_id
 from railpulse.llm.hashed_counts import paired
 
@@ -241,9 +241,8 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ranges = range_count(size["bytes"])
 
     asked = bundles.select("row", "data").mapInArrow(_asked(ranges), "row long, range long, number long, marks binary, holder binary, place binary")
-    by_range = asked.repartition(ranges, "range").sortWithinPartitions("range", "row")
-    answers = by_range.mapInArrow(_answered, "row long, range long, data binary, place binary")
+    answers = in_partitions(asked, ranges, "range", "row").mapInArrow(_answered, "row long, range long, data binary, place binary")
     parts = bundles.select("row", F.lit(-1).cast("long").alias("range"), "data", F.lit(None).cast("binary").alias("place")).union(answers)
-    by_bundle = parts.repartition(max(1, size["bundles"]), "row").sortWithinPartitions("row", "range")
+    by_bundle = in_partitions(parts, size["bundles"], "row", "range")
     schema = StructType([*(docs.schema[c] for c in columns), StructField("n_lines", LongType()), StructField("n_removed", LongType())])
     return by_bundle.mapInArrow(_remaining(columns, text_col), schema)
