@@ -107,9 +107,11 @@ def delay_violations(delays: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_violations(stations: DataFrame) -> DataFrame:
-    """Each station row with the array of constraint rules it breaks (empty when valid)."""
-    by_name = Window.partitionBy("name")
-    by_eva = Window.partitionBy("eva")
+    """Each station row with the array of constraint rules it breaks (empty when valid).
+
+    Rows without a name or code can't repeat one. They are spread by ``id``, not counted in one task.
+    """
+    by_name, by_eva = (Window.partitionBy(c, F.when(F.col(c).isNull(), F.col("id"))) for c in ("name", "eva"))
     s = stations.withColumn("_nn", F.count("*").over(by_name)).withColumn("_ne", F.count("*").over(by_eva))
     checks = {
         "name_missing": F.col("name").isNull() | (F.col("name") == ""),

@@ -187,8 +187,7 @@ def live_departure_board(spark: SparkSession, base_dir: str, stations=None, limi
     else:
         chosen = spark.createDataFrame([(s,) for s in stations], "station string")
     latest = p.join(chosen, "station", "left_semi").groupBy("station").agg(F.max_by("poll_id", F.struct("polled_at", "poll_id")).alias("poll_id"))
-    kept = ops.departure_failover(parse.parse_departure_payloads(p.join(chosen, "station", "left_semi")))
-    board = kept.join(latest, ["station", "poll_id"], "inner")
+    board = ops.departure_failover(parse.parse_departure_payloads(p.join(latest, ["station", "poll_id"], "left_semi")))
     w = Window.partitionBy("station").orderBy("provider", "pos", "payload_id")
     real = (
         board.withColumn("slot", F.row_number().over(w).cast("int"))

@@ -18,7 +18,7 @@ from railpulse.ensemble.backtest import backtest_weeks
 from railpulse.ensemble.explain import delay_alerts, input_effects
 from railpulse.ensemble.members import member_features
 from railpulse.ensemble.model import DelayEnsemble, load_ensemble, load_member
-from railpulse.ensemble.training import TrainingResult, fit_delay_ensemble, prepare_training_frame
+from railpulse.ensemble.training import TrainingResult, fit_delay_ensemble, fit_members, prepare_training_frame
 from railpulse.operators import datasets as ds
 from railpulse.operators import feeds as feed_ops
 from railpulse.operators import journeys
@@ -46,11 +46,17 @@ def refreshed_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return ds.merge_observations(both)
 
 
-def trained(spark: SparkSession, base_dir: str, seed: int = 42, refreshed: bool = False) -> TrainingResult:
-    """The ensemble of a table folder, fitted anew when the files it learns from have changed."""
+def _training_key(spark: SparkSession, base_dir: str, seed: int, refreshed: bool = False) -> tuple:
+    """What a trained ensemble depends on: session, input files, seed and whether the feed is included."""
     tables = ["observations", "departure_payloads"] if refreshed else ["observations"]
     files = tuple(file for name in tables for file in file_versions(spark, table_path(base_dir, name)))
-    key = (spark.sparkContext.applicationId, files, seed, refreshed)
+    return spark.sparkContext.applicationId, files, seed, refreshed
+
+
+def trained(spark: SparkSession, base_dir: str, seed: int = 42, refreshed: bool = False) -> TrainingResult:
+    """The ensemble of a table folder, fitted anew when the files it learns from have changed."""
+    key = _training_key(spark, base_dir, seed, refreshed)
+    files = key[1]
     with _LOCK:
         hit = _TRAINED.get(key)
     if hit is not None:
@@ -96,8 +102,19 @@ def backtest_delay_ensemble(spark: SparkSession, base_dir: str, seed: int = 42)
 
 
 def fit_kernel_ridge(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Coefficients and intercept of the ridge member fitted on the train split."""
-    lr = trained(spark, base_dir, seed).ensemble.members["gaussian"].stages[-1]
+    """Coefficients and intercept of the ridge member fitted on the train split.
+
+    The tree members aren't needed, so without a trained ensemble at hand only this one is fitted.
+    """
+    with _LOCK:
+        hit = _TRAINED.get(_training_key(spark, base_dir, seed))
+    if hit:
+        member = hit.ensemble.members["gaussian"]
+    else:
+        prepared = prepare_training_frame(training_set(spark, base_dir), seed)
+        member = fit_members(prepared.filter("split = 'train'"), ("gaussian",), seed)["gaussian"]
+        prepared.unpersist()
+    lr = member.stages[-1]
     rows = [(f, float(c)) for f, c in zip(member_features("gaussian"), lr.coefficients.toArray())]
     rows.append(("intercept", float(lr.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
