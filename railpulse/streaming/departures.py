@@ -1,9 +1,9 @@
 """Streaming ingest of landed departure responses, and 15-minute delay history over its output.
 
 Payloads are read in landing order; a payload that landed more than the watermark after it
-was polled is late and dropped. Departures are held per (station, poll) until the round is
+was polled is late and dropped. Responses are held per (station, poll) until the round is
 complete, because the provider failover decision needs every provider's answer; complete
-rounds are then normalised by the batch operators and appended per micro-batch.
+rounds are then parsed and normalised by the batch operators and appended per micro-batch.
 """
 
 from __future__ import annotations
@@ -37,10 +37,11 @@ def _on_time(payloads: DataFrame, watermark: str) -> DataFrame:
     return payloads.filter(~ops.late_payload(watermark=watermark))
 
 
-def _store_rounds(rows: DataFrame, batch_id: int, stations: DataFrame, routes: DataFrame, out_dir: str, ensemble=None, directory: DataFrame | None = None) -> None:
-    """Fail over, normalise and store complete rounds as the folders of one batch, replacing an earlier attempt."""
+def _store_rounds(payloads: DataFrame, batch_id: int, stations: DataFrame, routes: DataFrame, out_dir: str, ensemble=None, directory: DataFrame | None = None) -> None:
+    """Parse, fail over, normalise and store complete rounds as the folders of one batch, replacing an earlier attempt."""
     folder = lambda name: os.path.join(out_dir, name)
-    kept = ops.departure_failover(rows)
+    parsed = parse.parse_payload_bodies(payloads).persist()
+    kept = ops.departure_failover(parse.explode_departures(parsed)).persist()
     if directory is not None:
         seen = kept.groupBy("station").agg(F.count("*").alias("departures")).persist()
         learnt = learnt_station_ids(seen.select("station"), stations, directory).persist()
@@ -53,8 +54,9 @@ def _store_rounds(rows: DataFrame, batch_id: int, stations: DataFrame, routes: D
     write_batch(obs, folder("delays"), batch_id)
     if ensemble is not None:
         write_batch(score_departures(ensemble, obs), folder("scored"), batch_id)
-    write_batch(unknown, folder("rejects"), batch_id)
-    for stored in [obs] if directory is None else [obs, learnt, seen]:
+    unreadable = parse.body_rejects(parsed).withColumn("pos", F.lit(None).cast("int"))
+    write_batch(unknown.unionByName(unreadable.select(*unknown.columns)), folder("rejects"), batch_id)
+    for stored in [obs, kept, parsed] if directory is None else [obs, learnt, seen, kept, parsed]:
         stored.unpersist()
 
 
@@ -80,13 +82,11 @@ def stream_departures(
     also scored in the same micro-batch and written to ``scored/``. With a ``directory`` of looked-up
     stations, those that ``stations`` lacks are learnt (see :func:`stream_learn_stations`).
     """
-    rounds_dir, rejects_dir = os.path.join(out_dir, "rounds"), os.path.join(out_dir, "rejects")
+    rounds_dir = os.path.join(out_dir, "rounds")
     stations = stations.cache()
     routes = routes.cache()
     landed = _on_time(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger), watermark)
-    bad = parse.departure_rejects(landed)
-    departures = parse.parse_departure_payloads(landed)
-    held = hold_until_complete(departures, ["station", "poll_id"], "polled_at", ["payload_id", "pos"], watermark)
+    held = hold_until_complete(landed, ["station", "poll_id"], "polled_at", watermark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -100,15 +100,7 @@ def stream_departures(
         .trigger(availableNow=True)
         .start()
     )
-    rq = (
-        bad.select("payload_id", F.lit(None).cast("int").alias("pos"), "station", "poll_id", "polled_at", "reason")
-        .writeStream.foreachBatch(lambda b, i: write_batch(b, rejects_dir, -1 - i))
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint", "rejects"))
-        .trigger(availableNow=True)
-        .start()
-    )
     run_to_end(q)
-    run_to_end(rq)
     if drain:
         drain_departures(spark, landing_dir, stations, routes, out_dir, watermark, ensemble, directory)
     return read_sink(spark, os.path.join(out_dir, "delays"), STORED_SCHEMA, with_open=drain)
@@ -136,9 +128,8 @@ def drain_departures(
     """
     payloads = _on_time(spark.read.schema(PAYLOAD_SCHEMA).parquet(landing_dir), watermark)
     recent, closed = open_rounds(payloads, read_sink(spark, os.path.join(out_dir, "rounds"), CLOSED_SCHEMA), watermark)
-    todo = parse.parse_departure_payloads(recent).join(closed, ["station", "poll_id"], "left_anti").persist()
+    todo = recent.join(closed, ["station", "poll_id"], "left_anti")
     _store_rounds(todo, OPEN_BATCH, stations, routes, out_dir, ensemble, directory)
-    todo.unpersist()
 
 
 def stream_learn_stations(
