@@ -179,7 +179,9 @@ def _store_windows(spark: SparkSession, delays_dir: str, windows_dir: str, width
     return process
 
 
-def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, watermark: str = WATERMARK, width: str = "15 minutes") -> DataFrame:
+def stream_delay_history(
+    spark: SparkSession, delays_dir: str, out_dir: str, watermark: str = WATERMARK, width: str = "15 minutes", files_per_trigger: int = 40
+) -> DataFrame:
     """15-minute rows, mean and max delay per station over the stored-delay stream.
 
     A window is appended once the watermark passes its end. Number, sum and maximum of each
@@ -189,7 +191,7 @@ def stream_delay_history(spark: SparkSession, delays_dir: str, out_dir: str, wat
     """
     sink, windows_dir = os.path.join(out_dir, "history"), os.path.join(out_dir, "windows")
     closed, schema = F.coalesce("batch_id", F.lit(0)) < OPEN_BATCH, f"{STORED_SCHEMA}, batch_id bigint"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(delays_dir).filter(closed)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(delays_dir).filter(closed)
     agg = (
         stream.filter(F.col("api_timestamp").isNotNull() & F.col("delay_minutes").isNotNull())
         .withColumn("_event", F.col("api_timestamp").cast("timestamp"))
