@@ -8,9 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.ensemble.condensed import CONDENSE_ABOVE
 from railpulse.ensemble.evaluation import r2_from_parts
 from railpulse.ensemble.members import MEMBER_NAMES
-from railpulse.ensemble.training import ROWS_PER_TRAINING_PARTITION, fit_delay_ensemble
+from railpulse.ensemble.training import ROWS_PER_TRAINING_PARTITION, draw_column, fit_delay_ensemble
 from railpulse.operators.datasets import KERNEL_FEATURE_COLUMNS, engineer_features
 
 BACKTEST_SCHEMA = (
@@ -21,7 +22,8 @@ BACKTEST_SCHEMA = (
 def weekly_rows(observations: DataFrame) -> DataFrame:
     """Features, label and the Monday of the ``week`` of all rows that have a time, a label and every feature."""
     monday = F.date_sub(F.to_date("timestamp"), F.weekday("timestamp"))
-    return engineer_features(observations.withColumn("week", monday)).select("week", *KERNEL_FEATURE_COLUMNS, "label").dropna()
+    rows = engineer_features(observations.select("*", monday.alias("week"), draw_column()))
+    return rows.select("week", *KERNEL_FEATURE_COLUMNS, "label", "draw").dropna()
 
 
 def backtest_weeks(observations: DataFrame, seed: int = 42, names=MEMBER_NAMES, parallelism: int = 5) -> DataFrame:
@@ -40,12 +42,15 @@ def backtest_weeks(observations: DataFrame, seed: int = 42, names=MEMBER_NAMES,
         week, n = weeks[i], sum(counts[w]["n"] for w in weeks[: i - 1])
         split = F.when(F.col("week") == week, "test").when(F.col("week") == weeks[i - 1], "validation").otherwise("train")
         known = shared.filter(F.col("week") <= week).withColumn("split", split).drop("week")
-        known = known.repartition(max(1, n // ROWS_PER_TRAINING_PARTITION), *KERNEL_FEATURE_COLUMNS, "label").persist(StorageLevel.MEMORY_AND_DISK)
+        small = n <= CONDENSE_ABOVE
+        if small:  # larger ones are read a few times only, straight from the shared rows
+            known = known.drop("draw").repartition(max(1, n // ROWS_PER_TRAINING_PARTITION), *KERNEL_FEATURE_COLUMNS, "label").persist(StorageLevel.MEMORY_AND_DISK)
         found = fit_delay_ensemble(known, seed, names)
         mean = sum(counts[w]["total"] for w in weeks[: i - 1]) / n
         error = F.col("label") - F.lit(mean)
         parts = known.filter("split = 'test'").agg(F.sum(error * error).alias("sse"), (F.var_pop("label") * F.count("*")).alias("sst"), F.avg(F.abs(error)).alias("mae")).first()
-        known.unpersist()
+        if small:
+            known.unpersist()
         figures = [(r["model"], r["val_r2"], r["test_r2"], r["test_mae"], r["weight"]) for r in found.comparison.collect()]
         figures.append(("mean", None, r2_from_parts(parts["sse"], parts["sst"]), parts["mae"], None))
         return [(week, model, n, counts[week]["n"], val_r2, r2, mae, weight) for model, val_r2, r2, mae, weight in figures]
