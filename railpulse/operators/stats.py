@@ -42,25 +42,8 @@ def exact_percentiles(
     g = list(group_cols)
     qs = [float(q) for q in quantiles]
     k = len(qs)
-    eps = 3.0 / accuracy
-    probes = [max(0.0, q - eps) for q in qs] + [min(1.0, q + eps) for q in qs]
-    v = df.filter(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
-    counts = v.groupBy(*g, "_v").agg(F.count("*").alias("_c"))
-    sketch = v.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_b"))
-    whole = F.col("_n") <= accuracy
-    brackets = [
-        F.struct(
-            F.lit(i).alias("i"),
-            F.lit(q).alias("q"),
-            F.when(whole, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias("lo"),
-            F.when(whole, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias("hi"),
-        )
-        for i, q in enumerate(qs)
-    ]
-    bounds = sketch.select(*g, "_n", F.explode(F.array(*brackets)).alias("b")).select(*g, "_n", "b.*")
-    # One row per group and quantile: small next to the data, so it is joined to every value.
-    tagged = _join_null_safe(counts, bounds, g) if g else counts.crossJoin(bounds)
-    below = tagged.groupBy(*g, "i").agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("_below"))
+    tagged = _bracketed_values(df.filter(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v")), qs, g, accuracy)
+    below = tagged.groupBy(*g, "i").agg(F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("_below"), F.sum("_c").alias("_n"))
     inside = tagged.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     w = Window.partitionBy(*g, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = _join_null_safe(inside.withColumn("_k", F.sum("_c").over(w)), below, [*g, "i"])
@@ -81,6 +64,30 @@ def exact_percentiles(
     return wide.select(*g, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(k)])
 
 
+def _bracketed_values(values: DataFrame, quantiles: list[float], g: list[str], accuracy: int) -> DataFrame:
+    """The distinct values ``_v`` of each group with their count ``_c``, once per quantile with its bracket from ``lo`` to ``hi``.
+
+    Only groups of more than ``accuracy`` rows need a bracket. There is at most one of them per ``accuracy`` rows of
+    the table, so the brackets are broadcast and the values stay spread by value, however large their group is.
+    """
+    k, eps = len(quantiles), 3.0 / accuracy
+    probes = [max(0.0, q - eps) for q in quantiles] + [min(1.0, q + eps) for q in quantiles]
+    counts = values.groupBy(*g, "_v").agg(F.count("*").alias("_c"))
+    sketch = values.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_b"))
+    large = F.broadcast(sketch.filter(F.col("_n") > accuracy).drop("_n"))
+    known = _join_null_safe(counts, large, g, "left") if g else counts.join(large, how="left")
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(q).alias("q"),
+            F.coalesce(F.col("_b")[i], F.lit(float("-inf"))).alias("lo"),
+            F.coalesce(F.col("_b")[k + i], F.lit(float("inf"))).alias("hi"),
+        )
+        for i, q in enumerate(quantiles)
+    ]
+    return known.select(*g, "_v", "_c", F.inline(F.array(*brackets)))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other (grouping treats nulls as equal)."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys], *[c for c in right.columns if c not in keys])

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from railpulse.operators.stats import exact_percentiles
+from railpulse.operators.stats import _bracketed_values, exact_percentiles
 
 
 def test_bracketed_percentiles_match_numpy(spark):
@@ -25,3 +25,13 @@ def test_bracketed_percentiles_match_numpy(spark):
         assert np.allclose(got[key], want, rtol=0, atol=1e-9), (g, got[key], want)
     whole = exact_percentiles(df, "x", [0.5], accuracy=300).first()["p0"]
     assert abs(whole - np.quantile(pdf["x"].dropna().to_numpy(), 0.5)) < 1e-9
+
+
+def test_the_values_of_a_large_group_stay_spread(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        values = spark.range(40_000).select(F.when(F.col("id") < 39_000, "busy").otherwise("quiet").alias("g"), F.col("id").cast("double").alias("_v"))
+        held = _bracketed_values(values, [0.5], ["g"], 1_000).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in held) == 40_000 and max(r["count"] for r in held) < 10_000
