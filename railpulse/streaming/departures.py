@@ -20,7 +20,7 @@ from railpulse.operators.stats import delay_windows, merge_delay_windows
 from railpulse.sources import payloads as parse
 from railpulse.sources.paths import child_names
 from railpulse.streaming.common import (
-    CLOSED_SCHEMA, OPEN_BATCH, PAYLOAD_SCHEMA, closed_rounds, hold_until_complete, open_rounds, read_landing, read_sink, run_to_end, write_batch,
+    CLOSED_SCHEMA, OPEN_BATCH, PAYLOAD_SCHEMA, closed_rounds, hold_until_complete, open_rounds, read_landing, read_sink, run_batches, run_to_end, write_batch,
 )
 
 STORED_SCHEMA = (
@@ -94,13 +94,7 @@ def stream_departures(
         write_batch(closed_rounds(batch), rounds_dir, batch_id)
         batch.unpersist()
 
-    q = (
-        held.writeStream.foreachBatch(process)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint", "departures"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    run_batches(held, process, os.path.join(out_dir, "checkpoint", "departures"))
     if drain:
         drain_departures(spark, landing_dir, stations, routes, out_dir, watermark, ensemble, directory)
     return read_sink(spark, os.path.join(out_dir, "delays"), STORED_SCHEMA, with_open=drain)
