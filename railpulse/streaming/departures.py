@@ -85,6 +85,8 @@ def stream_departures(
     rounds_dir = os.path.join(out_dir, "rounds")
     stations = stations.cache()
     routes = routes.cache()
+    if directory is not None:
+        directory = directory.cache()  # else every batch would parse the lookups again
     landed = _on_time(read_landing(spark, landing_dir, PAYLOAD_SCHEMA, files_per_trigger), watermark)
     held = hold_until_complete(landed, ["station", "poll_id"], "polled_at", watermark)
 
