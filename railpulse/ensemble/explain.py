@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.config import HOLD_ABOVE, MONITOR_ABOVE
+from railpulse.ensemble.cells import thresholds, with_cells
 from railpulse.ensemble.model import DelayEnsemble
 from railpulse.operators.datasets import engineer_features
 from railpulse.operators.ranking import running_sums
@@ -57,18 +56,24 @@ def delay_alerts(ensemble: DelayEnsemble, test: DataFrame, thresholds: tuple[flo
 def input_effects(ensemble: DelayEnsemble, test: DataFrame, values: dict = INPUT_VALUES) -> DataFrame:
     """The mean forecast over all test rows after one input is set to a value, and how far that is from the unchanged mean.
 
-    Rows that differ in nothing but the changed input become one with a count, so each combination of the other
-    inputs is scored once for each value.
+    Rows that the trees don't tell apart, whatever the changed input, become one with a count. Its distance and
+    ``distance_decay`` are their means: the ridge member is linear, so it forecasts their mean forecast from them.
     """
-
-    def changed(name: str) -> DataFrame:
-        others = [c for c in values if c != name]
-        kind = test.schema[name].dataType
-        grouped = test.groupBy(*others).agg(F.count("*").alias("n"))
-        return grouped.withColumn("input", F.lit(name)).withColumn("value", F.explode(F.array(*(F.lit(v) for v in values[name])))).withColumn(name, F.col("value").cast(kind))
-
-    sets = reduce(DataFrame.unionByName, map(changed, values))
+    flags = [c for c in values if c != "distance_km"]
+    cuts = thresholds(list(ensemble.tree_members().values()))
+    by_distance = {c: cuts[c] for c in ("distance_km", "distance_decay") if c in cuts}
+    alike = with_cells(test, by_distance).groupBy("_cell", *flags).agg(
+        F.avg("distance_km").alias("distance_km"), F.avg("distance_decay").alias("decay"), F.count("*").alias("n")
+    ).drop("_cell")
+    changes = [F.struct(F.lit(name).alias("input"), F.lit(v).alias("value")) for name in values for v in values[name]]
+    as_is = F.struct(F.lit(None).cast("string").alias("input"), F.lit(None).cast("int").alias("value"))
+    sets = alike.withColumn("change", F.explode(F.array(as_is, *changes))).select("*", "change.*").drop("change")
+    for name in values:
+        sets = sets.withColumn(name, F.when(F.col("input") == name, F.col("value").cast(sets.schema[name].dataType)).otherwise(F.col(name)))
+    kept = F.when(F.col("input") == "distance_km", F.col("distance_decay")).otherwise(F.col("decay"))
+    features = engineer_features(sets).withColumn("distance_decay", kept).drop("decay")
     mean = (F.sum(F.col("forecast") * F.col("n")) / F.sum("n")).alias("mean_forecast")
-    means = _long_forecasts(ensemble, engineer_features(sets), ["input", "value", "n"]).groupBy("model", "input", "value").agg(mean)
-    unchanged = _long_forecasts(ensemble, test, ["label"]).groupBy("model").agg(F.avg("forecast").alias("usual"))
-    return means.join(F.broadcast(unchanged), "model").select("model", "input", "value", "mean_forecast", (F.col("mean_forecast") - F.col("usual")).alias("effect"))
+    means = _long_forecasts(ensemble, features, ["input", "value", "n"]).groupBy("model", "input", "value").agg(mean)
+    # One row for each model and value, 184 in all.
+    usual = F.max(F.when(F.col("input").isNull(), F.col("mean_forecast"))).over(Window.partitionBy("model"))
+    return means.withColumn("effect", F.col("mean_forecast") - usual).filter("input is not null").select("model", "input", "value", "mean_forecast", "effect")
